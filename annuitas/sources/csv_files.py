@@ -32,8 +32,12 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """Read a CSV folder written by :func:`write_csv` with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
-    return raw.select(*[F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c)
-                        for c in columns])
+    return raw.select(*restore_empty(columns))
+
+
+def restore_empty(columns: list[str]) -> list:
+    """Turn the empty-field marker back into the empty string."""
+    return [F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
