@@ -1,11 +1,12 @@
 """Actuarial projections of the book: account values, survival, guaranteed benefits, reserves, profit.
 
 Design: the assumption tables (one return per year, one mortality rate per age and gender) are tiny
-and bounded by the calendar and the age range, not by the book. Their size is checked, and they are
-turned into literal lookup maps, the equivalent of a broadcast variable. Each contract then carries
-its whole projection as arrays computed with Spark's higher-order ``aggregate`` (one element per
-year, in the same multiplication order as the year-by-year recursion). Per-contract results need
-no shuffle; portfolio figures explode the arrays and aggregate with map-side partial sums.
+and bounded by the calendar and the age range, not by the book; their size is checked before use.
+Survival depends only on issue age and gender, and market growth only on the issue year, so those
+curves are computed once per cell (at most a few thousand numbers) and broadcast-joined to the
+contracts. Each contract then carries its projection as arrays built with O(years) arithmetic.
+Per-contract results need no shuffle; portfolio figures explode the arrays and aggregate with
+map-side partial sums.
 """
 
 from __future__ import annotations
@@ -51,16 +52,14 @@ def clean_contracts(policies: DataFrame) -> DataFrame:
             .withColumn("premium", F.col("initial_value").cast("double")))
 
 
-def lookup_map(table: DataFrame, key: Column, value: Column) -> Column:
-    """A literal map key -> value from a small assumption table, after checking its size."""
-    rows = table.select(key.alias("k"), value.alias("v")).limit(MAX_ASSUMPTION_ROWS + 1).collect()
+CLEAN_AGES = (45, 80)
+
+
+def _checked_rows(table: DataFrame, what: str) -> list:
+    rows = table.limit(MAX_ASSUMPTION_ROWS + 1).collect()
     if len(rows) > MAX_ASSUMPTION_ROWS:
-        raise ValueError(f"assumption table has more than {MAX_ASSUMPTION_ROWS} rows")
-    mapping = {}
-    for r in rows:
-        if r["k"] is not None:
-            mapping.setdefault(r["k"], r["v"])
-    return map_literal(mapping)
+        raise ValueError(f"{what} has more than {MAX_ASSUMPTION_ROWS} rows; it is not an assumption table")
+    return rows
 
 
 def map_literal(mapping: dict) -> Column:
@@ -74,51 +73,70 @@ def map_literal(mapping: dict) -> Column:
 
 def return_table(market_returns: DataFrame) -> dict[int, float | None]:
     """The annual returns (percent) by year, from a table checked to be small."""
-    rows = market_returns.select("year", "return_pct").limit(MAX_ASSUMPTION_ROWS + 1).collect()
-    if len(rows) > MAX_ASSUMPTION_ROWS:
-        raise ValueError(f"market_returns has more than {MAX_ASSUMPTION_ROWS} rows")
     out: dict[int, float | None] = {}
-    for r in rows:
+    for r in _checked_rows(market_returns.select("year", "return_pct"), "market_returns"):
         if r["year"] is not None:
             out.setdefault(int(r["year"]), r["return_pct"])
     return out
 
 
-def mortality_map(mortality_rates: DataFrame) -> Column:
-    """Literal map '<gender>:<age>' -> annual death probability."""
-    key = F.concat_ws(":", F.col("gender"), F.col("age").cast("string"))
-    return lookup_map(mortality_rates, key, F.col("mortality_rate"))
+def mortality_table(mortality_rates: DataFrame) -> dict[tuple[int, str], float | None]:
+    """Annual death probability by (age, gender), from a table checked to be small."""
+    out: dict[tuple[int, str], float | None] = {}
+    for r in _checked_rows(mortality_rates.select("age", "gender", "mortality_rate"), "mortality_rates"):
+        if r["age"] is not None and r["gender"] is not None:
+            out.setdefault((int(r["age"]), r["gender"]), r["mortality_rate"])
+    return out
 
 
-def account_values(returns: Column) -> Column:
-    """Account value for each calendar year from issue year to 2050 (index 0 = issue year).
+def growth_curves(spark: SparkSession, returns: dict[int, float | None], scenario: str = "base") -> DataFrame:
+    """Per issue year, the market growth factor from the issue year to each later year up to 2050.
 
-    AV(issue) = premium; AV(y) = AV(y-1) x (1 + return(y) / 100) x (1 - total fee). A missing return
-    makes the value null from that year on.
+    growth[0] = 1 and growth[k] = growth[k-1] x (1 + return(issue + k) / 100), null once a return is
+    missing. One row per issue year from before the first return to 2050: a few dozen rows.
     """
-    later = F.when(F.col("issue_year") < HORIZON_END,
-                   F.sequence(F.col("issue_year") + 1, F.lit(HORIZON_END))).otherwise(F.array().cast("array<int>"))
-    grow = F.aggregate(later, F.array(F.col("premium")),
-                       lambda acc, y: F.concat(acc, F.array(
-                           F.element_at(acc, -1) * (F.lit(1.0) + F.try_element_at(returns, y) / F.lit(100.0))
-                           * (F.lit(1.0) - F.col("fee")))))
-    return F.when(F.col("issue_year") <= HORIZON_END, grow).otherwise(F.array().cast("array<double>"))
-
-
-def survival(mortality: Column) -> Column:
-    """Survival probability for policy years 0, 1, ... up to and including the first zero.
+    first = min([y for y in returns if y <= HORIZON_END], default=HORIZON_END) - 1
+    rows = []
+    for issue in range(min(first, 1900), HORIZON_END + 1):
+        curve, g = [1.0], 1.0
+        for y in range(issue + 1, HORIZON_END + 1):
+            r = returns.get(y)
+            g = None if g is None or r is None else g * (1.0 + r / 100.0)
+            curve.append(g)
+        rows.append((scenario, issue, curve))
+    return spark.createDataFrame(rows, "scenario string, issue_year int, growth array<double>")
+
+
+def survival_curves(spark: SparkSession, mortality: dict[tuple[int, str], float | None]) -> DataFrame:
+    """Per (issue age, gender), survival for policy years 0, 1, ... up to and including the first zero.
+
+    S(0) = 1; S(k) = S(k-1) x (1 - q(age + k - 1, gender)), with q = 1 above age 100. At most
+    2 x 36 curves of at most 58 values.
+    """
+    rows = []
+    for gender in ("M", "F"):
+        for age in range(CLEAN_AGES[0], CLEAN_AGES[1] + 1):
+            curve, s = [1.0], 1.0
+            for k in range(1, MAX_AGE + 2 - age + 1):
+                attained = age + k - 1
+                q = 1.0 if attained > MAX_AGE else mortality.get((attained, gender))
+                s = None if s is None or q is None else s * (1.0 - q)
+                curve.append(s)
+                if s == 0.0:
+                    break
+            rows.append((age, gender, curve))
+    return spark.createDataFrame(rows, "age int, gender string, surv array<double>")
+
+
+def account_values() -> Column:
+    """Account value for each calendar year from issue year to 2050 (index 0 = issue year).
 
-    S(0) = 1; S(k) = S(k-1) x (1 - q(age + k - 1, gender)), with q = 1 above age 100.
+    AV(issue) = premium; AV(y) = AV(y-1) x (1 + return(y) / 100) x (1 - total fee), evaluated as
+    premium x growth x (1 - fee)^k. A missing return makes the value null from that year on.
     """
-    def q(attained: Column) -> Column:
-        rate = F.try_element_at(mortality, F.concat_ws(":", F.col("gender"), attained.cast("string")))
-        return F.when(attained > MAX_AGE, F.lit(1.0)).otherwise(rate)
-    steps = F.sequence(F.lit(1), F.lit(MAX_AGE + 2) - F.col("age"))
-    curve = F.aggregate(steps, F.array(F.lit(1.0)),
-                        lambda acc, k: F.concat(acc, F.array(
-                            F.element_at(acc, -1) * (F.lit(1.0) - q(F.col("age") + k - 1)))))
-    first_zero = F.array_position(curve, 0.0)
-    return F.when(first_zero > 0, F.slice(curve, 1, first_zero.cast("int"))).otherwise(curve)
+    ks = F.when(F.col("issue_year") <= HORIZON_END, F.sequence(F.lit(0), F.lit(HORIZON_END) - F.col("issue_year")))
+    return F.transform(ks, lambda k: F.when(k == 0, F.col("premium")).otherwise(
+        F.col("premium") * F.element_at(F.col("growth"), k + 1) * F.pow(F.lit(1.0) - F.col("fee"), k)))
 
 
 def survival_at(curve: Column, calendar_year: Column) -> Column:
@@ -133,11 +151,19 @@ def value_at(values: Column, calendar_year: Column) -> Column:
     return F.when((k >= 0) & (k < F.size(values)), F.element_at(values, (k + 1).cast("int")))
 
 
-def with_projection(contracts: DataFrame, returns: dict[int, float | None], mortality: Column) -> DataFrame:
-    """Attach the account-value path, the survival curve and the GMWB schedule bounds."""
+def with_projection(contracts: DataFrame, returns: dict[int, float | None],
+                    mortality: dict[tuple[int, str], float | None]) -> DataFrame:
+    """Attach the account-value path, the survival curve and the GMWB schedule bounds.
+
+    Both curve tables are bounded by the assumption tables, so they are broadcast.
+    """
+    spark = contracts.sparkSession
+    growth = growth_curves(spark, returns).drop("scenario")
+    curves = survival_curves(spark, mortality)
     return (contracts
-            .withColumn("av", account_values(map_literal(returns)))
-            .withColumn("surv", survival(mortality))
+            .join(F.broadcast(growth), "issue_year", "left")
+            .join(F.broadcast(curves), ["age", "gender"], "left")
+            .withColumn("av", account_values())
             .withColumn("pay_from", F.year("deferral_end"))
             .withColumn("pay_to", F.least(F.lit(HORIZON_END), F.col("issue_year") + MAX_AGE - F.col("age")))
             .withColumn("withdrawal", F.lit(GMWB_RATE) * F.col("premium")))
@@ -233,12 +259,17 @@ def stressed_returns(returns: dict[int, float | None]) -> dict[str, dict[int, fl
 
 def market_stress_test(contracts: DataFrame, returns: dict[int, float | None]) -> DataFrame:
     """Total projected account value of the book per scenario and year 2025-2050."""
-    scenarios = stressed_returns(returns)
-    paths = F.array(*[F.struct(F.lit(name).alias("scenario"), account_values(map_literal(r)).alias("av"))
-                      for name, r in scenarios.items()])
+    spark = contracts.sparkSession
+    growth = None
+    for name, r in stressed_returns(returns).items():
+        g = growth_curves(spark, r, name)
+        growth = g if growth is None else growth.unionByName(g)
+    per_scenario = (contracts.select("issue_year", "premium", "fee",
+                                     F.explode(F.array(*[F.lit(n) for n in STRESS_SCENARIOS])).alias("scenario"))
+                    .join(F.broadcast(growth), ["scenario", "issue_year"], "left")
+                    .withColumn("av", account_values()))
     years = _years(F.greatest(F.col("issue_year"), F.lit(FIRST_FORECAST_YEAR)), F.lit(HORIZON_END))
-    rows = (contracts.select("issue_year", F.explode(paths).alias("p"))
-            .select("issue_year", "p.scenario", "p.av", F.explode(years).alias("calendar_year")))
+    rows = per_scenario.select("scenario", "issue_year", "av", F.explode(years).alias("calendar_year"))
     return (rows.groupBy("scenario", "calendar_year")
             .agg(F.sum(value_at(F.col("av"), F.col("calendar_year"))).alias("total_account_value"))
             .select("scenario", F.col("calendar_year").cast("int"), "total_account_value"))

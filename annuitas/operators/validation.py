@@ -20,6 +20,7 @@ from annuitas.schema import (BOOLEAN_COLUMNS, FEE_COLUMNS, FEED_META_COLUMNS, IN
 FAILURES = "_failures"
 VALUE_PATTERN = decimal_text_pattern(13, 2)   # initial_value: DECIMAL(15,2)
 FEE_PATTERN = decimal_text_pattern(1, None)   # fees: DECIMAL(5,4), any number of decimals before rounding
+FEE_OVERFLOW_PATTERN = r"^-?9\.9999[5-9]"
 REJECT_REASONS = ("field_count", "missing_value", "too_long", "invalid_value")
 
 
@@ -36,8 +37,9 @@ def _valid(name: str) -> Column | None:
     if name == "initial_value":
         return c.rlike(VALUE_PATTERN)
     if name in FEE_COLUMNS:
-        # Plain notation with one integer digit; the rounded value must also fit DECIMAL(5,4).
-        return c.rlike(FEE_PATTERN) & _fee_value(c).isNotNull()
+        # Plain notation with one integer digit whose 4-place rounding still fits DECIMAL(5,4),
+        # i.e. not 9.99995 or more in absolute value.
+        return c.rlike(FEE_PATTERN) & ~c.rlike(FEE_OVERFLOW_PATTERN)
     if name in BOOLEAN_COLUMNS:
         return is_boolean_text(c)
     return None
@@ -60,12 +62,11 @@ def failures() -> Column:
     for name in POLICY_COLUMNS:
         short_or_long = short_or_long | F.col(name).isNull()
     short_or_long = short_or_long | F.col("extra_fields").isNotNull()
-    per_field = F.array_compact(F.array(*[
-        F.when(_reason(name).isNotNull(),
-               F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"),
-                        _reason(name).alias("reason")))
+    # Each reason is evaluated once: structs for all fields, then the empty reasons are dropped.
+    per_field = F.filter(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), _reason(name).alias("reason"))
         for name in POLICY_COLUMNS
-    ]))
+    ]), lambda f: f["reason"].isNotNull())
     field_count = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
                                    F.lit(None).cast("string").alias("raw_value"),
                                    F.lit("field_count").alias("reason")))

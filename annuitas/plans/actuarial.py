@@ -21,7 +21,7 @@ def _returns(spark: SparkSession, base_dir: str) -> dict:
 
 
 def _projected(spark: SparkSession, base_dir: str) -> DataFrame:
-    mortality = AC.mortality_map(read_table(spark, base_dir, "mortality_rates"))
+    mortality = AC.mortality_table(read_table(spark, base_dir, "mortality_rates"))
     return AC.with_projection(_contracts(spark, base_dir), _returns(spark, base_dir), mortality)
 
 

@@ -13,11 +13,11 @@ from annuitas.plans.loads import ACCEPTED_FEED_RECORDS_SQL, FEED_REJECTS_SQL
 from annuitas.schema import POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
 from annuitas.session import new_work_dir
 from annuitas.sources.tables import (append_to_table, create_database, read_table, recreate_table,
-                                     repoint_table, write_version)
+                                     repoint_table, spread_small, write_version)
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "policy_feed")
+    return spread_small(read_table(spark, base_dir, "policy_feed"))
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
