@@ -15,22 +15,10 @@ from pyspark.sql import functions as F
 from annuitas.functions.text import iso_date
 from annuitas.schema import POLICY_COLUMNS
 
-CANONICAL_GENDERS = ["M", "F"]
-CANONICAL_DEFERRALS = [0, 5, 10, 15, 20]
-CANONICAL_RIDERS = ["None", "GMWB", "GMIB"]
-CANONICAL_BENEFIT_TYPES = ["None", "AccountValue", "ReturnOfPremium", "SteppedUp"]
-CANONICAL_STATUSES = ["deferred", "payout"]
-
-# Fee bands of the source generator (annual rates, bounds inclusive after four-decimal storage).
-# M&E by (has_death_benefit, rider_type): (low, high).
-ME_BANDS = {
-    (False, "None"): (0.005, 0.009), (False, "GMWB"): (0.008, 0.012), (False, "GMIB"): (0.009, 0.013),
-    (True, "None"): (0.008, 0.012), (True, "GMWB"): (0.012, 0.016), (True, "GMIB"): (0.013, 0.017),
-}
-ADMIN_BAND = (0.001, 0.003)
-RIDER_BANDS = {"None": (0.0, 0.0), "GMWB": (0.006, 0.012), "GMIB": (0.007, 0.013)}
-BENEFIT_FEE_BANDS = {"None": (0.0, 0.0), "AccountValue": (0.0, 0.0), "ReturnOfPremium": (0.002, 0.004),
-                     "SteppedUp": (0.003, 0.006)}
+from annuitas.rules import (ADMIN_BAND, BENEFIT_FEE_BANDS, CANONICAL_BENEFIT_TYPES, CANONICAL_DEFERRALS,
+                            CANONICAL_GENDERS, CANONICAL_RIDERS, CANONICAL_STATUSES, DAYS_PER_DEFERRAL_YEAR,
+                            ME_BANDS, RIDER_BANDS)
+
 TOTAL_GAP_TOLERANCE = "0.0002"  # the most that rounding each of four stored parts can explain
 
 
@@ -120,7 +108,7 @@ def recompute_total_fees(policies: DataFrame) -> DataFrame:
 
 def deferral_end(start_date: Column, deferral_years: Column) -> Column:
     """Start date plus 365 days per deferral year (a year is 365 days); null for an invalid date."""
-    days = deferral_years * 365
+    days = deferral_years * DAYS_PER_DEFERRAL_YEAR
     return F.when(F.abs(deferral_years) <= 10000, F.date_add(iso_date(start_date), days))
 
 
