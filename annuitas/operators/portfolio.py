@@ -163,7 +163,8 @@ def detail_filter(statuses: Sequence[str] | None = None, riders: Sequence[str] |
                   age_lo: int | None = None, age_hi: int | None = None) -> Column:
     """The dashboard's filter: chosen statuses and rider types, inclusive age range.
 
-    A missing list or bound means no filter; an empty list matches nothing.
+    A missing list or bound means no filter; an empty list matches nothing. The predicate is kept
+    plain (a null result drops the row) so Parquet scans can push it down.
     """
     cond = F.lit(True)
     if statuses is not None:
@@ -174,7 +175,7 @@ def detail_filter(statuses: Sequence[str] | None = None, riders: Sequence[str] |
         cond = cond & (F.col("age") >= F.lit(age_lo))
     if age_hi is not None:
         cond = cond & (F.col("age") <= F.lit(age_hi))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def with_issue_year_month(policies: DataFrame) -> DataFrame:
