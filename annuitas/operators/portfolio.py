@@ -33,6 +33,19 @@ def portfolio_kpis(policies: DataFrame) -> DataFrame:
     )
 
 
+def kpi_labels(kpis: DataFrame) -> DataFrame:
+    """The headline figures as display text: thousands separators, fixed decimals, '$' and '%'.
+
+    ``format_number`` rounds half to even on the decimal value, as Python's format does.
+    """
+    return kpis.select(
+        F.format_number("policy_count", 0).alias("policy_count"),
+        F.format_number("avg_age", 1).alias("avg_age"),
+        F.concat(F.lit("$"), F.format_number("avg_initial_value", 0)).alias("avg_initial_value"),
+        F.concat(F.format_number("deferred_pct", 1), F.lit("%")).alias("deferred_pct"),
+    )
+
+
 def portfolio_summary(policies: DataFrame) -> DataFrame:
     """Count, mean age and value, and the plain (unweighted, unrounded) mean of each stored fee rate."""
     return policies.agg(

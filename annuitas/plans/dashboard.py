@@ -28,6 +28,11 @@ def portfolio_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.portfolio_kpis(_policies(spark, base_dir))
 
 
+def portfolio_kpi_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The headline figures formatted for display."""
+    return P.kpi_labels(P.portfolio_kpis(_policies(spark, base_dir)))
+
+
 def portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """The generator's summary: count, mean age and value, and the mean of each fee rate."""
     return P.portfolio_summary(_policies(spark, base_dir))
@@ -130,6 +135,13 @@ SELECT count(*)::BIGINT AS policy_count,
 FROM policies
 """
 
+PORTFOLIO_KPI_LABELS_SQL = f"""
+SELECT format('{{:,d}}', policy_count) AS policy_count, format('{{:,.1f}}', avg_age) AS avg_age,
+       '$' || format('{{:,.0f}}', avg_initial_value) AS avg_initial_value,
+       format('{{:,.1f}}', deferred_pct) || '%' AS deferred_pct
+FROM ({PORTFOLIO_KPIS_SQL})
+"""
+
 PORTFOLIO_SUMMARY_SQL = """
 SELECT count(*)::BIGINT AS policy_count,
        sum(age)::DOUBLE / count(age) AS avg_age,

@@ -8,7 +8,9 @@ from annuitas.schema import POLICY_COLUMNS, POLICY_SCHEMA
 from annuitas.session import new_work_dir
 from annuitas.sources.csv_files import read_csv_typed, write_csv
 from annuitas.sources.paths import make_dirs
-from annuitas.sources.staging import read_staged, stage_files
+from annuitas.plans.loads import LOADED_POLICIES_SQL, load_full_refresh
+from annuitas.sources.staging import read_staged, read_staged_as_feed, stage_files
+from annuitas.sources.tables import create_database
 from annuitas.sources.tables import read_table
 
 
@@ -46,6 +48,19 @@ def csv_scan_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_csv_inferred(spark, f"{_staged_target(spark, base_dir)}/data")
 
 
+def load_staged_policy_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the delivered files, then load the staged CSV files into a fresh policy table.
+
+    This is the file route of the load: CSV files in a staging location, read with an explicit
+    all-text schema, validated, and loaded as a full refresh with a rejects table beside it.
+    """
+    target = _staged_target(spark, base_dir)
+    db = create_database(spark, target)
+    feed = read_staged_as_feed(spark, target)
+    load_full_refresh(spark, feed, f"{db}.policies", f"{db}.policy_load_rejects", f"{target}/tables")
+    return spark.table(f"{db}.policies")
+
+
 WRITE_POLICIES_CSV_SQL = "SELECT * FROM policies"
 
 STAGE_POLICY_FILES_SQL = """
@@ -55,3 +70,11 @@ SELECT file_name, line_number, policy_id, age, gender, start_date, deferral_year
        death_benefit_fees, total_fees, status, extra_fields
 FROM policy_feed JOIN last USING (file_name, received_at)
 """
+
+_LATEST_DELIVERIES_SQL = """
+SELECT f.* FROM policy_feed f
+JOIN (SELECT file_name, max(received_at) AS received_at FROM policy_feed GROUP BY 1) l USING (file_name, received_at)
+"""
+
+LOAD_STAGED_POLICY_FILES_SQL = (f"WITH staged_feed AS ({_LATEST_DELIVERIES_SQL}) "
+                                + LOADED_POLICIES_SQL.replace("policy_feed", "staged_feed"))

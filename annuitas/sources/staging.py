@@ -59,12 +59,27 @@ def stage_files(spark: SparkSession, feed_path: str, target: str) -> list[str]:
     return staged
 
 
-def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    """The staged files read back: one row per (file_name, line_number) with every field as text."""
+def _read_data_folder(spark: SparkSession, target: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in STAGED_FIELDS])
     raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(f"{target.rstrip('/')}/data")
-    tagged = raw.select(F.col("_metadata.file_name").alias("file_name"), *restore_empty(STAGED_FIELDS),
-                        F.monotonically_increasing_id().alias("_seq"))
+    tagged = raw.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("received_at"),
+                        *restore_empty(STAGED_FIELDS), F.monotonically_increasing_id().alias("_seq"))
     in_file = Window.partitionBy("file_name").orderBy("_seq")
-    return tagged.select("file_name", (F.row_number().over(in_file) + 1).cast("long").alias("line_number"),
-                         *STAGED_FIELDS)
+    return tagged.withColumn("line_number", (F.row_number().over(in_file) + 1).cast("long"))
+
+
+def read_staged(spark: SparkSession, target: str) -> DataFrame:
+    """The staged files read back: one row per (file_name, line_number) with every field as text."""
+    return _read_data_folder(spark, target).select("file_name", "line_number", *STAGED_FIELDS)
+
+
+def read_staged_as_feed(spark: SparkSession, target: str) -> DataFrame:
+    """Staged files in the layout of the feed table, ready for validation and loading.
+
+    ``received_at`` is the staged file's modification time and ``record_id`` a unique id given at
+    this read.
+    """
+    lines = _read_data_folder(spark, target)
+    return lines.select(F.monotonically_increasing_id().alias("record_id"), "file_name", "line_number",
+                        "received_at", *STAGED_FIELDS)

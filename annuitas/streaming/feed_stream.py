@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from annuitas.functions.text import file_business_date
-from annuitas.operators import feed as FD
 from annuitas.operators import portfolio as P
 from annuitas.operators import validation as V
 from annuitas.schema import FEED_SCHEMA, POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
@@ -79,8 +78,17 @@ def start_first_delivery_only(feed: DataFrame, output: str, checkpoint: str,
                          F.col("d.received_at").alias("received_at"),
                          file_business_date("file_name").alias("business_date")))
         if path_exists(spark, output):
-            seen = spark.read.parquet(output).select("business_date", "file_name", "line_number")
-            first = first.join(seen, ["business_date", "file_name", "line_number"], "left_anti")
+            # A batch covers a few business dates; only those partitions of the seen lines are read.
+            dates = [r[0] for r in first.select("business_date").distinct().collect()]
+            in_batch = F.col("business_date").isin([d for d in dates if d is not None])
+            if None in dates:
+                in_batch = in_batch | F.col("business_date").isNull()
+            seen = (spark.read.parquet(output).where(in_batch)
+                    .select(*[F.col(c).alias(f"seen_{c}") for c in ("business_date", "file_name", "line_number")]))
+            same = (F.col("business_date").eqNullSafe(F.col("seen_business_date"))
+                    & (F.col("file_name") == F.col("seen_file_name"))
+                    & (F.col("line_number") == F.col("seen_line_number")))
+            first = first.join(seen, same, "left_anti")
         first.write.mode("append").partitionBy("business_date").parquet(output)
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -22,6 +22,7 @@ CASES = [
     (D.fee_value_points, D.FEE_VALUE_POINTS_SQL),
     (D.extract_policies, D.EXTRACT_POLICIES_SQL),
     (D.filtered_policy_export, D.POLICY_DETAILS_SQL),
+    (D.portfolio_kpi_labels, D.PORTFOLIO_KPI_LABELS_SQL),
 ]
 
 

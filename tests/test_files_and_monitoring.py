@@ -18,6 +18,12 @@ def test_staged_files_read_back(spark, request, which):
     assert_same_rows(FL.stage_policy_files(spark, base), FL.STAGE_POLICY_FILES_SQL, base)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_staged_files_load_like_the_feed(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(FL.load_staged_policy_files(spark, base), FL.LOAD_STAGED_POLICY_FILES_SQL, base)
+
+
 def test_staging_fails_before_writing_without_target(spark, sf001, tmp_path):
     from annuitas.sources.staging import stage_files
     with pytest.raises(FileNotFoundError):
