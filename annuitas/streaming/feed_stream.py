@@ -147,9 +147,7 @@ def start_upsert(feed: DataFrame, tables: UpsertTables, checkpoint: str, availab
         try:
             failures = V.rejects(checked)
             existing = spark.table(tables.rejects).select("record_id", "column_name")
-            new_failures = failures.join(existing, ["record_id"], "left_anti")
-            if not new_failures.isEmpty():
-                new_failures.write.insertInto(tables.rejects)
+            failures.join(existing, ["record_id"], "left_anti").write.insertInto(tables.rejects)
             records = (checked.where(V.is_accepted())
                        .select(*V.FEED_META_COLUMNS, *V.typed_fields())
                        .withColumn("business_date", file_business_date("file_name")))

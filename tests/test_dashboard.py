@@ -31,3 +31,12 @@ CASES = [
 def test_dashboard_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_ordered_sample_of_every_row(spark, request, which):
+    from annuitas.operators import portfolio as P
+    from annuitas.sources.tables import read_table
+    base = request.getfixturevalue(which)
+    every = P.head_sample(read_table(spark, base, "policies"), 0)
+    assert_same_rows(every, D.HEAD_SAMPLE_SQL.replace("WHERE position <= 1000", ""), base)
