@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from annuitas.plans.feed import MERGE_POLICY_FEED_SQL
-from annuitas.plans.loads import LOADED_POLICIES_SQL
+from annuitas.plans.loads import FEED_REJECTS_SQL, LOADED_POLICIES_SQL
 from annuitas.streaming import feed_stream as FS
 from annuitas.session import new_work_dir
 from annuitas.sources.tables import create_database, read_table
@@ -107,3 +107,4 @@ SELECT record_id, file_name, line_number, received_at FROM (
 STREAM_POLICY_FEED_UPSERT_SQL = MERGE_POLICY_FEED_SQL
 STREAM_BOOK_KPIS_SQL = _kpis_of(MERGE_POLICY_FEED_SQL)
 STREAM_POLICY_FEED_LOAD_SQL = LOADED_POLICIES_SQL
+STREAM_LOAD_REJECTS_SQL = FEED_REJECTS_SQL
