@@ -13,7 +13,7 @@ from annuitas.operators import portfolio as P
 from annuitas.operators import validation as V
 from annuitas.schema import FEED_SCHEMA, POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
 from annuitas.sources.paths import path_exists
-from annuitas.sources.tables import recreate_table, repoint_table, write_version
+from annuitas.sources.tables import recreate_table, repoint_table, spread_small, write_version
 
 FEED_KEY = ["_business_date", "_line_number", "_received_at"]
 
@@ -143,7 +143,7 @@ def start_upsert(feed: DataFrame, tables: UpsertTables, checkpoint: str, availab
     spark = feed.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = V.check_lines(batch).persist()
+        checked = V.check_lines(spread_small(batch)).persist()
         try:
             failures = V.rejects(checked)
             existing = spark.table(tables.rejects).select("record_id", "column_name")
