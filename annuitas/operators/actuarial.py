@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annuitas.functions.text import iso_date
+from annuitas.rules import CANONICAL_DEFERRALS, CANONICAL_GENDERS, CANONICAL_RIDERS, DAYS_PER_DEFERRAL_YEAR
 from annuitas.schema import POLICY_COLUMNS
 
 HORIZON_END = 2050          # last projected calendar year
@@ -28,6 +29,7 @@ GMWB_RATE = 0.05            # guaranteed withdrawal: 5% of the premium a year
 GMIB_ROLLUP = 1.06          # income benefit base: premium rolled up at 6% a year
 DEFAULT_DISCOUNT = 0.04
 MAX_ASSUMPTION_ROWS = 100_000
+CLEAN_AGES = (45, 80)       # issue ages of contracts fit for projection
 
 
 def clean_contracts(policies: DataFrame) -> DataFrame:
@@ -41,20 +43,17 @@ def clean_contracts(policies: DataFrame) -> DataFrame:
     per_id = policies.groupBy("policy_id").agg(F.min(values).alias("lo"), F.max(values).alias("hi"))
     single = per_id.where(F.col("lo").eqNullSafe(F.col("hi"))).select("policy_id", "lo.*")
     start = iso_date("start_date")
-    ok = (F.col("gender").isin("M", "F") & F.col("age").between(45, 80)
-          & F.col("deferral_years").isin(0, 5, 10, 15, 20) & F.col("rider_type").isin("None", "GMWB", "GMIB")
+    ok = (F.col("gender").isin(CANONICAL_GENDERS) & F.col("age").between(*CLEAN_AGES)
+          & F.col("deferral_years").isin(CANONICAL_DEFERRALS) & F.col("rider_type").isin(CANONICAL_RIDERS)
           & start.isNotNull())
     return (single.where(ok)
             .withColumn("issue_date", start)
             .withColumn("issue_year", F.year(start))
-            .withColumn("deferral_end", F.date_add(start, F.col("deferral_years") * 365))
+            .withColumn("deferral_end", F.date_add(start, F.col("deferral_years") * DAYS_PER_DEFERRAL_YEAR))
             .withColumn("fee", F.col("total_fees").cast("double"))
             .withColumn("premium", F.col("initial_value").cast("double")))
 
 
-CLEAN_AGES = (45, 80)
-
-
 def _checked_rows(table: DataFrame, what: str) -> list:
     rows = table.limit(MAX_ASSUMPTION_ROWS + 1).collect()
     if len(rows) > MAX_ASSUMPTION_ROWS:
@@ -63,6 +62,7 @@ def _checked_rows(table: DataFrame, what: str) -> list:
 
 
 def map_literal(mapping: dict) -> Column:
+    """A literal map column from a small Python dict (keys sorted, values as doubles)."""
     if not mapping:
         return F.create_map().cast("map<int,double>")
     parts = []
@@ -93,7 +93,7 @@ def growth_curves(spark: SparkSession, returns: dict[int, float | None], scenari
     """Per issue year, the market growth factor from the issue year to each later year up to 2050.
 
     growth[0] = 1 and growth[k] = growth[k-1] x (1 + return(issue + k) / 100), null once a return is
-    missing. One row per issue year from before the first return to 2050: a few dozen rows.
+    missing. One row per issue year from 1900 (or earlier returns) to 2050: about 150 rows.
     """
     first = min([y for y in returns if y <= HORIZON_END], default=HORIZON_END) - 1
     rows = []
@@ -174,12 +174,14 @@ def _years(lo: Column, hi: Column) -> Column:
 
 
 def account_value_projection(projected: DataFrame) -> DataFrame:
+    """One row per contract and calendar year from issue to 2050 with the projected account value."""
     return (projected.select("policy_id", "issue_year", F.posexplode("av").alias("k", "account_value"))
             .select("policy_id", (F.col("issue_year") + F.col("k")).cast("int").alias("calendar_year"),
                     "account_value"))
 
 
 def survival_curve(projected: DataFrame) -> DataFrame:
+    """One row per contract and policy year with the probability that the holder is alive."""
     return (projected.select("policy_id", "issue_year", "age", F.posexplode("surv").alias("k", "survival_prob"))
             .select("policy_id", F.col("k").cast("int").alias("policy_year"),
                     (F.col("issue_year") + F.col("k")).cast("int").alias("calendar_year"),
@@ -187,12 +189,14 @@ def survival_curve(projected: DataFrame) -> DataFrame:
 
 
 def gmib_benefit_base(contracts: DataFrame) -> DataFrame:
+    """Income benefit base of each GMIB contract: premium x 1.06 ^ deferral years, at deferral end."""
     gmib = contracts.where(F.col("rider_type") == "GMIB")
     return gmib.select("policy_id", F.col("deferral_end").alias("annuitization_date"),
                        (F.col("premium") * F.pow(F.lit(GMIB_ROLLUP), F.col("deferral_years"))).alias("benefit_base"))
 
 
 def gmwb_withdrawal_schedule(projected: DataFrame) -> DataFrame:
+    """Guaranteed 5% withdrawals of each GMWB contract from deferral end while the holder is at most 100."""
     gmwb = projected.where(F.col("rider_type") == "GMWB")
     rows = gmwb.select("policy_id", "age", "issue_year", "withdrawal",
                        F.explode(_years(F.col("pay_from"), F.col("pay_to"))).alias("calendar_year"))
@@ -217,6 +221,7 @@ def expected_gmwb_cashflows(projected: DataFrame, spark: SparkSession) -> DataFr
 
 
 def age_band(age: Column) -> Column:
+    """Five-year band of issue age starting at 45: '45-49', '50-54', ..."""
     lo = F.floor((age - 45) / 5) * 5 + 45
     return F.concat(lo.cast("int").cast("string"), F.lit("-"), (lo + 4).cast("int").cast("string"))
 
@@ -233,6 +238,7 @@ def _expected_withdrawals(first_year: Column, discount: float | None) -> Column:
 
 
 def longevity_exposure_by_cohort(projected: DataFrame) -> DataFrame:
+    """Premium, life expectancy and survival-weighted guaranteed withdrawals per age band, gender, rider."""
     life = F.aggregate(F.slice(F.col("surv"), 2, F.greatest(F.size("surv") - 1, F.lit(0))), F.lit(0.0),
                        lambda acc, s: acc + s)
     per = projected.select(age_band(F.col("age")).alias("age_band"), "gender", "rider_type", "initial_value",
@@ -287,6 +293,7 @@ def rate_sensitivity(cashflows: DataFrame, rates: Sequence[float] = (0.03, 0.04,
 
 
 def gmwb_reserve_by_policy(projected: DataFrame, rate: float = DEFAULT_DISCOUNT) -> DataFrame:
+    """Present value at 2025-01-01 of each GMWB contract's survival-weighted withdrawals from 2025 on."""
     gmwb = projected.where(F.col("rider_type") == "GMWB")
     first = F.greatest(F.col("pay_from"), F.lit(FIRST_FORECAST_YEAR))
     return gmwb.select("policy_id", _expected_withdrawals(first, rate).alias("reserve"))

@@ -22,6 +22,7 @@ FEE_MAPPING = {"me_fees": "me_fees", "admin_fees": "admin_fees", "rider_fees": "
 
 
 def canonical_benefit_type(c: Column) -> Column:
+    """The canonical death-benefit name of a legacy text (case ignored), null when unknown."""
     lowered = F.lower(c)
     out = None
     for text, name in BENEFIT_TYPE_NAMES.items():
@@ -56,6 +57,7 @@ def problems(legacy_distinct: DataFrame) -> DataFrame:
 
 
 def legacy_rejects(legacy: DataFrame) -> DataFrame:
+    """One row per (distinct legacy row, problem): policy_id, column_name, reason."""
     return problems(distinct_rows(legacy)).select(F.col("_row.policy_id").alias("policy_id"),
                                                   "column_name", "reason")
 

@@ -96,14 +96,17 @@ def value_counts(df: DataFrame, column: str, with_pct: bool = True) -> DataFrame
 
 
 def status_counts(policies: DataFrame) -> DataFrame:
+    """Policies per stored status with percent and position."""
     return value_counts(policies, "status")
 
 
 def gender_counts(policies: DataFrame) -> DataFrame:
+    """Policies per stored gender with percent and position."""
     return value_counts(policies, "gender")
 
 
 def rider_counts(policies: DataFrame) -> DataFrame:
+    """Policies per stored rider type with position."""
     return value_counts(policies, "rider_type", with_pct=False)
 
 
@@ -152,10 +155,12 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int, by: Sequence[st
 
 
 def age_histogram_by_gender(policies: DataFrame, bins: int = 20) -> DataFrame:
+    """Counts per age bin (20 equal-width bins shared by both genders) and gender."""
     return equal_width_histogram(policies, "age", bins, by=["gender"])
 
 
 def initial_value_histogram(policies: DataFrame, bins: int = 30) -> DataFrame:
+    """Counts per bin of initial value (30 equal-width bins)."""
     return equal_width_histogram(policies, "initial_value", bins)
 
 
@@ -223,6 +228,7 @@ def filter_options(policies: DataFrame, columns: Sequence[str] = ("status", "rid
 
 
 def age_bounds(policies: DataFrame) -> DataFrame:
+    """Lowest and highest issue age; both null for an empty table."""
     return policies.agg(F.min("age").alias("min_age"), F.max("age").alias("max_age"))
 
 

@@ -79,6 +79,7 @@ def check_lines(feed: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """True for a checked line without failures."""
     return F.size(F.col(FAILURES)) == 0
 
 

@@ -26,58 +26,72 @@ def _projected(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def account_value_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account value of each clean contract for every year from issue to 2050."""
     return AC.account_value_projection(_projected(spark, base_dir))
 
 
 def gmib_benefit_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income benefit base and annuitization date of each clean GMIB contract."""
     return AC.gmib_benefit_base(_contracts(spark, base_dir))
 
 
 def gmwb_withdrawal_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Guaranteed yearly withdrawals of each clean GMWB contract."""
     return AC.gmwb_withdrawal_schedule(_projected(spark, base_dir))
 
 
 def survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival probability of each clean contract's holder per policy year."""
     return AC.survival_curve(_projected(spark, base_dir))
 
 
 def expected_gmwb_cashflows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival-weighted GMWB withdrawals of the book per calendar year 2025-2050."""
     return AC.expected_gmwb_cashflows(_projected(spark, base_dir), spark)
 
 
 def longevity_exposure_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Premium, life expectancy and expected withdrawals per age band, gender and rider."""
     return AC.longevity_exposure_by_cohort(_projected(spark, base_dir))
 
 
 def market_stress_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book account value per year under the base, crash and low-return scenarios."""
     return AC.market_stress_test(_contracts(spark, base_dir), _returns(spark, base_dir))
 
 
 def rate_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Present value of the expected GMWB payouts at 3%, 4% and 5%."""
     return AC.rate_sensitivity(expected_gmwb_cashflows(spark, base_dir))
 
 
 def gmwb_reserve_by_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reserve of each clean GMWB contract at a 4% discount rate."""
     return AC.gmwb_reserve_by_policy(_projected(spark, base_dir))
 
 
 def high_exposure_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 contracts whose guarantee most exceeds their 2024 account value."""
     return AC.high_exposure_policies(_projected(spark, base_dir), 100)
 
 
 def gmwb_account_rollforward(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year the GMWB account runs dry, its 2050 value and the total withdrawn."""
     return AC.gmwb_account_rollforward(_contracts(spark, base_dir), _returns(spark, base_dir))
 
 
 def fee_income_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fee income and premium for every grouping of age band, gender and rider type."""
     return AC.fee_income_cube(_contracts(spark, base_dir))
 
 
 def policy_profitability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Present value of fees less the guarantee reserve per clean contract, at 4%."""
     return AC.policy_profitability(_projected(spark, base_dir))
 
 
 def cohort_profitability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected profit per grouping of age band, gender and rider type, with loss counts."""
     return AC.cohort_profitability(_projected(spark, base_dir))
 
 

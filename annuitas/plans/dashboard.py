@@ -44,30 +44,37 @@ def category_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies per status with percent, largest first, for the status chart."""
     return P.status_counts(_policies(spark, base_dir))
 
 
 def rider_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies per rider type, largest first, for the rider chart."""
     return P.rider_counts(_policies(spark, base_dir))
 
 
 def gender_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies per gender with percent, for the gender chart."""
     return P.gender_counts(_policies(spark, base_dir))
 
 
 def age_histogram_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies per age bin and gender."""
     return P.age_histogram_by_gender(_policies(spark, base_dir))
 
 
 def initial_value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies per initial-value bin."""
     return P.initial_value_histogram(_policies(spark, base_dir))
 
 
 def policies_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies issued per calendar year, ascending."""
     return P.policies_by_year(_policies(spark, base_dir))
 
 
 def deferral_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies per deferral period, ascending."""
     return P.deferral_counts(_policies(spark, base_dir))
 
 
@@ -78,15 +85,18 @@ def policy_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filtered_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows matching the example detail filter next to all rows."""
     return P.filtered_count(_policies(spark, base_dir), EXAMPLE_STATUSES, EXAMPLE_RIDERS,
                             EXAMPLE_AGE_LO, EXAMPLE_AGE_HI)
 
 
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statuses and rider types offered as filter choices, in order of first appearance."""
     return P.filter_options(_policies(spark, base_dir))
 
 
 def age_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowest and highest issue age, bounding the age filter."""
     return P.age_bounds(_policies(spark, base_dir))
 
 
@@ -96,6 +106,7 @@ def head_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fee_value_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Initial value against total fee rate per policy, for the scatter chart."""
     return P.fee_value_points(_policies(spark, base_dir))
 
 

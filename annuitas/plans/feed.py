@@ -92,18 +92,22 @@ def merge_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each contract's latest accepted feed record with its business date, file and line."""
     return FD.latest_versions(_records(spark, base_dir))
 
 
 def feed_file_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files delivered more than once and whether the deliveries agree."""
     return FD.file_redeliveries(_feed(spark, base_dir))
 
 
 def feed_late_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files first delivered one or more days after the morning after their business date."""
     return FD.late_files(_feed(spark, base_dir), 1)
 
 
 def feed_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, deliveries, lines, accepted and rejected lines and contracts per business date."""
     return FD.daily_summary(_feed(spark, base_dir))
 
 
@@ -118,18 +122,22 @@ def policy_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contracts that moved from deferred to payout, with the dates around the move."""
     return FD.status_transitions(_records(spark, base_dir))
 
 
 def book_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per contract: only in the book, only in the feed, conflicting, same or changed."""
     return FD.reconcile(read_table(spark, base_dir, "policies"), FD.latest_versions(_records(spark, base_dir)))
 
 
 def new_business_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contracts new to the book by month of first appearance, with their premium."""
     return FD.new_business_by_month(read_table(spark, base_dir, "policies"), _records(spark, base_dir))
 
 
 def feed_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Absent, empty, distinct and rejected values and the longest value per raw field."""
     return FD.field_profile(_feed(spark, base_dir))
 
 

@@ -20,18 +20,22 @@ def _policies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_policy_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids on more than one book row, with row and distinct-row counts."""
     return Q.duplicate_policy_ids(_policies(spark, base_dir))
 
 
 def policy_domain_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book rows outside the generator's value domains, one row per broken rule."""
     return Q.domain_violations(_policies(spark, base_dir))
 
 
 def policy_fee_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book rows breaking fee-band and death-benefit rules, one row per broken rule."""
     return Q.fee_rule_violations(_policies(spark, base_dir))
 
 
 def recompute_total_fees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored total fee against the sum of its four parts, within the rounding gap."""
     return Q.recompute_total_fees(_policies(spark, base_dir))
 
 
@@ -41,10 +45,12 @@ def status_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def legacy_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legacy rows that cannot be mapped onto the canonical columns, one row per problem."""
     return LG.legacy_rejects(read_table(spark, base_dir, "legacy_policies"))
 
 
 def legacy_book_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legacy contracts whose id is already in the book."""
     return LG.book_overlap(read_table(spark, base_dir, "legacy_policies"), _policies(spark, base_dir))
 
 
@@ -65,6 +71,7 @@ def harmonize_legacy_policies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assumption_table_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, duplicate, null, out-of-range and unexpected assumption cells."""
     return A.assumption_problems(spark, read_table(spark, base_dir, "market_returns"),
                                  read_table(spark, base_dir, "mortality_rates"))
 

@@ -59,6 +59,7 @@ def stream_book_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_arrivals_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, files and deliveries per hour of arrival, from the monitoring stream."""
     work = new_work_dir(spark, "stream-arrivals")
     db = create_database(spark, work)
     table = f"{db}.delivery_counts"
@@ -68,6 +69,7 @@ def stream_arrivals_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_first_delivery_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each file line once, from its earliest delivery, as passed on by the stream."""
     work = new_work_dir(spark, "stream-first-delivery")
     FS.run_to_end(FS.start_first_delivery_only(_stream(spark, base_dir), f"{work}/lines", f"{work}/checkpoint"))
     return FS.read_first_deliveries(spark, f"{work}/lines")

@@ -12,22 +12,26 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Files directly in a folder whose names end with ``suffix``."""
     fs, p = _fs(spark, folder)
     return [str(s.getPath().toString()) for s in fs.listStatus(p)
             if s.isFile() and s.getPath().getName().endswith(suffix)]
 
 
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly in a folder."""
     fs, p = _fs(spark, folder)
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 

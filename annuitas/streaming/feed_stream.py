@@ -96,6 +96,7 @@ def start_first_delivery_only(feed: DataFrame, output: str, checkpoint: str,
 
 
 def read_first_deliveries(spark: SparkSession, output: str) -> DataFrame:
+    """The lines passed on by the first-delivery stream."""
     return spark.read.parquet(output).select("record_id", "file_name", "line_number", "received_at")
 
 
@@ -177,6 +178,7 @@ def create_upsert_tables(spark: SparkSession, book: DataFrame, db: str, location
 
 
 def current_book(spark: SparkSession, tables: UpsertTables) -> DataFrame:
+    """The book of an upsert stream without its feed key, typed like the policy table."""
     return spark.table(tables.book).select(*[F.col(f.name).cast(f.dataType) for f in POLICY_SCHEMA.fields])
 
 
@@ -214,6 +216,7 @@ def start_arrivals_per_hour(feed: DataFrame, table: str, location: str, checkpoi
 
 
 def arrivals_per_hour(spark: SparkSession, table: str) -> DataFrame:
+    """Per hour window: lines, distinct files and deliveries, from the per-delivery counts."""
     per_delivery = spark.table(table)
     return (per_delivery.groupBy("window_start", "window_end")
             .agg(F.sum("lines").cast("long").alias("lines"), F.count_distinct("file_name").alias("files"),
@@ -243,6 +246,7 @@ def start_daily_counts_with_watermark(feed: DataFrame, output: str, checkpoint:
 
 
 def daily_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Accepted lines per business date, the latest update of each date."""
     updates = spark.read.parquet(output)
     latest = updates.groupBy("business_date").agg(F.max(F.struct("batch_id", "accepted_lines")).alias("u"))
     return latest.select("business_date", F.col("u.accepted_lines").alias("accepted_lines"))
