@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,16 @@ def build_session(app_name: str = "annuitas", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs never fall back to a machine-local temporary folder: on a cluster such a folder
-    is not visible to the other executors, so a missing setting is an error.
+    On a cluster a missing setting is an error: a machine-local temporary folder is not visible to
+    the other executors. In local mode every executor runs on this machine, so a fresh temporary
+    folder is made the session's checkpoint folder instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="annuitas-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -16,3 +16,24 @@ CASES = [
 def test_loads_match_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), sql, base, check_names=False)
+
+
+def test_empty_feed_loads_an_empty_table_and_reports_zeros(spark, tmp_path):
+    from annuitas.schema import FEED_SCHEMA
+    from annuitas.sources.tables import create_database
+    db = create_database(spark, str(tmp_path))
+    report = L.load_full_refresh(spark, spark.createDataFrame([], FEED_SCHEMA), f"{db}.policies",
+                                 f"{db}.rejects", str(tmp_path / "tables"))
+    assert (report.rows_read, report.rows_accepted, report.rows_rejected, report.target_rows) == (0, 0, 0, 0)
+    assert spark.table(f"{db}.policies").schema.fieldNames()[:2] == ["policy_id", "age"]
+
+
+def test_full_refresh_rerun_gives_the_same_table(spark, sf001, tmp_path):
+    from annuitas.sources.tables import create_database, read_table
+    db = create_database(spark, str(tmp_path))
+    feed = read_table(spark, sf001, "policy_feed")
+    first = L.load_full_refresh(spark, feed, f"{db}.policies", f"{db}.rejects", str(tmp_path / "t"))
+    rows_first = sorted(map(tuple, spark.table(f"{db}.policies").collect()), key=repr)
+    second = L.load_full_refresh(spark, feed, f"{db}.policies", f"{db}.rejects", str(tmp_path / "t"))
+    assert first == second
+    assert sorted(map(tuple, spark.table(f"{db}.policies").collect()), key=repr) == rows_first
