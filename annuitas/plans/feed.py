@@ -264,3 +264,11 @@ p AS (SELECT column_name, count(*)::BIGINT AS lines, count_if(value IS NULL)::BI
              max(length(value))::INTEGER AS max_length FROM v GROUP BY 1)
 SELECT p.*, coalesce(r.n, 0)::BIGINT AS rejected_count FROM p LEFT JOIN r USING (column_name)
 """
+
+MERGE_REPORT_SQL = f"""
+WITH latest AS ({FEED_LATEST_VERSIONS_SQL})
+SELECT count(*) FILTER (WHERE policy_id NOT IN (SELECT policy_id FROM policies))::BIGINT AS inserted,
+       count(*) FILTER (WHERE policy_id IN (SELECT policy_id FROM policies))::BIGINT AS replaced,
+       (SELECT count(*) FROM policies WHERE policy_id NOT IN (SELECT policy_id FROM latest))::BIGINT AS kept
+FROM latest
+"""

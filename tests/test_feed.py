@@ -14,6 +14,7 @@ CASES = [
     (FD.book_feed_reconciliation, FD.BOOK_FEED_RECONCILIATION_SQL),
     (FD.new_business_by_month, FD.NEW_BUSINESS_BY_MONTH_SQL),
     (FD.feed_field_profile, FD.FEED_FIELD_PROFILE_SQL),
+    (FD.merge_report, FD.MERGE_REPORT_SQL),
 ]
 
 
