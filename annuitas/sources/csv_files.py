@@ -23,8 +23,11 @@ _EMPTY_MARKER = "\u0000"
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "emptyValue": _EMPTY_MARKER, "mode": "PERMISSIVE"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a CSV folder: header line, no index column, text kept as is."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a CSV folder: header line, no index column, text kept as is.
+
+    By default the folder must not exist yet; pass ``mode="overwrite"`` to replace a folder's content.
+    """
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
