@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,15 @@ def merge_feed_into_book(spark: SparkSession, feed: DataFrame, book_table: str,
     version and the table is then re-pointed at it, so readers see the old or the new book, never a
     mix. Merging the same feed again gives the same book.
     """
-    checked = V.check_lines(feed)
+    checked = V.check_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge_checked(spark, checked, book_table, rejects_table, location)
+    finally:
+        checked.unpersist()
+
+
+def _merge_checked(spark: SparkSession, checked: DataFrame, book_table: str, rejects_table: str,
+                   location: str) -> MergeReport:
     reject_rows = V.rejects(checked)
     if spark.catalog.tableExists(rejects_table):
         append_to_table(reject_rows, rejects_table)

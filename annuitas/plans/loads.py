@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,21 +31,27 @@ class LoadReport:
 
 def load_full_refresh(spark: SparkSession, feed: DataFrame, table: str, rejects_table: str,
                       location: str) -> LoadReport:
-    """Replace ``table`` with every accepted feed line and ``rejects_table`` with every failed field."""
-    checked = V.check_lines(feed)
-    seen = Observation("accepted")
-    accepted = (checked.observe(seen, F.count(F.lit(1)).alias("read"),
-                                F.count_if(V.is_accepted()).alias("accepted"))
-                .where(V.is_accepted()).select(*V.typed_fields()))
-    target_path = write_version(accepted, f"{location}/{table.split('.')[-1]}")
-    failed = Observation("rejected")
-    reject_rows = V.rejects(checked.observe(failed, F.count_if(~V.is_accepted()).alias("rejected")))
-    rejects_path = write_version(reject_rows, f"{location}/{rejects_table.split('.')[-1]}")
+    """Replace ``table`` with every accepted feed line and ``rejects_table`` with every failed field.
+
+    The checked lines feed two writes, so they are kept (memory, then local disk) for the job's
+    duration instead of validating the feed twice; a lost block is recomputed from the source.
+    """
+    checked = V.check_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seen = Observation("accepted")
+        accepted = (checked.observe(seen, F.count(F.lit(1)).alias("read"),
+                                    F.count_if(V.is_accepted()).alias("accepted"))
+                    .where(V.is_accepted()).select(*V.typed_fields()))
+        target_path = write_version(accepted, f"{location}/{table.split('.')[-1]}")
+        failed = Observation("rejected")
+        reject_rows = V.rejects(checked.observe(failed, F.count_if(~V.is_accepted()).alias("rejected")))
+        rejects_path = write_version(reject_rows, f"{location}/{rejects_table.split('.')[-1]}")
+        read, ok, bad = seen.get["read"], seen.get["accepted"], failed.get["rejected"]
+    finally:
+        checked.unpersist()
     # Both outputs are complete; only now is the target replaced.
     recreate_table(spark, rejects_table, REJECT_SCHEMA, rejects_path)
     recreate_table(spark, table, POLICY_SCHEMA, target_path)
-    read, ok = seen.get["read"], seen.get["accepted"]
-    bad = failed.get["rejected"]
     report = LoadReport(int(read), int(ok), int(bad), spark.table(table).count())
     if report.rows_read != report.rows_accepted + report.rows_rejected:
         raise RuntimeError(f"load counts disagree: {report}")
@@ -53,14 +60,17 @@ def load_full_refresh(spark: SparkSession, feed: DataFrame, table: str, rejects_
 
 def append_feed(spark: SparkSession, feed: DataFrame, table: str, rejects_table: str, location: str) -> None:
     """Append accepted feed lines to the existing ``table``; existing rows are not touched."""
-    checked = V.check_lines(feed)
-    append_to_table(V.accepted_policies(checked).select(*POLICY_SCHEMA.fieldNames()), table)
-    reject_rows = V.rejects(checked)
-    if spark.catalog.tableExists(rejects_table):
-        append_to_table(reject_rows, rejects_table)
-    else:
-        path = write_version(reject_rows, f"{location}/{rejects_table.split('.')[-1]}")
-        recreate_table(spark, rejects_table, REJECT_SCHEMA, path)
+    checked = V.check_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_to_table(V.accepted_policies(checked).select(*POLICY_SCHEMA.fieldNames()), table)
+        reject_rows = V.rejects(checked)
+        if spark.catalog.tableExists(rejects_table):
+            append_to_table(reject_rows, rejects_table)
+        else:
+            path = write_version(reject_rows, f"{location}/{rejects_table.split('.')[-1]}")
+            recreate_table(spark, rejects_table, REJECT_SCHEMA, path)
+    finally:
+        checked.unpersist()
 
 
 def _full_refresh_run(spark: SparkSession, base_dir: str) -> tuple[str, LoadReport]:
