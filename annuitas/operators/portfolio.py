@@ -92,7 +92,7 @@ def value_counts(df: DataFrame, column: str, with_pct: bool = True) -> DataFrame
     out = out.where(F.col(column).isNotNull())
     rank = F.row_number().over(Window.orderBy(F.desc("policy_count"), F.asc(column)))
     cols = [column, "policy_count"] + (["pct"] if with_pct else [])
-    return out.select(*cols, rank.alias("position"))
+    return out.select(*cols, rank.alias("position")).orderBy("position")
 
 
 def status_counts(policies: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def filter_options(policies: DataFrame, columns: Sequence[str] = ("status", "rid
     ])).alias("p")).select("p.*").where(F.col("value").isNotNull())
     first = pairs.groupBy("column_name", "value").agg(F.min("key").alias("key"))
     rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.asc("key"), F.asc("value")))
-    return first.select("column_name", "value", rank.alias("position"))
+    return first.select("column_name", "value", rank.alias("position")).orderBy("column_name", "position")
 
 
 def age_bounds(policies: DataFrame) -> DataFrame:
