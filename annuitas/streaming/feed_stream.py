@@ -147,7 +147,11 @@ def start_upsert(feed: DataFrame, tables: UpsertTables, checkpoint: str, availab
         checked = V.check_lines(spread_small(batch)).persist()
         try:
             failures = V.rejects(checked)
-            existing = spark.table(tables.rejects).select("record_id", "column_name")
+            # A replayed batch finds its failures already written. Only the batch's files are read
+            # back: a batch holds a few files, and the filter reaches the Parquet scan.
+            files = [r[0] for r in checked.select("file_name").distinct().collect()]
+            existing = (spark.table(tables.rejects).where(F.col("file_name").isin(files))
+                        .select("record_id"))
             failures.join(existing, ["record_id"], "left_anti").write.insertInto(tables.rejects)
             records = (checked.where(V.is_accepted())
                        .select(*V.FEED_META_COLUMNS, *V.typed_fields())
