@@ -169,3 +169,8 @@ def test_duplicate_ids_are_reported_not_dropped(spark, dirty):
     dup = [tuple(r) for r in Q.duplicate_policy_ids(book).collect()]
     assert dup == [("P00011", 2, 2)]
     assert book.count() == 2
+
+
+def test_headline_labels(golden):
+    labels = P.kpi_labels(P.portfolio_kpis(golden)).first()
+    assert tuple(labels) == ("8", "62.4", "$225,000", "37.5%")
