@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annuitas.llm.quality import bind
 from annuitas.session import ensure_checkpoint_dir
 
 #: Word frequencies are counted in this many cells, which bounds the table that orders the shingles.
@@ -62,30 +63,38 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     lines = _lines(docs, id_column, text_column, shingle_words)
     ranks = _rarity_ranks(lines)
     key = F.xxhash64("words").alias("key")
-    place = F.struct("doc", "line")
-    distinct = (lines.select(key, place.alias("place"), _shingles(F.col("words"), ranks, shingle_words).alias("set"))
-                .groupBy("key").agg(F.min("place").alias("place"), F.first("set").alias("set")).checkpoint())
-
-    size = F.size("set")
-    prefix = size - F.ceil(size * percent / 100).cast("int") + 1
-    postings = distinct.select("key", "place", size.alias("size"),
-                               F.posexplode(F.slice("set", 1, prefix)).alias("at", "shingle"))
-    first = (postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct("place", "key", "size", "at")).alias("first"))
-             .where("n > 1").select("shingle", "first"))
-    needed = (postings["size"] + F.col("first.size")) * percent / (100 + percent)
-    left = F.least(postings["size"] - F.col("at"), F.col("first.size") - F.col("first.at"))
+    rarest = bind(_shingles(F.col("words"), ranks, shingle_words), lambda s: F.struct(
+        F.size(s).alias("size"), F.slice(s, 1, F.size(s) - F.ceil(F.size(s) * percent / 100).cast("int") + 1).alias("prefix")))
+    heads = (lines.select(key, F.struct("doc", "line").alias("place"), rarest.alias("rarest"))
+             .select("key", "place", "rarest.*").checkpoint())
+    distinct = heads.groupBy("key").agg(F.min("place").alias("place"))
+
+    # only shingles that different lines share go on, so that most never travel with their lines' details
+    shared = (heads.select(F.explode("prefix").alias("shingle"), F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).alias("k"))
+              .groupBy("shingle").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low != high").select("shingle"))
+    postings = (heads.select("key", "size", F.posexplode("prefix").alias("at", "shingle")).join(shared, "shingle")
+                .distinct().join(distinct, "key").checkpoint())
+    first = postings.groupBy("shingle").agg(F.min(F.struct("place", "key", "size", "at")).alias("first"))
+    needed = (F.col("size") + F.col("first.size")) * percent / (100 + percent)
+    left = F.least(F.col("size") - F.col("at"), F.col("first.size") - F.col("first.at"))
     pairs = (postings.join(first, "shingle").where(F.col("key") != F.col("first.key"))
              .where(100 * F.least("size", "first.size") >= percent * F.greatest("size", "first.size"))
              .where(left + F.least("at", "first.at") >= needed)
-             .select("key", F.col("first.key").alias("earlier")).distinct())
-    shared = F.size(F.array_intersect("set", "earlier_set"))
-    similar = (pairs.join(distinct.select("key", "set"), "key")
-               .join(distinct.select(F.col("key").alias("earlier"), F.col("set").alias("earlier_set")), "earlier")
-               .where(100 * shared >= percent * (F.size("set") + F.size("earlier_set") - shared))
+             .select("key", F.col("place.doc").alias("doc"), F.col("first.key").alias("earlier"),
+                     F.col("first.place.doc").alias("earlier_doc")).distinct().checkpoint())
+
+    # full sets are made again for the lines to compare, from one document that holds each
+    asked = pairs.select("key", "doc").union(pairs.select("earlier", "earlier_doc")).distinct()
+    holders = docs.join(asked.select(F.col("doc").alias(id_column)).distinct(), id_column, "left_semi")
+    sets = (_lines(holders, id_column, text_column, shingle_words).select(key, "doc", "words").join(asked, ["key", "doc"])
+            .select("key", _shingles(F.col("words"), ranks, shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
+    both = F.size(F.array_intersect("set", "earlier_set"))
+    similar = (pairs.join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
+               .where(100 * both >= percent * (F.size("set") + F.size("earlier_set") - both))
                .select("key").distinct().withColumn("similar", F.lit(True)))
-    kept = distinct.select("key", F.col("place").alias("first")).join(similar, "key", "left")
-    return (lines.select("doc", "line", key).join(kept, "key")
-            .where(F.col("similar") | (F.struct("doc", "line") != F.col("first"))).select("doc", "line"))
+    kept = distinct.withColumnRenamed("place", "first").join(similar, "key", "left")
+    return (heads.select("key", "place").join(kept, "key")
+            .where(F.col("similar") | (F.col("place") != F.col("first"))).select("place.*"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
