@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annuitas.llm.joins import counted_side
 from annuitas.llm.words import ALPHANUMERIC, mix, scan, slices
 from annuitas.session import ensure_checkpoint_dir
 
@@ -209,4 +210,4 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str =
                         **options) -> DataFrame:
     """The documents without those that are contaminated; rows without an id stay."""
     bad = find_contamination(docs, benchmark, id_column, **options).where("contaminated")
-    return docs.join(bad.select(id_column), id_column, "left_anti").select(*docs.columns)
+    return docs.join(counted_side(bad.select(id_column)), id_column, "left_anti").select(*docs.columns)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annuitas.llm.joins import counted_side
 from annuitas.llm.quality import bind
 from annuitas.session import ensure_checkpoint_dir
 
@@ -85,7 +86,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     # full sets are made again for the lines to compare, from one document that holds each
     asked = pairs.select("key", "doc").union(pairs.select("earlier", "earlier_doc")).distinct()
-    holders = docs.join(asked.select(F.col("doc").alias(id_column)).distinct(), id_column, "left_semi")
+    holders = docs.join(counted_side(asked.select(F.col("doc").alias(id_column)).distinct()), id_column, "left_semi")
     sets = (_lines(holders, id_column, text_column, shingle_words).select(key, "doc", "words").join(asked, ["key", "doc"])
             .select("key", _shingles(F.col("words"), ranks, shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
     both = F.size(F.array_intersect("set", "earlier_set"))
@@ -111,6 +112,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     by_document = repeated.groupBy("doc").agg(F.collect_set("line").alias("__repeated"))
     text = F.col(text_column)
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("__repeated", i)), "\n")
+    by_document = counted_side(by_document)
     return (docs.join(by_document, docs[id_column] == by_document["doc"], "left")
             .select(*(F.when(F.col("__repeated").isNull(), text).otherwise(kept).alias(c) if c == text_column
                       else docs[c] for c in docs.columns),

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annuitas.llm.components import connected_components
+from annuitas.llm.joins import counted_side
 from annuitas.llm.words import NON_SPACE, mix, scan, slices
 from annuitas.session import ensure_checkpoint_dir
 
@@ -171,7 +172,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
     sketches = nodes.select("node", "sketch", "n_shingles")
     likely = (pairs.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
               .mapInArrow(_plausible(percent), f"a {node_type}, b {node_type}").checkpoint())
-    asked = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = counted_side(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     sets = (texts.join(asked, "node", "left_semi")
             .mapInArrow(_shingler(size), f"node {node_type}, shingles array<long>"))
     shared = F.size(F.array_intersect("set_a", "set_b"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from annuitas.llm import bpe, decontamination, language, line_dedup, near_duplicates
 from annuitas.llm.jobs import held_out
+from annuitas.llm.joins import counted_side
 from annuitas.session import new_work_dir
 
 
@@ -17,7 +18,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents whose text is in no language: null, or without a letter."""
     found = language.identify_languages(docs, language.train(docs.where(~held_out())))
     rejected = found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(counted_side(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     copies = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(counted_side(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
