@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes; a longer text is one slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _UPPER = slice(ord("A"), ord("Z") + 1)
 _FACTOR = 0x9E3779B97F4A7C15
