@@ -64,9 +64,13 @@ def file_business_date(file_name: Column | str) -> Column:
 
 
 def policy_number(policy_id: Column | str) -> Column:
-    """The integer after the leading ``P`` of a policy id, null for ids of another form."""
+    """The integer after the leading ``P`` of a policy id as a text that sorts by its value, however long.
+
+    It starts with the number of digits, without leading zeros. Ids of another form give null.
+    """
     c = _col(policy_id)
-    return F.when(c.rlike(POLICY_NUMBER_PATTERN), F.substring(c, 2, 1 << 20).try_cast("decimal(38,0)"))
+    digits = F.regexp_replace(c, "^P0*", "")
+    return F.when(c.rlike(POLICY_NUMBER_PATTERN), F.concat(F.format_string("%010d:", F.length(digits)), digits))
 
 
 def policy_order(policy_id: Column | str) -> list[Column]:

@@ -106,17 +106,24 @@ def recompute_total_fees(policies: DataFrame) -> DataFrame:
                            (F.abs(gap) <= _dec(TOTAL_GAP_TOLERANCE)).alias("within_tolerance"))
 
 
-def deferral_end(start_date: Column, deferral_years: Column) -> Column:
-    """Start date plus 365 days per deferral year (a year is 365 days); null for an invalid date."""
-    days = deferral_years * DAYS_PER_DEFERRAL_YEAR
-    return F.when(F.abs(deferral_years) <= 10000, F.date_add(iso_date(start_date), days))
+#: Days from 1970-01-01 to the first and last date that a DATE column is read back as.
+FIRST_DAY, LAST_DAY = -719162, 2932896
+
+
+def deferral_end_day(start_date: Column, deferral_years: Column) -> Column:
+    """Start date plus 365 days per deferral year, in days since 1970-01-01; null for an invalid date."""
+    return F.unix_date(iso_date(start_date)) + deferral_years.cast("bigint") * DAYS_PER_DEFERRAL_YEAR
 
 
 def status_drift(policies: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Recompute deferred/payout as of a date and flag rows whose stored status differs."""
+    """Recompute deferred/payout as of a date and flag rows whose stored status differs.
+
+    deferral_end is null where the end lies beyond the dates that a DATE can hold; the status is still known.
+    """
     as_of_col = F.lit(as_of) if as_of is not None else F.current_date()
-    end = deferral_end(F.col("start_date"), F.col("deferral_years"))
-    computed = F.when(end.isNotNull(), F.when(end <= as_of_col, "payout").otherwise("deferred"))
+    day = deferral_end_day(F.col("start_date"), F.col("deferral_years"))
+    end = F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.cast("int")))
+    computed = F.when(day.isNotNull(), F.when(day <= F.unix_date(as_of_col), "payout").otherwise("deferred"))
     return policies.select("policy_id", "start_date", "deferral_years", end.alias("deferral_end"),
                            F.col("status").alias("stored_status"), computed.alias("computed_status"),
                            F.when(computed.isNotNull(), F.col("status") != computed).alias("changed"))

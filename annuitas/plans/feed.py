@@ -14,20 +14,15 @@ from annuitas.plans.loads import ACCEPTED_FEED_RECORDS_SQL, FEED_REJECTS_SQL
 from annuitas.schema import POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
 from annuitas.session import new_work_dir
 from annuitas.sources.tables import (append_to_table, create_database, read_table, recreate_table,
-                                     repoint_table, spread_small, write_version)
+                                     repoint_table, write_version)
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "policy_feed")
 
 
-def _feed_to_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feed, spread over the cluster first when it is read as only a few splits."""
-    return spread_small(_feed(spark, base_dir))
-
-
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return V.accepted_records(_feed_to_validate(spark, base_dir))
+    return V.accepted_records(_feed(spark, base_dir))
 
 
 @dataclass
@@ -93,7 +88,7 @@ def setup_book(spark: SparkSession, base_dir: str, job: str) -> tuple[str, str,
 def merge_policy_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The book after upserting the whole feed into a copy of it."""
     db, book_table, location = setup_book(spark, base_dir, "feed-merge")
-    merge_feed_into_book(spark, _feed_to_validate(spark, base_dir), book_table, f"{db}.policy_load_rejects",
+    merge_feed_into_book(spark, _feed(spark, base_dir), book_table, f"{db}.policy_load_rejects",
                          location)
     return spark.table(book_table)
 
@@ -101,7 +96,7 @@ def merge_policy_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows inserted, replaced and kept by merging the whole feed into a copy of the book."""
     db, book_table, location = setup_book(spark, base_dir, "feed-merge")
-    report = merge_feed_into_book(spark, _feed_to_validate(spark, base_dir), book_table,
+    report = merge_feed_into_book(spark, _feed(spark, base_dir), book_table,
                                   f"{db}.policy_load_rejects", location)
     return spark.createDataFrame([asdict(report)], "inserted bigint, replaced bigint, kept bigint")
 
@@ -123,7 +118,7 @@ def feed_late_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, deliveries, lines, accepted and rejected lines and contracts per business date."""
-    return FD.daily_summary(_feed_to_validate(spark, base_dir))
+    return FD.daily_summary(_feed(spark, base_dir))
 
 
 def policy_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +148,7 @@ def new_business_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Absent, empty, distinct and rejected values and the longest value per raw field."""
-    return FD.field_profile(_feed_to_validate(spark, base_dir))
+    return FD.field_profile(_feed(spark, base_dir))
 
 
 _VALUES = ", ".join(POLICY_COLUMNS[1:])

@@ -18,7 +18,7 @@ from annuitas.operators import validation as V
 from annuitas.schema import POLICY_SCHEMA, REJECT_SCHEMA
 from annuitas.session import new_work_dir
 from annuitas.sources.tables import (append_to_table, create_database, read_table, recreate_table,
-                                     spread_small, write_version)
+                                     write_version)
 
 
 @dataclass
@@ -76,7 +76,7 @@ def append_feed(spark: SparkSession, feed: DataFrame, table: str, rejects_table:
 def _full_refresh_run(spark: SparkSession, base_dir: str) -> tuple[str, LoadReport]:
     location = new_work_dir(spark, "feed-load")
     db = create_database(spark, location)
-    report = load_full_refresh(spark, spread_small(read_table(spark, base_dir, "policy_feed")), f"{db}.policies",
+    report = load_full_refresh(spark, read_table(spark, base_dir, "policy_feed"), f"{db}.policies",
                                f"{db}.policy_load_rejects", location)
     return db, report
 
@@ -107,7 +107,7 @@ def copy_policy_feed_append(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"{db}.policies"
     book = read_table(spark, base_dir, "policies").select(*POLICY_SCHEMA.fieldNames())
     recreate_table(spark, table, POLICY_SCHEMA, write_version(book, f"{location}/policies"))
-    append_feed(spark, spread_small(read_table(spark, base_dir, "policy_feed")), table, f"{db}.policy_load_rejects", location)
+    append_feed(spark, read_table(spark, base_dir, "policy_feed"), table, f"{db}.policy_load_rejects", location)
     return spark.table(table)
 
 

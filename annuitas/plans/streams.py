@@ -1,6 +1,6 @@
 """Streaming jobs run over the delivered feed until they have caught up, then read back.
 
-Each run streams the feed table's folder (only the feed file) with an available-now trigger and a
+Each run streams the feed table, a file or a folder of part files, with an available-now trigger and a
 fresh checkpoint, so a call processes the whole feed; the same functions in
 :mod:`annuitas.streaming.feed_stream` run continuously over a landing folder in production.
 """
@@ -13,13 +13,17 @@ from annuitas.plans.feed import MERGE_POLICY_FEED_SQL
 from annuitas.plans.loads import FEED_REJECTS_SQL, LOADED_POLICIES_SQL
 from annuitas.streaming import feed_stream as FS
 from annuitas.session import new_work_dir
+from annuitas.sources.paths import is_folder
 from annuitas.sources.tables import create_database, read_table
 
-FEED_FILE = "policy_feed.parquet"
+FEED = "policy_feed.parquet"
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FS.read_feed_stream(spark, base_dir, glob=FEED_FILE)
+    read_table(spark, base_dir, "policy_feed")  # raises an error if the feed is missing or holds no files
+    if is_folder(spark, f"{base_dir.rstrip('/')}/{FEED}"):
+        return FS.read_feed_stream(spark, f"{base_dir.rstrip('/')}/{FEED}")
+    return FS.read_feed_stream(spark, base_dir, glob=FEED)
 
 
 def stream_policy_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def stream_first_delivery_only(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_daily_counts_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted lines per business date, dropping lines more than 7 days behind the latest date seen."""
+    """Accepted lines per business date, dropping lines that arrived more than 7 days after theirs."""
     work = new_work_dir(spark, "stream-daily")
     FS.run_to_end(FS.start_daily_counts_with_watermark(_stream(spark, base_dir), f"{work}/counts",
                                                        f"{work}/checkpoint"))

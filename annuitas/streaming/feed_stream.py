@@ -13,7 +13,7 @@ from annuitas.operators import portfolio as P
 from annuitas.operators import validation as V
 from annuitas.schema import FEED_SCHEMA, POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
 from annuitas.sources.paths import path_exists
-from annuitas.sources.tables import recreate_table, repoint_table, spread_small, write_version
+from annuitas.sources.tables import recreate_table, repoint_table, write_version
 
 FEED_KEY = ["_business_date", "_line_number", "_received_at"]
 
@@ -61,6 +61,10 @@ def start_validated_load(feed: DataFrame, paths: LoadStreamPaths, available_now:
 
 # First delivery only ---------------------------------------------------------------------------
 
+#: Given on reading, as the output has no file to take it from until a line has been passed on.
+FIRST_DELIVERY_SCHEMA = "record_id bigint, file_name string, line_number bigint, received_at timestamp, business_date date"
+
+
 def start_first_delivery_only(feed: DataFrame, output: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Pass each (file_name, line_number) on once, from its earliest delivery.
@@ -83,7 +87,7 @@ def start_first_delivery_only(feed: DataFrame, output: str, checkpoint: str,
             in_batch = F.col("business_date").isin([d for d in dates if d is not None])
             if None in dates:
                 in_batch = in_batch | F.col("business_date").isNull()
-            seen = (spark.read.parquet(output).where(in_batch)
+            seen = (spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(output).where(in_batch)
                     .select(*[F.col(c).alias(f"seen_{c}") for c in ("business_date", "file_name", "line_number")]))
             same = (F.col("business_date").eqNullSafe(F.col("seen_business_date"))
                     & (F.col("file_name") == F.col("seen_file_name"))
@@ -97,7 +101,8 @@ def start_first_delivery_only(feed: DataFrame, output: str, checkpoint: str,
 
 def read_first_deliveries(spark: SparkSession, output: str) -> DataFrame:
     """The lines passed on by the first-delivery stream."""
-    return spark.read.parquet(output).select("record_id", "file_name", "line_number", "received_at")
+    return (spark.read.schema(FIRST_DELIVERY_SCHEMA).parquet(output)
+            .select("record_id", "file_name", "line_number", "received_at"))
 
 
 # Upsert into the book ----------------------------------------------------------------------------
@@ -144,7 +149,7 @@ def start_upsert(feed: DataFrame, tables: UpsertTables, checkpoint: str, availab
     spark = feed.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = V.check_lines(spread_small(batch)).persist()
+        checked = V.check_lines(batch).persist()
         try:
             failures = V.rejects(checked)
             # A replayed batch finds its failures already written. Only the batch's files are read
@@ -227,30 +232,28 @@ def arrivals_per_hour(spark: SparkSession, table: str) -> DataFrame:
                  F.count(F.lit(1)).alias("deliveries")))
 
 
-def start_daily_counts_with_watermark(feed: DataFrame, output: str, checkpoint: str, lateness: str = "7 days",
+def start_daily_counts_with_watermark(feed: DataFrame, output: str, checkpoint: str, lateness_days: int = 7,
                                       available_now: bool = True) -> StreamingQuery:
-    """Accepted lines per business date; lines whose date is older than the watermark are dropped.
+    """Accepted lines per business date, without those that arrived too late.
 
-    The business date is the event time; the watermark trails the latest business date seen by
-    ``lateness``. Updated counts are appended with their batch id, and the latest one per date wins.
+    A line is late when it was received more than ``lateness_days`` after its own business date, so the
+    result doesn't depend on how lines are dealt into batches. Each batch appends its own counts; no state is
+    kept between batches.
     """
-    checked = V.check_lines(feed).where(V.is_accepted())
-    events = checked.select(F.to_timestamp(file_business_date("file_name")).alias("business_ts"))
-    counts = (events.withWatermark("business_ts", lateness).groupBy("business_ts")
-              .agg(F.count(F.lit(1)).alias("accepted_lines")))
+    date = file_business_date("file_name")
+    in_time = F.col("received_at") <= F.date_add(date, lateness_days).cast("timestamp")
+    accepted = V.check_lines(feed.where(date.isNull() | in_time)).where(V.is_accepted())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_date("business_ts").alias("business_date"), "accepted_lines",
-                      F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("append").parquet(output))
+        (batch.groupBy("business_date").agg(F.count(F.lit(1)).alias("accepted_lines"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
+    writer = (accepted.select(date.alias("business_date")).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Accepted lines per business date, the latest update of each date."""
-    updates = spark.read.parquet(output)
-    latest = updates.groupBy("business_date").agg(F.max(F.struct("batch_id", "accepted_lines")).alias("u"))
-    return latest.select("business_date", F.col("u.accepted_lines").alias("accepted_lines"))
+    """Accepted lines per business date: the sum over batches, of which a repeated one counts once."""
+    counts = spark.read.schema("business_date date, accepted_lines bigint, batch_id bigint").parquet(output)
+    return counts.distinct().groupBy("business_date").agg(F.sum("accepted_lines").alias("accepted_lines"))

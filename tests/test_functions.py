@@ -50,11 +50,16 @@ def test_fee_notation(spark, value, ok):
     assert _one(spark, lambda c: c.rlike(pattern), value) is ok
 
 
-@pytest.mark.parametrize("value,expected", [
-    ("P00000", 0), ("P100000", 100000), ("P", None), ("p1", None), ("P1a", None), ("L00000001", None), ("", None),
-])
-def test_policy_number(spark, value, expected):
-    assert _one(spark, TX.policy_number, value) == expected
+def test_policy_numbers_sort_by_value_at_any_length(spark):
+    ids = ["P00000", "P7", "P010", "P100000", "P" + "9" * 44, "P1" + "0" * 44]
+    keys = [_one(spark, TX.policy_number, i) for i in ids]
+    assert keys == sorted(keys) and len(set(keys)) == len(ids)
+    assert _one(spark, TX.policy_number, "P0007") == keys[1]
+
+
+@pytest.mark.parametrize("value", ["P", "p1", "P1a", "L00000001", ""])
+def test_ids_of_another_form_have_no_number(spark, value):
+    assert _one(spark, TX.policy_number, value) is None
 
 
 def test_business_date_from_file_name(spark):

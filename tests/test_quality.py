@@ -1,5 +1,8 @@
+import datetime as dt
+
 import pytest
 
+from annuitas.operators.quality import status_drift
 from annuitas.plans import quality as Q
 from tests.helpers import assert_same_rows
 
@@ -21,3 +24,11 @@ CASES = [
 def test_quality_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), sql, base, check_names=False)
+
+
+def test_status_is_known_for_any_deferral(spark):
+    rows = [("A", "2020-01-01", 10_001, "payout"), ("B", "2020-01-01", 5, "deferred"), ("C", "2020-02-30", 5, "deferred")]
+    book = spark.createDataFrame(rows, "policy_id string, start_date string, deferral_years int, status string")
+    got = {r["policy_id"]: r[3:] for r in status_drift(book, dt.date(2025, 1, 1)).collect()}
+    assert got == {"A": (None, "payout", "deferred", True), "B": (dt.date(2024, 12, 30), "deferred", "payout", True),
+                   "C": (None, "deferred", None, None)}

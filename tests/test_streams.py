@@ -112,22 +112,39 @@ def test_arrivals_per_hour_stream(spark, request, which, tmp_path, landing_run):
     assert_same_rows(FS.arrivals_per_hour(spark, table), ST.STREAM_ARRIVALS_PER_HOUR_SQL, base)
 
 
-def test_daily_counts_single_batch_counts_every_accepted_line(spark, sf001):
-    got = {r[0]: r[1] for r in ST.stream_daily_counts_with_watermark(spark, sf001).collect()}
-    _, rows = duck_rows(f"SELECT business_date, count(*) FROM ({L.ACCEPTED_FEED_RECORDS_SQL}) GROUP BY 1", sf001)
-    assert got == dict(rows)
-
-
-def test_daily_counts_drop_lines_behind_the_watermark(spark, sf001, tmp_path):
-    feed = read_table(spark, sf001, "policy_feed")
-    dated = feed.withColumn("_d", F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})_", 1), "yyyyMMdd"))
-    recent = dated.where(F.col("_d") >= "2024-06-01").drop("_d")
-    old = dated.where(F.col("_d") < "2024-05-01").drop("_d")
-    landing = str(tmp_path / "landing")
-    out, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
-    _deliver(recent, landing, str(tmp_path), "a")
-    FS.run_to_end(FS.start_daily_counts_with_watermark(FS.read_feed_stream(spark, landing), out, ck))
-    _deliver(old, landing, str(tmp_path), "b")
-    FS.run_to_end(FS.start_daily_counts_with_watermark(FS.read_feed_stream(spark, landing), out, ck))
-    dates = {r[0] for r in FS.daily_counts(spark, out).collect()}
-    assert dates and min(dates).isoformat() >= "2024-06-01"
+def test_daily_counts_drop_late_lines_in_any_batching(spark, sf001, tmp_path):
+    _, rows = duck_rows(f"""
+        SELECT business_date, count(*) FROM ({L.ACCEPTED_FEED_RECORDS_SQL})
+        WHERE received_at <= business_date + INTERVAL 7 DAY GROUP BY 1""", sf001)
+    want = dict(rows)
+    assert {r[0]: r[1] for r in ST.stream_daily_counts_with_watermark(spark, sf001).collect()} == want
+    feed, landing = read_table(spark, sf001, "policy_feed"), str(tmp_path / "landing")
+    for name, part in (("a", feed.where("record_id % 2 = 1")), ("b", feed.where("record_id % 2 = 0"))):
+        _deliver(part, landing, str(tmp_path), name)
+        FS.run_to_end(FS.start_daily_counts_with_watermark(FS.read_feed_stream(spark, landing), str(tmp_path / "counts"),
+                                                           str(tmp_path / "ck")))
+    assert {r[0]: r[1] for r in FS.daily_counts(spark, str(tmp_path / "counts")).collect()} == want
+
+
+def test_first_delivery_stream_starts_with_an_empty_file(spark, sf001, tmp_path):
+    feed, landing = read_table(spark, sf001, "policy_feed").limit(20), str(tmp_path / "landing")
+    for name, part in (("a", feed.limit(0)), ("b", feed)):
+        _deliver(part, landing, str(tmp_path), name)
+        FS.run_to_end(FS.start_first_delivery_only(FS.read_feed_stream(spark, landing), str(tmp_path / "out"),
+                                                   str(tmp_path / "ck")))
+    assert FS.read_first_deliveries(spark, str(tmp_path / "out")).count() > 0
+
+
+@pytest.mark.parametrize("job", [ST.stream_policy_feed_load, ST.stream_policy_feed_upsert, ST.stream_first_delivery_only,
+                                 ST.stream_arrivals_per_hour, ST.stream_daily_counts_with_watermark])
+def test_streams_read_a_feed_of_part_files(spark, sf001, tmp_path, job):
+    read_table(spark, sf001, "policy_feed").repartition(3).write.parquet(str(tmp_path / "policy_feed.parquet"))
+    read_table(spark, sf001, "policies").write.parquet(str(tmp_path / "policies.parquet"))
+    parts, whole = job(spark, str(tmp_path)), job(spark, sf001)
+    assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty() and not whole.isEmpty()
+
+
+def test_a_feed_without_files_is_an_error(spark, tmp_path):
+    (tmp_path / "policy_feed.parquet").mkdir()
+    with pytest.raises(Exception, match="infer schema|INFER_SCHEMA"):
+        ST.stream_policy_feed_load(spark, str(tmp_path))
