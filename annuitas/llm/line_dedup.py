@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annuitas.llm.joins import counted_side
-from annuitas.llm.quality import bind
 from annuitas.session import ensure_checkpoint_dir
 
 #: Word frequencies are counted in this many cells, which bounds the table that orders the shingles.
@@ -26,35 +25,37 @@ PERCENT = 80
 
 def _lines(docs: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
     """Lines of enough words with the words' hashes: doc, line (from 0), words. Spaces separate words."""
-    words = F.array_remove(F.split(F.lower("text"), " "), "")
+    words = F.transform(F.split(F.lower("text"), " "), lambda w: F.xxhash64(w))
     return (docs.where(F.col(id_column).isNotNull())
             .select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "text"))
             .where(F.col("text").rlike(f"^(?: *[^ ]+(?: |$)){{{least_words}}}"))
-            .select("doc", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("words")))
+            .select("doc", "line", F.array_remove(words, F.xxhash64(F.lit(""))).alias("words")))
 
 
-def _rarity_ranks(lines: DataFrame) -> Column:
-    """For each cell of words, its place when cells are ordered by how often their words stand in the corpus."""
-    words = lines.select(F.explode("words").alias("word"))
-    counts = words.groupBy(_cell(F.col("word")).alias("cell")).count().collect()  # a row per cell
+def _rarity_ranks(docs: DataFrame, text_column: str) -> Column:
+    """For each cell of words, its place when cells are ordered by how often their words stand in the corpus.
+
+    Places are spaced so that a 32-bit hash can be added to each without reaching the next.
+    """
+    text = F.replace(F.lower(text_column), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
+    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count().collect()  # a row per cell
     order = {row["cell"]: rank for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["cell"])), 1)}
-    ranks = ",".join(str(order.get(cell, 0)) for cell in range(CELLS))
-    return F.split(F.lit(ranks), ",").cast("array<int>")  # folded to a constant when the query is planned
+    ranks = ",".join(str((order.get(cell, 0) << 32) + (1 << 31)) for cell in range(CELLS))
+    return F.split(F.lit(ranks), ",").cast("array<bigint>")  # folded to a constant when the query is planned
 
 
 def _cell(word: Column) -> Column:
     return word.bitwiseAND(F.lit(CELLS - 1)).cast("int")
 
 
-def _shingles(words: Column, ranks: Column, size: int) -> Column:
-    """32-bit hashes of the line's distinct shingles, those with the rarest first word first."""
-    def code(at: Column) -> Column:
-        rank = F.coalesce(F.get(ranks, _cell(F.get(words, at))), F.lit(0)).cast("long")
-        return F.shiftleft(rank, 32) + F.shiftrightunsigned(F.xxhash64(*(F.get(words, at + k) for k in range(size))), 32)
+def _shingles(size: int, ranks: Column | None = None) -> Column:
+    """32-bit hashes of the distinct shingles of a line's words; with ranks, added to that of the first word."""
+    def shingle(first: Column, at: Column) -> Column:
+        own = F.hash(first, *(F.get("words", at + k) for k in range(1, size)))
+        return own if ranks is None else F.coalesce(F.get(ranks, _cell(first)), F.lit(0).cast("bigint")) + own
 
-    codes = F.transform(F.sequence(F.lit(0), F.size(words) - size), code)
-    return F.transform(F.sort_array(F.array_distinct(codes)), lambda c: (
-        (c.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)).cast("int")))
+    return F.array_distinct(F.transform(F.slice("words", 1, F.size("words") - (size - 1)), shingle))
 
 
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -62,12 +63,13 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """Places (doc, line) of all lines that repeat an earlier one; see ``remove_repeated_lines``."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, id_column, text_column, shingle_words)
-    ranks = _rarity_ranks(lines)
     key = F.xxhash64("words").alias("key")
-    rarest = bind(_shingles(F.col("words"), ranks, shingle_words), lambda s: F.struct(
-        F.size(s).alias("size"), F.slice(s, 1, F.size(s) - F.ceil(F.size(s) * percent / 100).cast("int") + 1).alias("prefix")))
-    heads = (lines.select(key, F.struct("doc", "line").alias("place"), rarest.alias("rarest"))
-             .select("key", "place", "rarest.*").checkpoint())
+    n_rarest = F.size("codes") - F.ceil(F.size("codes") * percent / 100).cast("int") + 1
+    rarest = F.transform(F.slice("codes", 1, n_rarest), lambda c: (c.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
+    # a column of its own lets Spark sort the codes in compiled code
+    codes = F.sort_array(_shingles(shingle_words, _rarity_ranks(docs, text_column))).alias("codes")
+    heads = (lines.select(key, F.struct("doc", "line").alias("place"), codes)
+             .select("key", "place", F.size("codes").alias("size"), rarest.alias("prefix")).checkpoint())
     distinct = heads.groupBy("key").agg(F.min("place").alias("place"))
 
     # only shingles that different lines share go on, so that most never travel with their lines' details
@@ -88,7 +90,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     asked = pairs.select("key", "doc").union(pairs.select("earlier", "earlier_doc")).distinct()
     holders = docs.join(counted_side(asked.select(F.col("doc").alias(id_column)).distinct()), id_column, "left_semi")
     sets = (_lines(holders, id_column, text_column, shingle_words).select(key, "doc", "words").join(asked, ["key", "doc"])
-            .select("key", _shingles(F.col("words"), ranks, shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
+            .select("key", _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
     both = F.size(F.array_intersect("set", "earlier_set"))
     similar = (pairs.join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
                .where(100 * both >= percent * (F.size("set") + F.size("earlier_set") - both))
