@@ -35,8 +35,8 @@ def distinct_rows(legacy: DataFrame) -> DataFrame:
     return legacy.distinct()
 
 
-def problems(legacy_distinct: DataFrame) -> DataFrame:
-    """One row per (distinct legacy row, problem) with the legacy column it concerns."""
+def problems() -> Column:
+    """All problems of a legacy row, each with the legacy column it concerns; empty for a valid row."""
     c = F.col
     items = [F.when(c(name).isNull(), F.struct(F.lit(name).alias("column_name"),
                                               F.lit("missing_value").alias("reason")))
@@ -51,15 +51,13 @@ def problems(legacy_distinct: DataFrame) -> DataFrame:
     items += [F.when(F.coalesce(cond, F.lit(False)),
                      F.struct(F.lit(col).cast("string").alias("column_name"), F.lit(reason).alias("reason")))
               for col, reason, cond in checks]
-    rows = legacy_distinct.withColumn("_row", F.struct(*legacy_distinct.columns))
-    return (rows.select("_row", F.explode(F.array_compact(F.array(*items))).alias("p"))
-            .select("_row", "p.column_name", "p.reason"))
+    return F.array_compact(F.array(*items))
 
 
 def legacy_rejects(legacy: DataFrame) -> DataFrame:
     """One row per (distinct legacy row, problem): policy_id, column_name, reason."""
-    return problems(distinct_rows(legacy)).select(F.col("_row.policy_id").alias("policy_id"),
-                                                  "column_name", "reason")
+    return (distinct_rows(legacy).select("policy_id", F.explode(problems()).alias("p"))
+            .select("policy_id", "p.column_name", "p.reason"))
 
 
 def _fee(name: str, percent: Column) -> Column:
@@ -74,11 +72,7 @@ def harmonize(legacy: DataFrame, book: DataFrame) -> DataFrame:
     A contract with more than one valid distinct legacy row keeps the greatest of them, so the
     output has one row per id.
     """
-    rows = distinct_rows(legacy)
-    bad = problems(rows).select("_row").distinct()
-    valid = (rows.withColumn("_row", F.struct(*rows.columns))
-             .join(bad, "_row", "left_anti").drop("_row")
-             .join(book.select("policy_id"), "policy_id", "left_anti"))
+    valid = legacy.where(F.size(problems()) == 0).join(book.select("policy_id"), "policy_id", "left_anti")
     percent = F.col("total_fees") > 1
     benefit = canonical_benefit_type(F.col("death_benefit_type"))
     mapped = valid.select(

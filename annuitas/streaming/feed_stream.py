@@ -15,7 +15,10 @@ from annuitas.schema import FEED_SCHEMA, POLICY_COLUMNS, POLICY_SCHEMA, REJECT_S
 from annuitas.sources.paths import path_exists
 from annuitas.sources.tables import recreate_table, repoint_table, write_version
 
-FEED_KEY = ["_business_date", "_line_number", "_received_at"]
+#: What orders the records of a contract, the latest last; the book keeps it as columns led by "_".
+RECORD_ORDER = {"business_date": "date", "line_number": "bigint", "received_at": "timestamp", "file_name": "string",
+                "record_id": "bigint"}
+FEED_KEY = [f"_{c}" for c in RECORD_ORDER]
 
 
 def read_feed_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -109,24 +112,20 @@ def read_first_deliveries(spark: SparkSession, output: str) -> DataFrame:
 
 def book_with_feed_key(book: DataFrame) -> DataFrame:
     """Book rows with an empty feed key: any accepted feed record replaces them."""
-    return book.select(*POLICY_COLUMNS, *[F.lit(None).cast(t).alias(k) for k, t in
-                                          zip(FEED_KEY, ["date", "bigint", "timestamp"])])
+    return book.select(*POLICY_COLUMNS, *[F.lit(None).cast(t).alias(f"_{c}") for c, t in RECORD_ORDER.items()])
 
 
 def upsert_batch(book: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge accepted records into a keyed book: per contract the greatest (business date, line, arrival).
+    """Merge accepted records into a keyed book: per contract the greatest by ``RECORD_ORDER``.
 
     Rows of untouched contracts are kept as they are, repeats included; every touched contract ends
     with one row. Merging the same records again gives the same book.
     """
-    ordered = ["business_date", "line_number", "received_at", "file_name", "record_id"]
     latest = (records.groupBy("policy_id")
-              .agg(F.max(F.struct(*[F.col(c) for c in ordered], *[F.col(c) for c in POLICY_COLUMNS[1:]]))
+              .agg(F.max(F.struct(*[F.col(c) for c in RECORD_ORDER], *[F.col(c) for c in POLICY_COLUMNS[1:]]))
                    .alias("r"))
               .select("policy_id", *[F.col(f"r.{c}").alias(c) for c in POLICY_COLUMNS[1:]],
-                      F.col("r.business_date").alias("_business_date"),
-                      F.col("r.line_number").alias("_line_number"),
-                      F.col("r.received_at").alias("_received_at")))
+                      *[F.col(f"r.{c}").alias(f"_{c}") for c in RECORD_ORDER]))
     touched = latest.select("policy_id")
     untouched = book.join(touched, "policy_id", "left_anti")
     contenders = book.join(touched, "policy_id", "left_semi").unionByName(latest)
@@ -180,9 +179,8 @@ def create_upsert_tables(spark: SparkSession, book: DataFrame, db: str, location
     repoint_table(spark, tables.book, keyed.schema, write_version(keyed, f"{location}/book"))
     empty_rejects = spark.createDataFrame([], REJECT_SCHEMA)
     recreate_table(spark, tables.rejects, REJECT_SCHEMA, write_version(empty_rejects, f"{location}/rejects"))
-    kpi_schema = P.portfolio_kpis(book).withColumn("batch_id", F.lit(0).cast("long")).schema
-    recreate_table(spark, tables.kpis, kpi_schema,
-                   write_version(spark.createDataFrame([], kpi_schema), f"{location}/kpis"))
+    before = P.portfolio_kpis(book).withColumn("batch_id", F.lit(-1).cast("long"))  # batches count from 0
+    recreate_table(spark, tables.kpis, before.schema, write_version(before, f"{location}/kpis"))
     return tables
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from annuitas.operators import portfolio as P
+from annuitas.operators import validation as V
 from annuitas.plans import feed as FD
 from annuitas.plans import loads as L
 from annuitas.plans import streams as ST
@@ -82,9 +83,26 @@ def test_upsert_stream_equals_batch_merge(spark, request, which, tmp_path, landi
     assert all(abs(a - b) < 1e-9 for a, b in zip(got[0][1:], expected[0][1:]))
 
 
+def test_figures_before_any_batch_are_those_of_the_starting_book(spark, sf001, tmp_path):
+    book = read_table(spark, sf001, "policies")
+    tables = FS.create_upsert_tables(spark, book, create_database(spark, str(tmp_path / "db")), str(tmp_path / "t"))
+    assert FS.current_kpis(spark, tables).collect() == P.portfolio_kpis(book).collect()
+
+
+def test_upsert_breaks_ties_by_record_id_in_any_batching(spark, sf001):
+    one = V.accepted_records(read_table(spark, sf001, "policy_feed")).orderBy("record_id").limit(1)
+    one = one.withColumn("record_id", F.lit(1).cast("long"))
+    low, high = one.withColumn("age", F.lit(60)), one.withColumn("age", F.lit(50)).withColumn("record_id", F.lit(2).cast("long"))
+    start = FS.book_with_feed_key(read_table(spark, sf001, "policies").limit(0))
+    for batches in ([low, high], [high, low], [low.union(high)]):
+        book = start
+        for batch in batches:
+            book = FS.upsert_batch(book, batch)
+        assert [r["age"] for r in book.collect()] == [50]
+
+
 def test_upsert_is_idempotent(spark, sf001):
     book = FS.book_with_feed_key(read_table(spark, sf001, "policies"))
-    from annuitas.operators import validation as V
     from annuitas.functions.text import file_business_date
     checked = V.check_lines(read_table(spark, sf001, "policy_feed"))
     records = (checked.where(V.is_accepted()).select(*V.FEED_META_COLUMNS, *V.typed_fields())
