@@ -7,6 +7,7 @@ on (positional filter). Lines that pass are compared on their full sets, and the
 
 Equal lines are one from the start. Of the many lines that may share a rare shingle, each is compared with
 the earliest, so a passage that stands in very many variants doesn't lead to all their pairs.
+A line that is similar only to a later member of such a group is therefore missed; no line is removed wrongly.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """The documents without the lines that repeat an earlier one, and n_removed_lines.
 
     Lines come in the order of ids, then of places in the text. A line repeats an earlier one if the Jaccard
-    similarity of their five-word shingles is 0.8 or more. Shorter lines, such as headings, have no
+    similarity of their five-word shingles is 0.8 or more; a few such lines can stay, as the module says. Shorter lines, such as headings, have no
     shingle and always stay. A text that loses all its lines becomes empty. Null and empty texts, and rows
     without an id, are returned as they are. Of rows that repeat an id, each loses the lines at all places
     found for that id. All other columns are kept.
