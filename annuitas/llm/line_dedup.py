@@ -24,12 +24,18 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 
-def _lines(docs: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
-    """Lines of enough words with the words' hashes: doc, line (from 0), words. Spaces separate words."""
+def _lines(docs: DataFrame, id_column: str, text_column: str, least_words: int, only: str | None = None) -> DataFrame:
+    """Lines of enough words with the words' hashes: doc, line (from 0), words. Spaces separate words.
+
+    ``only`` names a column with the places of the lines to return; by default all are.
+    """
     words = F.transform(F.split(F.lower("text"), " "), lambda w: F.xxhash64(w))
-    return (docs.where(F.col(id_column).isNotNull())
-            .select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "text"))
-            .where(F.col("text").rlike(f"^(?: *[^ ]+(?: |$)){{{least_words}}}"))
+    asked = [F.col(only).alias("asked")] if only else []
+    lines = (docs.where(F.col(id_column).isNotNull())
+             .select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "text"), *asked))
+    if only:
+        lines = lines.where(F.array_contains("asked", F.col("line")))
+    return (lines.where(F.col("text").rlike(f"^(?: *[^ ]+(?: |$)){{{least_words}}}"))
             .select("doc", "line", F.array_remove(words, F.xxhash64(F.lit(""))).alias("words")))
 
 
@@ -84,14 +90,14 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     pairs = (postings.join(first, "shingle").where(F.col("key") != F.col("first.key"))
              .where(100 * F.least("size", "first.size") >= percent * F.greatest("size", "first.size"))
              .where(left + F.least("at", "first.at") >= needed)
-             .select("key", F.col("place.doc").alias("doc"), F.col("first.key").alias("earlier"),
-                     F.col("first.place.doc").alias("earlier_doc")).distinct().checkpoint())
-
-    # full sets are made again for the lines to compare, from one document that holds each
-    asked = pairs.select("key", "doc").union(pairs.select("earlier", "earlier_doc")).distinct()
-    holders = docs.join(counted_side(asked.select(F.col("doc").alias(id_column)).distinct()), id_column, "left_semi")
-    sets = (_lines(holders, id_column, text_column, shingle_words).select(key, "doc", "words").join(asked, ["key", "doc"])
-            .select("key", _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
+             .select("key", "place", F.col("first.key").alias("earlier"), F.col("first.place").alias("earlier_place"))
+             .distinct().checkpoint())
+
+    # full sets are made again for the lines to compare only, each at its first place
+    asked = pairs.select("place.*").union(pairs.select("earlier_place.*")).groupBy("doc").agg(F.collect_set("line").alias("asked"))
+    holders = docs.join(counted_side(asked), docs[id_column] == asked["doc"]).select(id_column, text_column, "asked")
+    sets = (_lines(holders, id_column, text_column, shingle_words, "asked")
+            .select(key, _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
     both = F.size(F.array_intersect("set", "earlier_set"))
     similar = (pairs.join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
                .where(100 * both >= percent * (F.size("set") + F.size("earlier_set") - both))
