@@ -102,7 +102,8 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     similar = (pairs.join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
                .where(100 * both >= percent * (F.size("set") + F.size("earlier_set") - both))
                .select("key").distinct().withColumn("similar", F.lit(True)))
-    kept = distinct.withColumnRenamed("place", "first").join(similar, "key", "left")
+    # stored, so that the next join reads two plain shuffles and Spark can split a line that stands very often
+    kept = distinct.withColumnRenamed("place", "first").join(similar, "key", "left").checkpoint()
     return (heads.select("key", "place").join(kept, "key")
             .where(F.col("similar") | (F.col("place") != F.col("first"))).select("place.*"))
 
