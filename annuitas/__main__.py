@@ -1,8 +1,10 @@
-"""Command line: list the jobs, or run one over a folder of input tables.
+"""Command line: list the jobs, run one over a folder of input tables, or load policy CSV files.
 
     python -m annuitas list
     python -m annuitas run portfolio_kpis --tables /data/annuity --show 20
     python -m annuitas run merge_policy_feed --tables /data/annuity --output /data/out/book --format parquet
+    python -m annuitas run policy_details --tables /data/annuity --param statuses=deferred,payout --param age_lo=60
+    python -m annuitas load /deliveries/policies --table policies --location /data/book
 
 Jobs that write tables put them below ``spark.checkpoint.dir`` (set it with ``--conf``).
 """
@@ -12,7 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from annuitas.jobs import available_jobs
+from annuitas.jobs import available_jobs, job_parameters
+from annuitas.plans.loads import load_csv_folder
 from annuitas.session import build_session
 
 
@@ -26,8 +29,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to show when there is no --output")
-    run.add_argument("--master", help="Spark master; spark-submit decides when omitted")
-    run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    run.add_argument("--param", action="append", default=[], help="parameter of the job, name=value")
+    load = sub.add_parser("load", help="replace a table with the valid lines of policy CSV files")
+    load.add_argument("path", help="a CSV file with a header and 16 columns, or a folder of them")
+    load.add_argument("--table", required=True, help="catalog table; failed fields go to <table>_rejects")
+    load.add_argument("--location", required=True, help="folder that gets the tables' data")
+    for command in (run, load):
+        command.add_argument("--master", help="Spark master; spark-submit decides when omitted")
+        command.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -36,11 +45,18 @@ def main(argv: list[str] | None = None) -> int:
             summary = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:40s} {summary[0] if summary else ''}")
         return 0
+    conf = dict(item.split("=", 1) for item in args.conf)
+    if args.command == "load":
+        print(load_csv_folder(build_session("annuitas-load", args.master, conf), args.path, args.table, args.location))
+        return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m annuitas list'")
-    conf = dict(item.split("=", 1) for item in args.conf)
+    try:
+        parameters = job_parameters(jobs[args.job], dict(item.split("=", 1) for item in args.param))
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(f"annuitas-{args.job}", args.master, conf)
-    result = jobs[args.job](spark, args.tables)
+    result = jobs[args.job](spark, args.tables, **parameters)
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from annuitas.sources.csv_files import read_csv_typed, write_csv
 from annuitas.sources.tables import read_table
 from pyspark.sql import types as T
 
-# The dashboard's example detail filter.
+# The detail filter unless another is given.
 EXAMPLE_STATUSES = ["deferred"]
 EXAMPLE_RIDERS = ["GMWB", "GMIB"]
 EXAMPLE_AGE_LO, EXAMPLE_AGE_HI = 55, 62
@@ -78,16 +79,18 @@ def deferral_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.deferral_counts(_policies(spark, base_dir))
 
 
-def policy_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deferred GMWB and GMIB policies aged 55 to 62, with issue year and month."""
-    return P.policy_details(_policies(spark, base_dir), EXAMPLE_STATUSES, EXAMPLE_RIDERS,
-                            EXAMPLE_AGE_LO, EXAMPLE_AGE_HI)
+def policy_details(spark: SparkSession, base_dir: str, statuses: Sequence[str] = EXAMPLE_STATUSES,
+                   riders: Sequence[str] = EXAMPLE_RIDERS, age_lo: int = EXAMPLE_AGE_LO,
+                   age_hi: int = EXAMPLE_AGE_HI) -> DataFrame:
+    """Policies of the given statuses, riders and ages, with issue year and month."""
+    return P.policy_details(_policies(spark, base_dir), statuses, riders, age_lo, age_hi)
 
 
-def filtered_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows matching the example detail filter next to all rows."""
-    return P.filtered_count(_policies(spark, base_dir), EXAMPLE_STATUSES, EXAMPLE_RIDERS,
-                            EXAMPLE_AGE_LO, EXAMPLE_AGE_HI)
+def filtered_count(spark: SparkSession, base_dir: str, statuses: Sequence[str] = EXAMPLE_STATUSES,
+                   riders: Sequence[str] = EXAMPLE_RIDERS, age_lo: int = EXAMPLE_AGE_LO,
+                   age_hi: int = EXAMPLE_AGE_HI) -> DataFrame:
+    """Rows of the given statuses, riders and ages next to all rows."""
+    return P.filtered_count(_policies(spark, base_dir), statuses, riders, age_lo, age_hi)
 
 
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,9 +103,9 @@ def age_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.age_bounds(_policies(spark, base_dir))
 
 
-def head_sample(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first 1,000 policies in policy-number order."""
-    return P.head_sample(_policies(spark, base_dir), 1000)
+def head_sample(spark: SparkSession, base_dir: str, size: int = 1000) -> DataFrame:
+    """The first policies in policy-number order, 1,000 by default; a size of 0 means all."""
+    return P.head_sample(_policies(spark, base_dir), size)
 
 
 def fee_value_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,9 +113,9 @@ def fee_value_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.fee_value_points(_policies(spark, base_dir))
 
 
-def extract_policies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole policy table for downstream analytics."""
-    return P.extract(_policies(spark, base_dir), None)
+def extract_policies(spark: SparkSession, base_dir: str, limit: int = 0) -> DataFrame:
+    """The whole policy table for downstream analytics, or any ``limit`` of its rows."""
+    return P.extract(_policies(spark, base_dir), limit)
 
 
 DETAIL_SCHEMA = T.StructType(POLICY_SCHEMA.fields + [T.StructField("year", T.IntegerType()),
@@ -127,9 +130,16 @@ def export_filtered_policies(details: DataFrame, target_dir: str, stamp: float |
     return path
 
 
-def filtered_policy_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the example detail rows as a time-stamped CSV folder and read the folder back."""
-    path = export_filtered_policies(policy_details(spark, base_dir), new_work_dir(spark, "exports"))
+def filtered_policy_export(spark: SparkSession, base_dir: str, statuses: Sequence[str] = EXAMPLE_STATUSES,
+                           riders: Sequence[str] = EXAMPLE_RIDERS, age_lo: int = EXAMPLE_AGE_LO,
+                           age_hi: int = EXAMPLE_AGE_HI,
+                           target_dir: str = "") -> DataFrame:
+    """Export the rows of ``policy_details`` as a time-stamped CSV folder and read the folder back.
+
+    The folder is made below ``target_dir``, or below the shared work folder if none is given.
+    """
+    details = policy_details(spark, base_dir, statuses, riders, age_lo, age_hi)
+    path = export_filtered_policies(details, target_dir or new_work_dir(spark, "exports"))
     return read_csv_typed(spark, path, DETAIL_SCHEMA)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from annuitas.operators import validation as V
 from annuitas.schema import POLICY_SCHEMA, REJECT_SCHEMA
 from annuitas.session import new_work_dir
+from annuitas.sources.csv_files import read_delivered_csv
 from annuitas.sources.tables import (append_to_table, create_database, read_table, recreate_table,
                                      write_version)
 
@@ -58,6 +59,14 @@ def load_full_refresh(spark: SparkSession, feed: DataFrame, table: str, rejects_
     return report
 
 
+def load_csv_folder(spark: SparkSession, path: str, table: str, location: str) -> LoadReport:
+    """Replace ``table`` with the valid lines of the policy CSV files at ``path``, a file or a folder.
+
+    Failed fields go to ``<table>_rejects``. The data of both tables is written below ``location``.
+    """
+    return load_full_refresh(spark, read_delivered_csv(spark, path), table, f"{table}_rejects", location)
+
+
 def append_feed(spark: SparkSession, feed: DataFrame, table: str, rejects_table: str, location: str) -> None:
     """Append accepted feed lines to the existing ``table``; existing rows are not touched."""
     checked = V.check_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from annuitas.schema import POLICY_COLUMNS
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -43,6 +45,23 @@ def restore_empty(columns: list[str]) -> list:
     return [F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
 
 
+def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read policy files (a header line, then 16 fields a line) as raw feed lines, ready for validation.
+
+    ``path`` is one file or a folder of them. Fields stay text, and an empty field is an empty string. A line
+    with more or fewer than 16 fields comes with its whole text in ``extra_fields``, so that validation rejects
+    it. ``record_id`` follows the order in which the files are read; line numbers and arrival times aren't known
+    and stay null. Values must not hold line breaks, so that Spark can split large files.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in [*POLICY_COLUMNS, "extra_fields"]])
+    raw = (spark.read.schema(text).options(**WRITE_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord="extra_fields")
+           .csv(path))
+    return raw.select(
+        F.monotonically_increasing_id().alias("record_id"), F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_number"), F.lit(None).cast("timestamp").alias("received_at"),
+        *(F.coalesce(c, F.lit("")).alias(c) for c in POLICY_COLUMNS), "extra_fields")
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder as text, then cast each column to ``schema``."""
     text = read_csv_text(spark, path, schema.fieldNames())

@@ -1,7 +1,9 @@
 import subprocess
 import sys
 
-from annuitas.jobs import available_jobs
+import pytest
+
+from annuitas.jobs import available_jobs, job_parameters
 
 
 def test_every_plan_job_is_listed():
@@ -18,3 +20,21 @@ def test_run_writes_the_result(sf001, tmp_path):
                           capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_parameters_are_typed_like_their_defaults():
+    details = available_jobs()["policy_details"]
+    assert job_parameters(details, {"statuses": "deferred,payout", "age_lo": "60"}) == {
+        "statuses": ["deferred", "payout"], "age_lo": 60}
+    assert job_parameters(details, {"riders": ""}) == {"riders": []}
+    with pytest.raises(ValueError, match="no parameter"):
+        job_parameters(details, {"gender": "F"})
+
+
+def test_a_job_follows_its_parameters(spark, sf001):
+    jobs = available_jobs()
+    given = {"statuses": ["payout"], "riders": ["None"], "age_lo": 50, "age_hi": 70}
+    rows = jobs["policy_details"](spark, sf001, **given).collect()
+    assert rows and all(r.status == "payout" and r.rider_type == "None" and 50 <= r.age <= 70 for r in rows)
+    assert jobs["filtered_count"](spark, sf001, **given).first().matched_count == len(rows)
+    assert [r.position for r in jobs["head_sample"](spark, sf001, size=3).collect()] == [1, 2, 3]
