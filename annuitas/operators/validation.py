@@ -25,7 +25,8 @@ REJECT_REASONS = ("field_count", "missing_value", "too_long", "invalid_value")
 
 
 def _fee_value(c: Column) -> Column:
-    return F.round(c.try_cast("decimal(38,30)"), 4).try_cast("decimal(5,4)")
+    # the fifth decimal decides the rounding, so later ones are cut off
+    return F.regexp_replace(c, r"(\.\d{5})\d+$", "$1").try_cast("decimal(6,5)").try_cast("decimal(5,4)")
 
 
 def _valid(name: str) -> Column | None:

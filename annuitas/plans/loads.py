@@ -34,22 +34,20 @@ def load_full_refresh(spark: SparkSession, feed: DataFrame, table: str, rejects_
                       location: str) -> LoadReport:
     """Replace ``table`` with every accepted feed line and ``rejects_table`` with every failed field.
 
-    The checked lines feed two writes, so they are kept (memory, then local disk) for the job's
-    duration instead of validating the feed twice; a lost block is recomputed from the source.
+    The feed is validated and written once, accepted lines apart from the others. The table stands on the
+    accepted part, and the failed fields are expanded from the other, small one.
     """
-    checked = V.check_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        seen = Observation("accepted")
-        accepted = (checked.observe(seen, F.count(F.lit(1)).alias("read"),
-                                    F.count_if(V.is_accepted()).alias("accepted"))
-                    .where(V.is_accepted()).select(*V.typed_fields()))
-        target_path = write_version(accepted, f"{location}/{table.split('.')[-1]}")
-        failed = Observation("rejected")
-        reject_rows = V.rejects(checked.observe(failed, F.count_if(~V.is_accepted()).alias("rejected")))
-        rejects_path = write_version(reject_rows, f"{location}/{rejects_table.split('.')[-1]}")
-        read, ok, bad = seen.get["read"], seen.get["accepted"], failed.get["rejected"]
-    finally:
-        checked.unpersist()
+    seen, accepted = Observation("lines"), V.is_accepted()
+    details = [F.when(~accepted, F.col(c)).alias(c) for c in ("record_id", "file_name", "line_number", V.FAILURES)]
+    lines = (V.check_lines(feed)
+             .observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(accepted).alias("accepted"),
+                      F.count_if(~accepted).alias("rejected"))
+             .select(*V.typed_fields(), *details, accepted.alias("accepted")))
+    path = write_version(lines, f"{location}/{table.split('.')[-1]}", partition_by=["accepted"])
+    target_path = f"{path}/accepted=true"
+    read, ok, bad = (seen.get[name] for name in ("read", "accepted", "rejected"))
+    rejected = spark.read.schema(lines.schema).parquet(path).where("not accepted")
+    rejects_path = write_version(V.rejects(rejected), f"{location}/{rejects_table.split('.')[-1]}")
     # Both outputs are complete; only now is the target replaced.
     recreate_table(spark, rejects_table, REJECT_SCHEMA, rejects_path)
     recreate_table(spark, table, POLICY_SCHEMA, target_path)

@@ -58,3 +58,12 @@ def test_csv_folder_loads_into_a_named_table(spark, tmp_path):
     assert sorted((r.policy_id, r.file_name, r.column_name or "", r.reason) for r in rejected) == [
         ("P00001", "a.csv", "", "field_count"), ("P00002", "a.csv", "gender", "missing_value"),
         ("P00003", "a.csv", "age", "invalid_value"), ("P00005", "a.csv", "", "field_count")]
+
+
+def test_long_fees_are_rounded_once(spark):
+    from annuitas.operators.validation import typed_fields
+    from annuitas.schema import POLICY_COLUMNS
+    fees = {"me_fees": "0.00004" + "9" * 40, "admin_fees": "0.00005", "rider_fees": "-0.00005", "total_fees": "1"}
+    line = spark.createDataFrame([tuple(fees.get(c, "0") for c in POLICY_COLUMNS)], POLICY_COLUMNS)
+    row = line.select(*typed_fields()).first()
+    assert [str(row[c]) for c in fees] == ["0.0000", "0.0001", "-0.0001", "1.0000"]
