@@ -81,13 +81,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"))
 
 
-def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with the places of its lines that repeat an earlier one."""
-    docs = _table(spark, tables_dir, "documents")
-    by_document = line_dedup.find_repeated_lines(docs).groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    repeated = F.coalesce("lines", F.expr("cast(array() as array<int>)"))
-    return docs.select("doc_id").join(by_document, F.col("doc_id") == F.col("doc"), "left").select(
-        "doc_id", F.size(repeated).cast("long").alias("n_repeated_lines"), repeated.alias("repeated_lines"))
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and how many those were."""
+    return line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "text", "n_removed_lines")
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from annuitas.llm import decontamination, language, licenses, line_dedup, near_duplicates, quality, words
+from annuitas.llm import decontamination, jobs, language, licenses, line_dedup, near_duplicates, quality, words
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 NON_SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,6 +138,13 @@ def test_repeated_lines_go_and_first_ones_stay(make_docs):
     assert out[2]["n_removed_lines"] == 2 and out[1]["line"] == "y"
 
 
+def test_line_job_returns_the_cleaned_texts(spark, make_docs, tmp_path):
+    line = "one line of more than five words that stands in two documents"
+    make_docs((1, line), (2, f"{line}\nand then some other words of its own")).write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.deduplicated_lines(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [(1, line, 0), (2, "and then some other words of its own", 1)]
+
+
 def test_languages_of_unseen_texts(spark, make_docs):
     sample = {"en": "the cat and the dog sat on the mat with a hat", "de": "der hund und die katze sind nicht im haus",
               "fr": "le chat et le chien sont dans la maison avec nous"}
