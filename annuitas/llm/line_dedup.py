@@ -22,20 +22,28 @@ from annuitas.session import ensure_checkpoint_dir
 CELLS = 4096
 SHINGLE_WORDS = 5
 PERCENT = 80
+#: White space of any script, other than spaces and line ends.
+OTHER_SPACE = r"(?U)[\s&&[^ \n]]"
 
 
-def _lines(docs: DataFrame, id_column: str, text_column: str, least_words: int, only: str | None = None) -> DataFrame:
-    """Lines of enough words with the words' hashes: doc, line (from 0), words. Spaces separate words.
+def _spaced(text: Column) -> Column:
+    """The text with spaces as the only white space in its lines."""
+    return F.when(text.rlike(OTHER_SPACE), F.regexp_replace(text, OTHER_SPACE, " ")).otherwise(text)
+
+
+def _lines(docs: DataFrame, id_column: str, text_column: str, only: str | None = None) -> DataFrame:
+    """Lines that aren't blank with the words' hashes: doc, line (from 0), words. White space separates words.
 
     ``only`` names a column with the places of the lines to return; by default all are.
     """
     words = F.transform(F.split(F.lower("text"), " "), lambda w: F.xxhash64(w))
     asked = [F.col(only).alias("asked")] if only else []
     lines = (docs.where(F.col(id_column).isNotNull())
-             .select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "text"), *asked))
+             .select(F.col(id_column).alias("doc"),
+                     F.posexplode(F.split(_spaced(F.col(text_column)), "\n")).alias("line", "text"), *asked))
     if only:
         lines = lines.where(F.array_contains("asked", F.col("line")))
-    return (lines.where(F.col("text").rlike(f"^(?: *[^ ]+(?: |$)){{{least_words}}}"))
+    return (lines.where(F.col("text").rlike("[^ ]"))
             .select("doc", "line", F.array_remove(words, F.xxhash64(F.lit(""))).alias("words")))
 
 
@@ -44,7 +52,7 @@ def _rarity_ranks(docs: DataFrame, text_column: str) -> Column:
 
     Places are spaced so that a 32-bit hash can be added to each without reaching the next.
     """
-    text = F.replace(F.lower(text_column), F.lit("\n"), F.lit(" "))
+    text = F.replace(F.lower(_spaced(F.col(text_column))), F.lit("\n"), F.lit(" "))
     words = docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
     counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count().collect()  # a row per cell
     order = {row["cell"]: rank for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["cell"])), 1)}
@@ -57,19 +65,24 @@ def _cell(word: Column) -> Column:
 
 
 def _shingles(size: int, ranks: Column | None = None) -> Column:
-    """32-bit hashes of the distinct shingles of a line's words; with ranks, added to that of the first word."""
+    """Hashes of the distinct shingles of a line's words: 64 bits, or with ranks 32 bits added to that of the first word.
+
+    A line with fewer words than a shingle has none.
+    """
     def shingle(first: Column, at: Column) -> Column:
-        own = F.hash(first, *(F.get("words", at + k) for k in range(1, size)))
-        return own if ranks is None else F.coalesce(F.get(ranks, _cell(first)), F.lit(0).cast("bigint")) + own
+        words = [first, *(F.get("words", at + k) for k in range(1, size))]
+        if ranks is None:
+            return F.xxhash64(*words)
+        return F.coalesce(F.get(ranks, _cell(first)), F.lit(0).cast("bigint")) + F.hash(*words)
 
-    return F.array_distinct(F.transform(F.slice("words", 1, F.size("words") - (size - 1)), shingle))
+    return F.array_distinct(F.transform(F.slice("words", 1, F.greatest(F.size("words") - (size - 1), F.lit(0))), shingle))
 
 
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Places (doc, line) of all lines that repeat an earlier one; see ``remove_repeated_lines``."""
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, id_column, text_column, shingle_words)
+    lines = _lines(docs, id_column, text_column)
     key = F.xxhash64("words").alias("key")
     n_rarest = F.size("codes") - F.ceil(F.size("codes") * percent / 100).cast("int") + 1
     rarest = F.transform(F.slice("codes", 1, n_rarest), lambda c: (c.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
@@ -96,7 +109,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     # full sets are made again for the lines to compare only, each at its first place
     asked = pairs.select("place.*").union(pairs.select("earlier_place.*")).groupBy("doc").agg(F.collect_set("line").alias("asked"))
     holders = docs.join(counted_side(asked), docs[id_column] == asked["doc"]).select(id_column, text_column, "asked")
-    sets = (_lines(holders, id_column, text_column, shingle_words, "asked")
+    sets = (_lines(holders, id_column, text_column, "asked")
             .select(key, _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
     both = F.size(F.array_intersect("set", "earlier_set"))
     similar = (pairs.join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
@@ -113,8 +126,9 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """The documents without the lines that repeat an earlier one, and n_removed_lines.
 
     Lines come in the order of ids, then of places in the text. A line repeats an earlier one if the Jaccard
-    similarity of their five-word shingles is 0.8 or more; a few such lines can stay, as the module says. Shorter lines, such as headings, have no
-    shingle and always stay. A text that loses all its lines becomes empty. Null and empty texts, and rows
+    similarity of their five-word shingles is 0.8 or more; a few such lines can stay, as the module says. A
+    shorter line, such as a heading, repeats an earlier one if their words are the same. Words are compared
+    without case, white space of any kind separates them, and blank lines stay. A text that loses all its lines becomes empty. Null and empty texts, and rows
     without an id, are returned as they are. Of rows that repeat an id, each loses the lines at all places
     found for that id. All other columns are kept.
     """

@@ -134,10 +134,16 @@ def test_repeated_lines_go_and_first_ones_stay(make_docs):
     rows = [(1, f"first text\n{line}"), (2, f"{line}\nsecond text\n{near}"), (3, "first text"), (4, None), (5, ""), (6, line)]
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(make_docs(*rows)).collect()}
     assert {k: r["text"] for k, r in out.items()} == {
-        1: f"first text\n{line}", 2: "second text", 3: "first text", 4: None, 5: "", 6: ""}
+        1: f"first text\n{line}", 2: "second text", 3: "", 4: None, 5: "", 6: ""}
     assert out[2]["n_removed_lines"] == 2 and out[1]["line"] == "y"
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(make_docs):
+    rows = [(1, "Contents\n\n漢字の行\na\tb\tc\td\te\tf"), (2, "contents \n\n漢字の行\na b\u3000c d e f\nContents page")]
+    out = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(make_docs(*rows)).collect()}
+    assert out[1]["text"] == rows[0][1] and out[2]["text"] == "\nContents page" and out[2]["n_removed_lines"] == 3
+
+
 def test_line_job_returns_the_cleaned_texts(spark, make_docs, tmp_path):
     line = "one line of more than five words that stands in two documents"
     make_docs((1, line), (2, f"{line}\nand then some other words of its own")).write.parquet(f"{tmp_path}/documents.parquet")
