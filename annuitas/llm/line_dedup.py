@@ -5,9 +5,10 @@ corpus. Two lines can reach the similarity threshold only if they share one of t
 (prefix filter), are of similar length (length filter), and have enough shingles left from the shared one
 on (positional filter). Lines that pass are compared on their full sets, and the later one is removed.
 
-Equal lines are one from the start. Of the many lines that may share a rare shingle, each is compared with
-the earliest, so a passage that stands in very many variants doesn't lead to all their pairs.
-A line that is similar only to a later member of such a group is therefore missed; no line is removed wrongly.
+Equal lines are one from the start. Where few lines share a rare shingle, all of them are compared. Where many
+do, each is first compared with the earliest. Those lines are then ordered anew, by how many of them share each
+shingle, which breaks up groups around a common passage. Lines for which no similar one is found yet are compared
+with ever more of the others until none is left, so very many variants of a line don't lead to all their pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from annuitas.session import ensure_checkpoint_dir
 CELLS = 4096
 SHINGLE_WORDS = 5
 PERCENT = 80
+#: Up to so many lines that share a rare shingle are all compared at once; each round takes this many times more.
+GROUP = 16
 #: White space of any script, other than spaces and line ends.
 OTHER_SPACE = r"(?U)[\s&&[^ \n]]"
 
@@ -78,14 +81,69 @@ def _shingles(size: int, ranks: Column | None = None) -> Column:
     return F.array_distinct(F.transform(F.slice("words", 1, F.greatest(F.size("words") - (size - 1), F.lit(0))), shingle))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Members of the shingles where a line without a similar earlier one follows another, and their number n."""
+    open_place = F.when(~F.col("similar"), F.col("place"))
+    groups = (members.groupBy("shingle").agg(F.count("*").alias("n"), F.min("place").alias("low"), F.max(open_place).alias("high"))
+              .where("low < high").select("shingle", "n"))
+    return members.join(groups, "shingle").checkpoint()
+
+
+def _hubs(members: DataFrame, most: int) -> DataFrame:
+    """Lines to compare the others of a shingle with: all if they are few, else the earliest of each of ``most`` parts."""
+    part = F.when(F.col("n") <= GROUP * most, F.col("key")).otherwise(F.pmod("key", F.lit(most)))
+    return (members.groupBy("shingle", part.alias("part"))
+            .agg(F.min(F.struct("place", "key", "size", "at", "similar")).alias("hub")).select("shingle", "hub"))
+
+
+def _candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (later, earlier) of a member and a hub that can be similar, if none similar to the later is known."""
+    left = F.least(F.col("size") - F.col("at"), F.col("hub.size") - F.col("hub.at"))
+    known = F.when(F.col("place") > F.col("hub.place"), F.col("similar")).otherwise(F.col("hub.similar"))
+    ends = [F.struct("place", "key"), F.struct(F.col("hub.place").alias("place"), F.col("hub.key").alias("key"))]
+    return (members.join(hubs, "shingle").where((F.col("key") != F.col("hub.key")) & ~known)
+            .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+            .where((100 + percent) * left >= percent * (F.col("size") + F.col("hub.size")))
+            .select(F.greatest(*ends).alias("later"), F.least(*ends).alias("earlier")).distinct())
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keys of the later lines of those pairs whose full sets reach the threshold."""
+    both = F.size(F.array_intersect("set", "earlier_set"))
+    return (pairs.select(F.col("later.key").alias("key"), F.col("earlier.key").alias("earlier"))
+            .join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
+            .where(100 * both >= percent * (F.size("set") + F.size("earlier_set") - both))
+            .select("key").distinct().withColumn("similar", F.lit(True)).checkpoint())
+
+
+def _left_over(members: DataFrame, hubs: DataFrame, found: DataFrame, most: int) -> DataFrame:
+    """Members of large groups that weren't hubs, where a comparison is still due."""
+    rest = (members.where(F.col("n") > GROUP * most).drop("n").withColumnRenamed("similar", "before")
+            .join(hubs.select("shingle", "hub.key"), ["shingle", "key"], "left_anti").join(found, "key", "left"))
+    return _unsettled(rest.withColumn("similar", F.col("before") | F.col("similar").isNotNull()).drop("before"))
+
+
+def _n_rarest(percent: int) -> Column:
+    """How many of a line's rarest codes a similar line can't miss altogether."""
+    return F.size("codes") - F.ceil(F.size("codes") * percent / 100).cast("int") + 1
+
+
+def _by_own_frequency(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every set, ordered by how many of the sets hold them: key, size, at, shingle."""
+    each = sets.select("key", F.explode("set").alias("shingle"))
+    codes = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("codes")
+    return (each.join(each.groupBy("shingle").count(), "shingle").groupBy("key").agg(codes)
+            .select("key", F.size("codes").alias("size"), F.posexplode(F.slice("codes", 1, _n_rarest(percent))).alias("at", "code"))
+            .select("key", "size", "at", "code.shingle"))
+
+
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Places (doc, line) of all lines that repeat an earlier one; see ``remove_repeated_lines``."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, id_column, text_column)
     key = F.xxhash64("words").alias("key")
-    n_rarest = F.size("codes") - F.ceil(F.size("codes") * percent / 100).cast("int") + 1
-    rarest = F.transform(F.slice("codes", 1, n_rarest), lambda c: (c.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
+    rarest = F.transform(F.slice("codes", 1, _n_rarest(percent)), lambda c: (c.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
     # a column of its own lets Spark sort the codes in compiled code
     codes = F.sort_array(_shingles(shingle_words, _rarity_ranks(docs, text_column))).alias("codes")
     heads = (lines.select(key, F.struct("doc", "line").alias("place"), codes)
@@ -97,24 +155,30 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
               .groupBy("shingle").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low != high").select("shingle"))
     postings = (heads.select("key", "size", F.posexplode("prefix").alias("at", "shingle")).join(shared, "shingle")
                 .distinct().join(distinct, "key").checkpoint())
-    first = postings.groupBy("shingle").agg(F.min(F.struct("place", "key", "size", "at")).alias("first"))
-    needed = (F.col("size") + F.col("first.size")) * percent / (100 + percent)
-    left = F.least(F.col("size") - F.col("at"), F.col("first.size") - F.col("first.at"))
-    pairs = (postings.join(first, "shingle").where(F.col("key") != F.col("first.key"))
-             .where(100 * F.least("size", "first.size") >= percent * F.greatest("size", "first.size"))
-             .where(left + F.least("at", "first.at") >= needed)
-             .select("key", "place", F.col("first.key").alias("earlier"), F.col("first.place").alias("earlier_place"))
-             .distinct().checkpoint())
-
-    # full sets are made again for the lines to compare only, each at its first place
-    asked = pairs.select("place.*").union(pairs.select("earlier_place.*")).groupBy("doc").agg(F.collect_set("line").alias("asked"))
-    holders = docs.join(counted_side(asked), docs[id_column] == asked["doc"]).select(id_column, text_column, "asked")
-    sets = (_lines(holders, id_column, text_column, "asked")
-            .select(key, _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
-    both = F.size(F.array_intersect("set", "earlier_set"))
-    similar = (pairs.join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
-               .where(100 * both >= percent * (F.size("set") + F.size("earlier_set") - both))
-               .select("key").distinct().withColumn("similar", F.lit(True)))
+
+    def full_sets(places: DataFrame) -> DataFrame:
+        """Full sets are made again for the lines to compare only, each at its first place."""
+        asked = counted_side(places.groupBy("doc").agg(F.collect_set("line").alias("asked")))
+        holders = docs.join(asked, docs[id_column] == asked["doc"]).select(id_column, text_column, "asked")
+        return (_lines(holders, id_column, text_column, "asked")
+                .select(key, _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
+
+    members = _unsettled(postings.withColumn("similar", F.lit(False)))
+    hubs = _hubs(members, 1).checkpoint()
+    pairs = _candidates(members, hubs, percent).checkpoint()
+    similar = _similar(pairs, full_sets(pairs.select("later.place.*").union(pairs.select("earlier.place.*"))), percent)
+    members = _left_over(members, hubs, similar, 1)
+    if not members.isEmpty():
+        lines_left = members.select("key", "place", "similar").dropDuplicates(["key"]).checkpoint()
+        sets = full_sets(lines_left.select("place.*"))
+        members = _unsettled(_by_own_frequency(sets, percent).join(lines_left, "key"))
+    most = 1
+    while not members.isEmpty():
+        hubs = _hubs(members, most).checkpoint()
+        found = _similar(_candidates(members, hubs, percent).checkpoint(), sets, percent)
+        similar = similar.union(found)
+        members = _left_over(members, hubs, found, most)
+        most *= GROUP
     # stored, so that the next join reads two plain shuffles and Spark can split a line that stands very often
     kept = distinct.withColumnRenamed("place", "first").join(similar, "key", "left").checkpoint()
     return (heads.select("key", "place").join(kept, "key")
@@ -126,8 +190,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """The documents without the lines that repeat an earlier one, and n_removed_lines.
 
     Lines come in the order of ids, then of places in the text. A line repeats an earlier one if the Jaccard
-    similarity of their five-word shingles is 0.8 or more; a few such lines can stay, as the module says. A
-    shorter line, such as a heading, repeats an earlier one if their words are the same. Words are compared
+    similarity of their five-word shingles is 0.8 or more. A shorter line, such as a heading, repeats an earlier one if their words are the same. Words are compared
     without case, white space of any kind separates them, and blank lines stay. A text that loses all its lines becomes empty. Null and empty texts, and rows
     without an id, are returned as they are. Of rows that repeat an id, each loses the lines at all places
     found for that id. All other columns are kept.

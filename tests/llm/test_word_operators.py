@@ -138,6 +138,16 @@ def test_repeated_lines_go_and_first_ones_stay(make_docs):
     assert out[2]["n_removed_lines"] == 2 and out[1]["line"] == "y"
 
 
+def test_lines_are_compared_with_all_that_share_a_rare_passage(make_docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP", 2)  # so that few lines take several rounds
+    chance = random.Random(9)
+    notice = [f"notice{k}" for k in range(30)]
+    long = [" ".join([*notice, *chance.choices(VOCABULARY, k=200 + 100 * n)]) for n in range(4)]
+    rows = list(enumerate([*long, " ".join(notice), " ".join([*notice[:-1], "changed"])]))
+    out = line_dedup.remove_repeated_lines(make_docs(*rows)).collect()
+    assert {r["doc_id"] for r in out if r["n_removed_lines"]} == {5}
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(make_docs):
     rows = [(1, "Contents\n\n漢字の行\na\tb\tc\td\te\tf"), (2, "contents \n\n漢字の行\na b\u3000c d e f\nContents page")]
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(make_docs(*rows)).collect()}
