@@ -6,9 +6,11 @@ often as the sets overlap, so documents that agree on a whole band of registers
 Candidates are compared by the joint likelihood of their registers, and those that may reach the
 threshold are confirmed on their full shingle sets.
 
-A band shared by many documents doesn't lead to all their pairs: each is compared with the band's
-hub, the one that shares bands with the most other documents, and then with a second hub from outside
-the first one's group. Identical sets are one node from the start.
+A band shared by many documents doesn't lead to all their pairs: in each round its members are compared
+with a few hubs, those that share bands with the most other documents. Hubs then leave the band, and
+members that are linked already aren't compared. Rounds take ever more hubs and end when no band has members
+left in different groups, so every two documents that share a band are compared or linked through others.
+Identical sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE = 1.001, 20.0
 #: A candidate is dropped unconfirmed if its estimate is this many standard errors below the threshold.
 SLACK = 4.5
+#: Every round compares the members of a band with this many times the hubs of the round before.
+MORE_HUBS = 16
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, size=REGISTERS, dtype=np.uint64) | np.uint64(1)
@@ -186,13 +190,14 @@ def _shared_bands(nodes: DataFrame) -> DataFrame:
     members = nodes.mapInArrow(_band_keys, f"node {node_type}, band long")
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, "band").checkpoint()
-    return members.join(members.groupBy("node").agg(F.sum("size").alias("ties")), "node").drop("size")
+    return members.join(members.groupBy("node").agg(F.sum("size").alias("ties")), "node")
 
 
-def _hubs(members: DataFrame) -> DataFrame:
-    """Per band the member with the most band mates, and the component it is in."""
+def _hubs(members: DataFrame, most: int) -> DataFrame:
+    """Per band up to ``most`` members with many band mates, and their components; all members of a band that has no more."""
+    slot = F.when(F.col("size") <= most, F.xxhash64("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(most)))
     best = F.min(F.struct(-F.col("ties"), "node", "component"))
-    return members.groupBy("band").agg(best.alias("best")).select(
+    return members.groupBy("band", slot.alias("slot")).agg(best.alias("best")).select(
         "band", F.col("best.node").alias("hub"), F.col("best.component").alias("hub_component"))
 
 
@@ -202,6 +207,15 @@ def _hub_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
+def _still_apart(members: DataFrame, hubs: DataFrame, found: DataFrame) -> DataFrame:
+    """Members other than the hubs, with their new components, of the bands where these still differ."""
+    rest = (members.drop("component", "size").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
+            .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint())
+    apart = (rest.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band", "size"))
+    return rest.join(apart, "band").checkpoint()
+
+
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: n_shingles, component_id and kept.
@@ -220,16 +234,17 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     same_set = ["n_shingles", "set_a", "set_b"]
     nodes = (sketches.where("n_shingles > 0").groupBy(*same_set)
              .agg(F.min("id").alias("node"), F.first("sketch").alias("sketch")).checkpoint())
-    members = _shared_bands(nodes).checkpoint()
+    members = _shared_bands(nodes).withColumn("component", F.col("node")).checkpoint()
     node_texts = texts.withColumnRenamed("id", "node")
 
-    first = members.withColumn("component", F.col("node"))
-    links = _confirmed(_hub_pairs(first, _hubs(first)), nodes, node_texts, shingle_words, percent).checkpoint()
-    found = connected_components(links)
-    second = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
-    outside = second.join(_hubs(second), "band").where("component != hub_component").select(second.columns)
-    more = _confirmed(_hub_pairs(second, _hubs(outside)), nodes, node_texts, shingle_words, percent)
-    found = connected_components(links.union(more))
+    links, most = None, 1
+    while links is None or not members.isEmpty():
+        hubs = _hubs(members, most).checkpoint()
+        more = _confirmed(_hub_pairs(members, hubs), nodes, node_texts, shingle_words, percent).checkpoint()
+        links = more if links is None else links.union(more)
+        found = connected_components(links)
+        members = _still_apart(members, hubs, found)
+        most *= MORE_HUBS
 
     labelled = (sketches.join(nodes.select(*same_set, "node"), same_set, "left")
                 .join(found, "node", "left")

@@ -128,6 +128,20 @@ def test_near_duplicate_groups(make_docs):
                for r in got)
 
 
+def test_all_groups_that_share_a_band_are_found(make_docs, monkeypatch):
+    def one_band(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([1] * batch.num_rows, pa.int64())], names=["node", "band"])
+
+    monkeypatch.setattr(near_duplicates, "_band_keys", one_band)
+    rows = []
+    for group in range(5):
+        own = [f"group{group}word{k}" for k in range(60)]
+        rows += [(len(rows), " ".join(own)), (len(rows) + 1, " ".join([*own, "end"]))]
+    got = near_duplicates.group_near_duplicates(make_docs(*rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: k - k % 2 for k in range(10)}
+
+
 def test_repeated_lines_go_and_first_ones_stay(make_docs):
     line = "this notice stands at the foot of every page of the site and says very little about its own text at all"
     near = line.replace("this notice", "that notice")
