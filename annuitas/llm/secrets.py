@@ -81,7 +81,8 @@ def labelled_samples(docs: DataFrame, text_column: str = "text",
     """Samples (value, random) from a corpus: credentials that patterns find, and words of eight letters or more."""
     texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
     share = min(1.0, sample_documents / max(1, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # a share of the whole range of hashes, as a coarser one would be empty for very many documents
+    sample = texts.where(F.xxhash64("text") <= F.lit(max(int(share * 2**64) - 1, 0) - 2**63))
     found = [sample.select(F.explode(known_secrets(F.col("text"), p)).alias("m"))
              .select(F.regexp_extract("m.found", p.regex, p.group).alias("value"), F.lit(True).alias("random"))
              for p in PATTERNS]
