@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annuitas.llm import (bpe, chat, decontamination, language, licenses, line_dedup, near_duplicates, quality,
-                          secrets, url_filter)
+from annuitas.llm import (bpe, chat, collocations, decontamination, language, lexical_search, licenses, line_dedup,
+                          near_duplicates, prefix_join, quality, secrets, url_filter)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +95,18 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in kinds),
                         F.sha2(secrets.span_list(*kinds), 256).alias("base_sha256"),
                         secrets.span_list(*kinds, secrets.RANDOM).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents connected by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    return prefix_join.join_similar(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-scoring documents for every benchmark item."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in every language."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))
