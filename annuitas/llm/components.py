@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annuitas.llm.joins import SMALL_ROWS
 from annuitas.session import ensure_checkpoint_dir
 
+#: Edges in a stored partition; few edges aren't spread over very many files.
+PARTITION_EDGES = 200_000
+
 
 def _neighbour_minimum(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("low"))
@@ -26,15 +30,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct().checkpoint()
     before = None
     while True:
+        # a round neither adds edges nor nodes to those counted here
+        state = links.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long")), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            break
+        before, n = state, state[0]
+        side = F.broadcast if 2 * n <= SMALL_ROWS else lambda rows: rows
+        links = links.coalesce(-(-n // PARTITION_EDGES) or 1)
         both = links.union(links.select("v", "u"))
         low = _neighbour_minimum(both).withColumn("low", F.least("low", "u"))
-        links = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        links = both.join(side(low), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = _neighbour_minimum(links)
-        links = (links.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        links = (links.join(side(low), "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                  .union(low)).distinct().checkpoint()
-        state = links.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long")), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before:
-            break
-        before = state
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         links.select("v", "v").distinct())
