@@ -54,6 +54,10 @@ def problems() -> Column:
     return F.array_compact(F.array(*items))
 
 
+#: Total fees above this are in percent units: no contract pays a tenth of its value a year.
+PERCENT_FEES_FROM = 0.1
+
+
 def legacy_rejects(legacy: DataFrame) -> DataFrame:
     """One row per (distinct legacy row, problem): policy_id, column_name, reason."""
     return (distinct_rows(legacy).select("policy_id", F.explode(problems()).alias("p"))
@@ -73,7 +77,7 @@ def harmonize(legacy: DataFrame, book: DataFrame) -> DataFrame:
     output has one row per id.
     """
     valid = legacy.where(F.size(problems()) == 0).join(book.select("policy_id"), "policy_id", "left_anti")
-    percent = F.col("total_fees") > 1
+    percent = F.col("total_fees") > PERCENT_FEES_FROM
     benefit = canonical_benefit_type(F.col("death_benefit_type"))
     mapped = valid.select(
         "policy_id",

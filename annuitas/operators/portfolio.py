@@ -218,7 +218,8 @@ def filtered_count(policies: DataFrame, statuses=None, riders=None, age_lo=None,
 def filter_options(policies: DataFrame, columns: Sequence[str] = ("status", "rider_type")) -> DataFrame:
     """Distinct values of each filter column, in order of first appearance by policy number."""
     number = policy_number("policy_id")
-    key = F.struct(number.isNull().alias("unnumbered"), number.alias("number"), F.col("policy_id").alias("id"))
+    text = F.when(number.isNull(), F.col("policy_id"))  # ids with the same number tie, however they are written
+    key = F.struct(number.isNull().alias("unnumbered"), number.alias("number"), text.alias("id"))
     pairs = policies.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), key.alias("key")) for c in columns
     ])).alias("p")).select("p.*").where(F.col("value").isNotNull())

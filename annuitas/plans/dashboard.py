@@ -267,7 +267,7 @@ WITH v AS (
   SELECT 'status' AS column_name, status AS value, policy_id, {_NUM} AS num FROM policies
   UNION ALL SELECT 'rider_type', rider_type, policy_id, {_NUM} FROM policies
 ), f AS (
-  SELECT column_name, value, min((num IS NULL, num, policy_id)) AS k FROM v
+  SELECT column_name, value, min((num IS NULL, num, CASE WHEN num IS NULL THEN policy_id END)) AS k FROM v
   WHERE value IS NOT NULL GROUP BY 1, 2
 )
 SELECT column_name, value,

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annuitas.operators import feed as FD
 from annuitas.operators import validation as V
 from annuitas.plans.loads import ACCEPTED_FEED_RECORDS_SQL, FEED_REJECTS_SQL
-from annuitas.schema import POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
+from annuitas.schema import POLICY_COLUMNS
 from annuitas.session import new_work_dir
-from annuitas.sources.tables import (append_to_table, create_database, read_table, recreate_table,
-                                     repoint_table, write_version)
+from annuitas.sources.policy_book import PolicyBook
+from annuitas.sources.tables import create_database, read_table, repoint_table, write_version
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,82 +24,37 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.accepted_records(_feed(spark, base_dir))
 
 
-@dataclass
-class MergeReport:
-    inserted: int
-    replaced: int
-    kept: int
-
-
-def merge_feed_into_book(spark: SparkSession, feed: DataFrame, book_table: str, rejects_table: str,
-                         location: str) -> MergeReport:
-    """Upsert the feed into ``book_table``: each fed contract takes its latest accepted record.
-
-    Rejected fields are appended to ``rejects_table``. The merged book is written as a complete new
-    version and the table is then re-pointed at it, so readers see the old or the new book, never a
-    mix. Merging the same feed again gives the same book.
-    """
-    checked = V.check_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _merge_checked(spark, checked, book_table, rejects_table, location)
-    finally:
-        checked.unpersist()
-
-
-def _merge_checked(spark: SparkSession, checked: DataFrame, book_table: str, rejects_table: str,
-                   location: str) -> MergeReport:
-    reject_rows = V.rejects(checked)
-    if spark.catalog.tableExists(rejects_table):
-        append_to_table(reject_rows, rejects_table)
-    else:
-        recreate_table(spark, rejects_table, REJECT_SCHEMA,
-                       write_version(reject_rows, f"{location}/{rejects_table.split('.')[-1]}"))
-    records = checked.where(V.is_accepted()).select(
-        *V.FEED_META_COLUMNS, F.col("file_name").alias("_fn"), *V.typed_fields())
-    records = records.withColumn("business_date", FD.file_business_date("_fn")).drop("_fn")
-    latest = FD.latest_versions(records)
-    book = spark.table(book_table)
-    book_ids = book.select("policy_id").distinct().withColumn("_in_book", F.lit(True))
-    updates = (latest.join(book_ids, "policy_id", "left")
-               .select(*POLICY_COLUMNS, F.coalesce("_in_book", F.lit(False)).alias("_in_book"),
-                       F.lit(True).alias("_fed")))
-    kept = (book.join(latest.select("policy_id"), "policy_id", "left_anti")
-            .select(*POLICY_COLUMNS, F.lit(False).alias("_in_book"), F.lit(False).alias("_fed")))
-    counts = Observation("merge")
-    merged = kept.unionByName(updates).observe(
-        counts, F.count_if(F.col("_fed") & ~F.col("_in_book")).alias("inserted"),
-        F.count_if(F.col("_fed") & F.col("_in_book")).alias("replaced"),
-        F.count_if(~F.col("_fed")).alias("kept"))
-    path = write_version(merged.select(*POLICY_COLUMNS), f"{location}/{book_table.split('.')[-1]}")
-    repoint_table(spark, book_table, POLICY_SCHEMA, path)
-    return MergeReport(**{k: int(v) for k, v in counts.get.items()})
-
-
-def setup_book(spark: SparkSession, base_dir: str, job: str) -> tuple[str, str, str]:
-    """A catalog database holding a copy of the current book as its policy table."""
-    location = new_work_dir(spark, job)
-    db = create_database(spark, location)
-    book = read_table(spark, base_dir, "policies").select(*POLICY_COLUMNS)
-    recreate_table(spark, f"{db}.policies", POLICY_SCHEMA, write_version(book, f"{location}/policies"))
-    return db, f"{db}.policies", location
+def start_book(spark: SparkSession, base_dir: str, job: str) -> PolicyBook:
+    """A new policy book that starts from a copy of the current policy table."""
+    book = PolicyBook(spark, new_work_dir(spark, job))
+    book.create(read_table(spark, base_dir, "policies"))
+    return book
 
 
 def merge_policy_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The book after upserting the whole feed into a copy of it."""
-    db, book_table, location = setup_book(spark, base_dir, "feed-merge")
-    merge_feed_into_book(spark, _feed(spark, base_dir), book_table, f"{db}.policy_load_rejects",
-                         location)
-    return spark.table(book_table)
+    book = start_book(spark, base_dir, "feed-merge")
+    book.merge(_feed(spark, base_dir), "policy feed", count=False)
+    return book.rows()
 
 
 def merge_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows inserted, replaced and kept by merging the whole feed into a copy of the book."""
-    db, book_table, location = setup_book(spark, base_dir, "feed-merge")
-    report = merge_feed_into_book(spark, _feed(spark, base_dir), book_table,
-                                  f"{db}.policy_load_rejects", location)
+    """Contracts inserted and replaced, and rows kept, by merging the whole feed into a copy of the book."""
+    report = start_book(spark, base_dir, "feed-merge").merge(_feed(spark, base_dir), "policy feed")
     return spark.createDataFrame([asdict(report)], "inserted bigint, replaced bigint, kept bigint")
 
 
+def restore_policy_table(spark: SparkSession, base_dir: str, version: int = -1) -> DataFrame:
+    """Merge the feed month by month, then undo the latest load; ``version`` names another version to return to."""
+    book, feed = start_book(spark, base_dir, "restore"), _feed(spark, base_dir)
+    month = F.trunc(FD.file_business_date("file_name"), "month")
+    months = feed.select(month.alias("month")).distinct().where("month is not null").orderBy("month").collect()
+    for (start,) in months:  # a row per calendar month
+        book.merge(feed.where(month == start), f"{start:%Y-%m}")
+    book.restore(None if version < 0 else version)
+    return book.rows()
+
+
 def feed_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each contract's latest accepted feed record with its business date, file and line."""
     return FD.latest_versions(_records(spark, base_dir))
@@ -168,6 +122,14 @@ SELECT * FROM policies WHERE policy_id NOT IN (SELECT policy_id FROM latest)
 UNION ALL SELECT {', '.join(POLICY_COLUMNS)} FROM latest
 """
 
+# The merge of all months but the last that has feed lines.
+_EARLIER_FEED_SQL = """
+SELECT * FROM policy_feed WHERE regexp_extract(file_name, '_([0-9]{6})', 1)
+  < (SELECT max(regexp_extract(file_name, '_([0-9]{6})', 1)) FROM policy_feed)
+"""
+RESTORE_POLICY_TABLE_SQL = (f"WITH earlier_feed AS ({_EARLIER_FEED_SQL}), merged AS ("
+                            + MERGE_POLICY_FEED_SQL.replace("policy_feed", "earlier_feed") + ") SELECT * FROM merged")
+
 FEED_FILE_REDELIVERIES_SQL = """
 WITH d AS (SELECT file_name, received_at, count(*) AS lines FROM policy_feed GROUP BY 1, 2),
 f AS (SELECT file_name, count(*)::BIGINT AS deliveries, min(received_at) AS first_received_at,

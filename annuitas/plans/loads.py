@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from annuitas.operators import validation as V
 from annuitas.schema import POLICY_SCHEMA, REJECT_SCHEMA
 from annuitas.session import new_work_dir
 from annuitas.sources.csv_files import read_delivered_csv
+from annuitas.sources.paths import holds_files
 from annuitas.sources.tables import (append_to_table, create_database, read_table, recreate_table,
                                      write_version)
 
@@ -30,54 +30,66 @@ class LoadReport:
     target_rows: int
 
 
-def load_full_refresh(spark: SparkSession, feed: DataFrame, table: str, rejects_table: str,
-                      location: str) -> LoadReport:
-    """Replace ``table`` with every accepted feed line and ``rejects_table`` with every failed field.
+def _write_lines(spark: SparkSession, feed: DataFrame, folder: str) -> tuple[str, DataFrame, dict[str, int]]:
+    """Validate and write the feed once, accepted lines apart from the others.
 
-    The feed is validated and written once, accepted lines apart from the others. The table stands on the
-    accepted part, and the failed fields are expanded from the other, small one.
+    Gives the folder of the accepted lines, which holds the typed policy columns, the failed fields of the others, and
+    the numbers of lines read and accepted.
     """
     seen, accepted = Observation("lines"), V.is_accepted()
     details = [F.when(~accepted, F.col(c)).alias(c) for c in ("record_id", "file_name", "line_number", V.FAILURES)]
     lines = (V.check_lines(feed)
-             .observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(accepted).alias("accepted"),
-                      F.count_if(~accepted).alias("rejected"))
+             .observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(accepted).alias("accepted"))
              .select(*V.typed_fields(), *details, accepted.alias("accepted")))
-    path = write_version(lines, f"{location}/{table.split('.')[-1]}", partition_by=["accepted"])
-    target_path = f"{path}/accepted=true"
-    read, ok, bad = (seen.get[name] for name in ("read", "accepted", "rejected"))
-    rejected = spark.read.schema(lines.schema).parquet(path).where("not accepted")
-    rejects_path = write_version(V.rejects(rejected), f"{location}/{rejects_table.split('.')[-1]}")
+    path = write_version(lines, folder, partition_by=["accepted"])
+    failures = V.rejects(spark.read.schema(lines.schema).parquet(path).where("not accepted"))
+    return f"{path}/accepted=true", failures, {name: int(seen.get[name]) for name in ("read", "accepted")}
+
+
+def load_full_refresh(spark: SparkSession, feed: DataFrame, table: str, rejects_table: str,
+                      location: str) -> LoadReport:
+    """Replace ``table`` with every accepted feed line and ``rejects_table`` with every failed field.
+
+    The table stands on the accepted part of the written lines, and the failed fields are expanded from the other,
+    small one.
+    """
+    target_path, failures, lines = _write_lines(spark, feed, f"{location}/{table.split('.')[-1]}")
+    rejects_path = write_version(failures, f"{location}/{rejects_table.split('.')[-1]}")
     # Both outputs are complete; only now is the target replaced.
     recreate_table(spark, rejects_table, REJECT_SCHEMA, rejects_path)
     recreate_table(spark, table, POLICY_SCHEMA, target_path)
-    report = LoadReport(int(read), int(ok), int(bad), spark.table(table).count())
-    if report.rows_read != report.rows_accepted + report.rows_rejected:
+    report = LoadReport(lines["read"], lines["accepted"], lines["read"] - lines["accepted"], spark.table(table).count())
+    if report.rows_accepted != report.target_rows:
         raise RuntimeError(f"load counts disagree: {report}")
     return report
 
 
-def load_csv_folder(spark: SparkSession, path: str, table: str, location: str) -> LoadReport:
-    """Replace ``table`` with the valid lines of the policy CSV files at ``path``, a file or a folder.
-
-    Failed fields go to ``<table>_rejects``. The data of both tables is written below ``location``.
-    """
-    return load_full_refresh(spark, read_delivered_csv(spark, path), table, f"{table}_rejects", location)
-
-
-def append_feed(spark: SparkSession, feed: DataFrame, table: str, rejects_table: str, location: str) -> None:
+def append_feed(spark: SparkSession, feed: DataFrame, table: str, rejects_table: str, location: str) -> LoadReport:
     """Append accepted feed lines to the existing ``table``; existing rows are not touched."""
-    checked = V.check_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_to_table(V.accepted_policies(checked).select(*POLICY_SCHEMA.fieldNames()), table)
-        reject_rows = V.rejects(checked)
-        if spark.catalog.tableExists(rejects_table):
-            append_to_table(reject_rows, rejects_table)
-        else:
-            path = write_version(reject_rows, f"{location}/{rejects_table.split('.')[-1]}")
-            recreate_table(spark, rejects_table, REJECT_SCHEMA, path)
-    finally:
-        checked.unpersist()
+    path, failures, lines = _write_lines(spark, feed, f"{location}/appended")
+    if lines["accepted"]:
+        append_to_table(spark.read.parquet(path).select(*POLICY_SCHEMA.fieldNames()), table)
+    if spark.catalog.tableExists(rejects_table):
+        append_to_table(failures, rejects_table)
+    else:
+        recreate_table(spark, rejects_table, REJECT_SCHEMA,
+                       write_version(failures, f"{location}/{rejects_table.split('.')[-1]}"))
+    return LoadReport(lines["read"], lines["accepted"], lines["read"] - lines["accepted"], spark.table(table).count())
+
+
+def load_csv_folder(spark: SparkSession, path: str, table: str, location: str, mode: str = "replace") -> LoadReport:
+    """Load the valid lines of the policy CSV files at ``path``, a file or a folder, into ``table``.
+
+    ``mode`` is ``replace`` or ``append``; a table that doesn't exist is made. Failed fields go to ``<table>_rejects``.
+    The data of both tables is written below ``location``. If there is no file at ``path``, that is an error, and the
+    tables stay as they are.
+    """
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be replace or append, not {mode!r}")
+    if not holds_files(spark, path):
+        raise FileNotFoundError(f"no policy files at {path}")
+    load = append_feed if mode == "append" and spark.catalog.tableExists(table) else load_full_refresh
+    return load(spark, read_delivered_csv(spark, path), table, f"{table}_rejects", location)
 
 
 def _full_refresh_run(spark: SparkSession, base_dir: str) -> tuple[str, LoadReport]:

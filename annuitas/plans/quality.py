@@ -186,7 +186,7 @@ LEGACY_REJECTS_SQL = _LEGACY_PROBLEMS + "\nSELECT policy_id, column_name, reason
 
 def _legacy_fee(col: str) -> str:
     exact = f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,18))"
-    return f"round(CASE WHEN total_fees > 1 THEN {exact} / 100 ELSE {exact} END, 4)::DECIMAL(5,4)"
+    return f"round(CASE WHEN total_fees > 0.1 THEN {exact} / 100 ELSE {exact} END, 4)::DECIMAL(5,4)"
 
 
 HARMONIZE_LEGACY_POLICIES_SQL = _LEGACY_PROBLEMS + f""",

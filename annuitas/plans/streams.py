@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annuitas.plans.feed import MERGE_POLICY_FEED_SQL
+from annuitas.plans.feed import MERGE_POLICY_FEED_SQL, start_book
 from annuitas.plans.loads import FEED_REJECTS_SQL, LOADED_POLICIES_SQL
 from annuitas.streaming import feed_stream as FS
 from annuitas.session import new_work_dir
 from annuitas.sources.paths import is_folder
+from annuitas.sources.policy_book import PolicyBook
 from annuitas.sources.tables import create_database, read_table
 
 FEED = "policy_feed.parquet"
@@ -44,22 +45,21 @@ def stream_load_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths.rejects)
 
 
-def _run_upsert(spark: SparkSession, base_dir: str) -> FS.UpsertTables:
-    work = new_work_dir(spark, "stream-upsert")
-    db = create_database(spark, work)
-    tables = FS.create_upsert_tables(spark, read_table(spark, base_dir, "policies"), db, work)
-    FS.run_to_end(FS.start_upsert(_stream(spark, base_dir), tables, f"{work}/checkpoint"))
-    return tables
+def _run_upsert(spark: SparkSession, base_dir: str) -> tuple[PolicyBook, str]:
+    book = start_book(spark, base_dir, "stream-upsert")
+    kpis = f"{book.location}/kpis"
+    FS.run_to_end(FS.start_upsert(_stream(spark, base_dir), book, kpis, f"{book.location}/checkpoint"))
+    return book, kpis
 
 
 def stream_policy_feed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The book after the upsert stream has caught up with the feed."""
-    return FS.current_book(spark, _run_upsert(spark, base_dir))
+    return _run_upsert(spark, base_dir)[0].rows()
 
 
 def stream_book_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures of the book as refreshed after the last batch of the upsert stream."""
-    return FS.current_kpis(spark, _run_upsert(spark, base_dir))
+    return FS.current_kpis(spark, *_run_upsert(spark, base_dir))
 
 
 def stream_arrivals_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:

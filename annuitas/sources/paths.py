@@ -42,6 +42,38 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """True when the path is a file, or a folder with files that Spark reads (not those led by "_" or ".")."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName()[0] not in "_.":
+            return True
+    return False
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file; an error if it exists, so that only one of several writers succeeds."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, replacing an earlier file at ``target``."""
     fs, src = _fs(spark, source)

@@ -11,15 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from annuitas.functions.text import file_business_date
 from annuitas.operators import portfolio as P
 from annuitas.operators import validation as V
-from annuitas.schema import FEED_SCHEMA, POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
+from annuitas.schema import FEED_SCHEMA
 from annuitas.sources.paths import path_exists
-from annuitas.sources.tables import recreate_table, repoint_table, write_version
-
-#: What orders the records of a contract, the latest last; the book keeps it as columns led by "_".
-RECORD_ORDER = {"business_date": "date", "line_number": "bigint", "received_at": "timestamp", "file_name": "string",
-                "record_id": "bigint"}
-FEED_KEY = [f"_{c}" for c in RECORD_ORDER]
-
+from annuitas.sources.policy_book import PolicyBook
+from annuitas.sources.tables import repoint_table, write_version
 
 def read_feed_stream(spark: SparkSession, folder: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -110,92 +105,32 @@ def read_first_deliveries(spark: SparkSession, output: str) -> DataFrame:
 
 # Upsert into the book ----------------------------------------------------------------------------
 
-def book_with_feed_key(book: DataFrame) -> DataFrame:
-    """Book rows with an empty feed key: any accepted feed record replaces them."""
-    return book.select(*POLICY_COLUMNS, *[F.lit(None).cast(t).alias(f"_{c}") for c, t in RECORD_ORDER.items()])
-
-
-def upsert_batch(book: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge accepted records into a keyed book: per contract the greatest by ``RECORD_ORDER``.
+def start_upsert(feed: DataFrame, book: PolicyBook, kpis: str, checkpoint: str, available_now: bool = True,
+                 fold_after: int = 50) -> StreamingQuery:
+    """Merge arriving lines into the book and add its headline figures to the folder ``kpis``.
 
-    Rows of untouched contracts are kept as they are, repeats included; every touched contract ends
-    with one row. Merging the same records again gives the same book.
+    Each micro-batch writes its own lines only. A batch that is replayed after a stop has the same name, so it takes
+    the place of its first try. After every ``fold_after`` batches the merged rows become the book's new base.
     """
-    latest = (records.groupBy("policy_id")
-              .agg(F.max(F.struct(*[F.col(c) for c in RECORD_ORDER], *[F.col(c) for c in POLICY_COLUMNS[1:]]))
-                   .alias("r"))
-              .select("policy_id", *[F.col(f"r.{c}").alias(c) for c in POLICY_COLUMNS[1:]],
-                      *[F.col(f"r.{c}").alias(f"_{c}") for c in RECORD_ORDER]))
-    touched = latest.select("policy_id")
-    untouched = book.join(touched, "policy_id", "left_anti")
-    contenders = book.join(touched, "policy_id", "left_semi").unionByName(latest)
-    key_then_values = F.struct(*[F.col(c) for c in FEED_KEY], *[F.col(c) for c in POLICY_COLUMNS[1:]])
-    winners = (contenders.groupBy("policy_id").agg(F.max(key_then_values).alias("w"))
-               .select("policy_id", *[F.col(f"w.{c}").alias(c) for c in POLICY_COLUMNS[1:] + FEED_KEY]))
-    return untouched.unionByName(winners)
-
-
-@dataclass
-class UpsertTables:
-    book: str            # catalog table of the book with its feed key
-    rejects: str         # catalog table of failed fields
-    kpis: str            # catalog table of headline figures after each batch
-    location: str        # folder below which new versions are written
-
-
-def start_upsert(feed: DataFrame, tables: UpsertTables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert arriving lines into the book, quarantine failures and refresh the headline figures."""
-    spark = feed.sparkSession
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = V.check_lines(batch).persist()
-        try:
-            failures = V.rejects(checked)
-            # A replayed batch finds its failures already written. Only the batch's files are read
-            # back: a batch holds a few files, and the filter reaches the Parquet scan.
-            files = [r[0] for r in checked.select("file_name").distinct().collect()]
-            existing = (spark.table(tables.rejects).where(F.col("file_name").isin(files))
-                        .select("record_id"))
-            failures.join(existing, ["record_id"], "left_anti").write.insertInto(tables.rejects)
-            records = (checked.where(V.is_accepted())
-                       .select(*V.FEED_META_COLUMNS, *V.typed_fields())
-                       .withColumn("business_date", file_business_date("file_name")))
-            merged = upsert_batch(spark.table(tables.book), records)
-            repoint_table(spark, tables.book, merged.schema,
-                          write_version(merged, f"{tables.location}/book"))
-        finally:
-            checked.unpersist()
-        kpis = P.portfolio_kpis(spark.table(tables.book)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        kpis.write.insertInto(tables.kpis)
+        book.merge(batch, f"batch {batch_id}", count=False)
+        if sum(not merged.folded for merged in book.batches()) >= fold_after:
+            book.fold()
+        figures = P.portfolio_kpis(book.rows()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        figures.write.mode("append").parquet(kpis)
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def create_upsert_tables(spark: SparkSession, book: DataFrame, db: str, location: str) -> UpsertTables:
-    """Catalog tables for an upsert stream, starting from ``book``."""
-    tables = UpsertTables(f"{db}.book", f"{db}.book_rejects", f"{db}.book_kpis", location)
-    keyed = book_with_feed_key(book)
-    repoint_table(spark, tables.book, keyed.schema, write_version(keyed, f"{location}/book"))
-    empty_rejects = spark.createDataFrame([], REJECT_SCHEMA)
-    recreate_table(spark, tables.rejects, REJECT_SCHEMA, write_version(empty_rejects, f"{location}/rejects"))
-    before = P.portfolio_kpis(book).withColumn("batch_id", F.lit(-1).cast("long"))  # batches count from 0
-    recreate_table(spark, tables.kpis, before.schema, write_version(before, f"{location}/kpis"))
-    return tables
-
-
-def current_book(spark: SparkSession, tables: UpsertTables) -> DataFrame:
-    """The book of an upsert stream without its feed key, typed like the policy table."""
-    return spark.table(tables.book).select(*[F.col(f.name).cast(f.dataType) for f in POLICY_SCHEMA.fields])
-
-
-def current_kpis(spark: SparkSession, tables: UpsertTables) -> DataFrame:
+def current_kpis(spark: SparkSession, book: PolicyBook, kpis: str) -> DataFrame:
     """The figures written after the latest batch; the starting book's figures before any batch."""
-    history = spark.table(tables.kpis)
+    if not path_exists(spark, kpis):
+        return P.portfolio_kpis(book.rows())
+    history = spark.read.parquet(kpis)
     latest = history.agg(F.max("batch_id").alias("batch_id"))
     return (history.join(latest, "batch_id", "left_semi")
-            .groupBy().agg(*[F.max(c).alias(c) for c in ("policy_count", "avg_age", "avg_initial_value",
-                                                          "deferred_pct")]))
+            .groupBy().agg(*[F.max(c).alias(c) for c in ("policy_count", "avg_age", "avg_initial_value", "deferred_pct")]))
 
 
 # Arrival monitoring --------------------------------------------------------------------------------

@@ -1,11 +1,16 @@
-"""Laws of the feed merge: order and redelivery do not matter, and merging twice changes nothing."""
+"""Laws of the feed merge: order and redelivery do not matter, a rerun changes nothing, and a load can be undone."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from annuitas.operators import feed as FD
 from annuitas.operators import validation as V
+from annuitas.plans import feed as feed_jobs
+from annuitas.plans.loads import FEED_REJECTS_SQL
 from annuitas.schema import POLICY_COLUMNS
+from annuitas.sources.policy_book import PolicyBook
 from annuitas.sources.tables import read_table
+from tests.helpers import assert_same_rows
 
 
 def _rows(df):
@@ -16,6 +21,18 @@ def _latest(feed):
     return FD.latest_versions(V.accepted_records(feed))
 
 
+@pytest.fixture
+def started(spark, odd, tmp_path):
+    book = PolicyBook(spark, str(tmp_path / "book"), keep=3)
+    book.create(read_table(spark, odd, "policies"))
+    return book
+
+
+def _halves(feed):
+    early = F.pmod("record_id", F.lit(2)) == 0
+    return feed.where(early), feed.where(~early)
+
+
 def test_latest_versions_ignore_arrival_order_and_redeliveries(spark, odd):
     feed = read_table(spark, odd, "policy_feed")
     shuffled = feed.repartition(7, F.rand(3))
@@ -29,11 +46,56 @@ def test_latest_versions_ignore_arrival_order_and_redeliveries(spark, odd):
     assert _rows(_latest(redelivered).select(*POLICY_COLUMNS)) == base
 
 
-def test_merging_the_same_feed_twice_gives_the_same_book(spark, odd):
-    book = read_table(spark, odd, "policies")
-    latest = _latest(read_table(spark, odd, "policy_feed"))
-    once = FD.merge_into_book(book, latest)
-    twice = FD.merge_into_book(once, latest)
-    assert _rows(once) == _rows(twice)
-    assert once.groupBy("policy_id").count().join(latest.select("policy_id"), "policy_id") \
-        .where(F.col("count") != 1).count() == 0
+def test_batches_in_any_order_and_reruns_give_the_book_of_one_merge(spark, odd, started):
+    first, second = _halves(read_table(spark, odd, "policy_feed"))
+    for name, lines in (("second", second), ("first", first), ("second", second)):
+        started.merge(lines, name)
+        if name == "first":
+            started.fold()
+    assert_same_rows(started.rows(), feed_jobs.MERGE_POLICY_FEED_SQL, odd)
+    assert_same_rows(started.rejects(), FEED_REJECTS_SQL, odd)
+    assert [batch.name for batch in started.batches()] == ["first", "second"]
+    started.fold()
+    assert_same_rows(started.rows(), feed_jobs.MERGE_POLICY_FEED_SQL, odd)
+    assert started.versions()[-1].rows == started.rows().count()
+
+
+def test_a_small_batch_writes_only_its_own_lines(spark, odd, started):
+    lines = read_table(spark, odd, "policy_feed").orderBy("record_id").limit(5)
+    before = started.folders_in_use()
+    started.merge(lines, "small")
+    (folder,) = started.folders_in_use() - before
+    assert spark.read.parquet(folder).count() == 5
+
+
+def test_restored_versions_and_their_retention(spark, odd, started):
+    first, second = _halves(read_table(spark, odd, "policy_feed"))
+    start = _rows(started.rows())
+    started.merge(first, "first")
+    middle = _rows(started.rows())
+    started.merge(second, "second")
+    assert started.restore() == 1 and _rows(started.rows()) == middle
+    assert started.restore(1) == 1 and _rows(started.rows()) == middle
+    assert started.restore(0) == 0 and _rows(started.rows()) == start
+    started.merge(first, "first")  # makes version 3, so of three kept ones version 0 goes
+    assert [v.number for v in started.versions()] == [1, 2, 3]
+    with pytest.raises(ValueError, match="not kept"):
+        started.restore(0)
+    assert _rows(started.rows()) == middle
+
+
+def test_a_merge_that_stops_leaves_the_book_as_it_was(spark, odd, started, monkeypatch):
+    before = _rows(started.rows())
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PolicyBook, "_commit", stop)
+        with pytest.raises(OSError):
+            started.merge(read_table(spark, odd, "policy_feed"), "feed")
+    assert _rows(started.rows()) == before and started.batches() == []
+
+
+def test_monthly_loads_undone_by_one(spark, odd):
+    assert_same_rows(feed_jobs.restore_policy_table(spark, odd), feed_jobs.RESTORE_POLICY_TABLE_SQL, odd)

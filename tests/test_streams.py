@@ -7,11 +7,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from annuitas.operators import feed as FO
 from annuitas.operators import portfolio as P
 from annuitas.operators import validation as V
 from annuitas.plans import feed as FD
 from annuitas.plans import loads as L
 from annuitas.plans import streams as ST
+from annuitas.sources.policy_book import PolicyBook
 from annuitas.sources.tables import create_database, read_table
 from annuitas.streaming import feed_stream as FS
 from tests.helpers import assert_same_rows, duck_rows
@@ -72,43 +74,45 @@ def test_validated_load_stream_matches_batch_load(spark, request, which, tmp_pat
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_upsert_stream_equals_batch_merge(spark, request, which, tmp_path, landing_run):
     base = request.getfixturevalue(which)
-    db = create_database(spark, str(tmp_path))
-    tables = FS.create_upsert_tables(spark, read_table(spark, base, "policies"), db, str(tmp_path / "t"))
-    landing_run(base, lambda s: FS.run_to_end(FS.start_upsert(s, tables, str(tmp_path / "ck"))))
-    assert_same_rows(FS.current_book(spark, tables), FD.MERGE_POLICY_FEED_SQL, base)
+    book, kpis = PolicyBook(spark, str(tmp_path / "book")), str(tmp_path / "kpis")
+    book.create(read_table(spark, base, "policies"))
+    landing_run(base, lambda s: FS.run_to_end(FS.start_upsert(s, book, kpis, str(tmp_path / "ck"), fold_after=2)))
+    assert_same_rows(book.rows(), FD.MERGE_POLICY_FEED_SQL, base)
+    assert_same_rows(book.rejects(), L.FEED_REJECTS_SQL, base)
     merged = FD.merge_policy_feed(spark, base)
     expected = [tuple(r) for r in P.portfolio_kpis(merged).collect()]
-    got = [tuple(r) for r in FS.current_kpis(spark, tables).collect()]
+    got = [tuple(r) for r in FS.current_kpis(spark, book, kpis).collect()]
     assert got[0][0] == expected[0][0]
     assert all(abs(a - b) < 1e-9 for a, b in zip(got[0][1:], expected[0][1:]))
 
 
 def test_figures_before_any_batch_are_those_of_the_starting_book(spark, sf001, tmp_path):
     book = read_table(spark, sf001, "policies")
-    tables = FS.create_upsert_tables(spark, book, create_database(spark, str(tmp_path / "db")), str(tmp_path / "t"))
-    assert FS.current_kpis(spark, tables).collect() == P.portfolio_kpis(book).collect()
+    started = PolicyBook(spark, str(tmp_path / "book"))
+    started.create(book)
+    assert FS.current_kpis(spark, started, str(tmp_path / "kpis")).collect() == P.portfolio_kpis(book).collect()
 
 
 def test_upsert_breaks_ties_by_record_id_in_any_batching(spark, sf001):
     one = V.accepted_records(read_table(spark, sf001, "policy_feed")).orderBy("record_id").limit(1)
     one = one.withColumn("record_id", F.lit(1).cast("long"))
     low, high = one.withColumn("age", F.lit(60)), one.withColumn("age", F.lit(50)).withColumn("record_id", F.lit(2).cast("long"))
-    start = FS.book_with_feed_key(read_table(spark, sf001, "policies").limit(0))
+    start = FO.book_with_feed_key(read_table(spark, sf001, "policies").limit(0))
     for batches in ([low, high], [high, low], [low.union(high)]):
         book = start
         for batch in batches:
-            book = FS.upsert_batch(book, batch)
+            book = FO.upsert_batch(book, batch)
         assert [r["age"] for r in book.collect()] == [50]
 
 
 def test_upsert_is_idempotent(spark, sf001):
-    book = FS.book_with_feed_key(read_table(spark, sf001, "policies"))
+    book = FO.book_with_feed_key(read_table(spark, sf001, "policies"))
     from annuitas.functions.text import file_business_date
     checked = V.check_lines(read_table(spark, sf001, "policy_feed"))
     records = (checked.where(V.is_accepted()).select(*V.FEED_META_COLUMNS, *V.typed_fields())
                .withColumn("business_date", file_business_date("file_name")))
-    once = FS.upsert_batch(book, records)
-    twice = FS.upsert_batch(once, records)
+    once = FO.upsert_batch(book, records)
+    twice = FO.upsert_batch(once, records)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
 
 
