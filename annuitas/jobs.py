@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annuitas.plans import actuarial, dashboard, feed, files, generation, loads, monitoring, quality, streams
+from annuitas.plans import actuarial, dashboard, experience, feed, files, generation, loads, monitoring, quality, streams
 
-_MODULES = (dashboard, loads, feed, quality, actuarial, files, monitoring, streams, generation)
+_MODULES = (dashboard, loads, feed, quality, actuarial, experience, files, monitoring, streams, generation)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -47,10 +47,9 @@ def duplicate_policy_ids(policies: DataFrame) -> DataFrame:
             .where(F.col("row_count") >= 2))
 
 
-def domain_violations(policies: DataFrame) -> DataFrame:
-    """One row per (table row, broken domain rule) with the offending value as text."""
+def _domain_rules() -> list[tuple[str, Column, Column]]:
     c = F.col
-    rules = [
+    return [
         ("gender_domain", ~c("gender").isin(CANONICAL_GENDERS), c("gender")),
         ("age_range", ~c("age").between(45, 80), c("age").cast("string")),
         ("deferral_domain", ~c("deferral_years").isin(CANONICAL_DEFERRALS), c("deferral_years").cast("string")),
@@ -61,7 +60,16 @@ def domain_violations(policies: DataFrame) -> DataFrame:
         ("start_date_invalid", iso_date("start_date").isNull(), c("start_date")),
         ("status_domain", ~c("status").isin(CANONICAL_STATUSES), c("status")),
     ]
-    return _explode_rules(policies, rules, ["policy_id"])
+
+
+def domain_violations(policies: DataFrame) -> DataFrame:
+    """One row per (table row, broken domain rule) with the offending value as text."""
+    return _explode_rules(policies, _domain_rules(), ["policy_id"])
+
+
+def broken_domain_rules() -> Column:
+    """Names of the domain rules that a policy row breaks, as an array."""
+    return F.array_compact(F.array(*(F.when(broken, name) for name, broken, _ in _domain_rules())))
 
 
 def _band_by(key: Column, bands: dict, fee: Column) -> Column:
@@ -115,6 +123,12 @@ def deferral_end_day(start_date: Column, deferral_years: Column) -> Column:
     return F.unix_date(iso_date(start_date)) + deferral_years.cast("bigint") * DAYS_PER_DEFERRAL_YEAR
 
 
+def status_as_of(as_of: Column) -> Column:
+    """Status of a policy row at a date; null if its start date is invalid."""
+    day = deferral_end_day(F.col("start_date"), F.col("deferral_years"))
+    return F.when(day.isNotNull(), F.when(day <= F.unix_date(as_of), "payout").otherwise("deferred"))
+
+
 def status_drift(policies: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recompute deferred/payout as of a date and flag rows whose stored status differs.
 
@@ -123,7 +137,7 @@ def status_drift(policies: DataFrame, as_of: dt.date | None = None) -> DataFrame
     as_of_col = F.lit(as_of) if as_of is not None else F.current_date()
     day = deferral_end_day(F.col("start_date"), F.col("deferral_years"))
     end = F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.cast("int")))
-    computed = F.when(day.isNotNull(), F.when(day <= F.unix_date(as_of_col), "payout").otherwise("deferred"))
+    computed = status_as_of(as_of_col)
     return policies.select("policy_id", "start_date", "deferral_years", end.alias("deferral_end"),
                            F.col("status").alias("stored_status"), computed.alias("computed_status"),
                            F.when(computed.isNotNull(), F.col("status") != computed).alias("changed"))

@@ -7,6 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annuitas.operators import development as D
 from annuitas.operators import feed as FD
 from annuitas.operators import validation as V
 from annuitas.plans.loads import ACCEPTED_FEED_RECORDS_SQL, FEED_REJECTS_SQL
@@ -55,6 +56,11 @@ def restore_policy_table(spark: SparkSession, base_dir: str, version: int = -1)
     return book.rows()
 
 
+def book_kpis_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures of the merged book at the end of each month that the feed covers."""
+    return D.book_kpis_by_month(read_table(spark, base_dir, "policies"), _feed(spark, base_dir))
+
+
 def feed_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each contract's latest accepted feed record with its business date, file and line."""
     return FD.latest_versions(_records(spark, base_dir))
@@ -130,6 +136,26 @@ SELECT * FROM policy_feed WHERE regexp_extract(file_name, '_([0-9]{6})', 1)
 RESTORE_POLICY_TABLE_SQL = (f"WITH earlier_feed AS ({_EARLIER_FEED_SQL}), merged AS ("
                             + MERGE_POLICY_FEED_SQL.replace("policy_feed", "earlier_feed") + ") SELECT * FROM merged")
 
+# The book is merged anew for every month end.
+BOOK_KPIS_BY_MONTH_SQL = f"""
+WITH records AS ({ACCEPTED_FEED_RECORDS_SQL}),
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
+  SELECT strptime(regexp_extract(file_name, '_([0-9]{{6}})', 1) || '01', '%Y%m%d') AS d FROM policy_feed)),
+months AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS m FROM span WHERE lo IS NOT NULL),
+latest AS (
+  SELECT * FROM months JOIN records ON date_trunc('month', business_date) <= m
+  QUALIFY row_number() OVER (PARTITION BY m, policy_id ORDER BY business_date DESC, line_number DESC, received_at DESC,
+                             file_name DESC, record_id DESC) = 1),
+book AS (
+  SELECT m, age, initial_value, status FROM latest
+  UNION ALL SELECT m, age, initial_value, status FROM months, policies
+  WHERE (m, policy_id) NOT IN (SELECT (m, policy_id) FROM latest))
+SELECT last_day(m) AS month_end, count(*)::BIGINT AS policy_count, sum(initial_value)::DECIMAL(25,2) AS total_initial_value,
+       sum(age)::DOUBLE / count(age) AS avg_age, sum(initial_value)::DOUBLE / count(initial_value) AS avg_initial_value,
+       count_if(status = 'deferred') * 100.0::DOUBLE / count(*) AS deferred_pct
+FROM book GROUP BY m
+"""
+
 FEED_FILE_REDELIVERIES_SQL = """
 WITH d AS (SELECT file_name, received_at, count(*) AS lines FROM policy_feed GROUP BY 1, 2),
 f AS (SELECT file_name, count(*)::BIGINT AS deliveries, min(received_at) AS first_received_at,

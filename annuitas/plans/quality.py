@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from annuitas.operators import assumptions as A
 from annuitas.operators import legacy as LG
 from annuitas.operators import quality as Q
+from annuitas.operators import repair as R
 from annuitas.session import new_work_dir
 from annuitas.sources.tables import create_database, read_table, repoint_table, write_version
 
@@ -44,6 +45,16 @@ def status_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.status_drift(_policies(spark, base_dir), STATUS_AS_OF)
 
 
+def clean_policy_book(spark: SparkSession, base_dir: str, as_of: str = STATUS_AS_OF.isoformat()) -> DataFrame:
+    """The repaired book with one row per contract, as a table; unusable rows go to a table beside it with reasons."""
+    location = new_work_dir(spark, "clean-book")
+    db = create_database(spark, location)
+    clean, apart = R.clean_and_set_apart(R.repair_policies(_policies(spark, base_dir), dt.date.fromisoformat(as_of)))
+    for name, rows in (("quarantined_policies", apart), ("clean_policies", clean)):
+        repoint_table(spark, f"{db}.{name}", rows.schema, write_version(rows, f"{location}/{name}"))
+    return spark.table(f"{db}.clean_policies")
+
+
 def legacy_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legacy rows that cannot be mapped onto the canonical columns, one row per problem."""
     return LG.legacy_rejects(read_table(spark, base_dir, "legacy_policies"))

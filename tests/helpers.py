@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["policies", "policy_feed", "legacy_policies", "market_returns", "mortality_rates"]
+TABLES = ["policies", "policy_feed", "legacy_policies", "market_returns", "mortality_rates", "surrenders",
+          "rider_offers"]
 
 
 def duck_rows(sql: str, base_dir: str):
