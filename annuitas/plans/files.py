@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from annuitas.operators import inference
 from annuitas.schema import POLICY_COLUMNS, POLICY_SCHEMA
 from annuitas.session import new_work_dir
-from annuitas.sources.csv_files import read_csv_typed, write_csv
+from annuitas.sources.csv_files import WRITE_OPTIONS, read_csv_typed, write_csv
 from annuitas.sources.paths import make_dirs
 from annuitas.plans.loads import LOADED_POLICIES_SQL, load_full_refresh
-from annuitas.sources.staging import read_staged, read_staged_as_feed, stage_files
+from annuitas.sources.staging import read_staged, read_staged_as_feed, stage_files, staged_data
 from annuitas.sources.tables import create_database
 from annuitas.sources.tables import read_table
 
@@ -39,13 +40,19 @@ def stage_policy_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, letting the reader infer each column's type (one extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    """Read CSV files with a header, and give each column the narrowest type that fits nearly all its values.
+
+    Repeated header lines are dropped. Values that don't fit are kept as text in the map ``misfits``.
+    """
+    text = spark.read.options(**WRITE_OPTIONS).csv(path)
+    columns = [c for c, kind in text.dtypes if kind == "string" and c != "file_name"]
+    lines = inference.without_header_lines(text, [c for c in columns if c != "line_number"])
+    return inference.typed(lines, inference.infer_types(lines, columns))
 
 
 def csv_scan_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged policy files read with a header and inferred column types."""
-    return scan_csv_inferred(spark, f"{_staged_target(spark, base_dir)}/data")
+    return scan_csv_inferred(spark, staged_data(_staged_target(spark, base_dir)))
 
 
 def load_staged_policy_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,9 +82,3 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
         fs.delete(dst, False)
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)

@@ -1,26 +1,22 @@
 """Publishing delivered policy files as CSV text under a ``data/`` staging folder.
 
-The latest delivery of each file name is kept. Rows are hash-partitioned by file name and sorted by
-line number inside each task, so every file is written by exactly one task as one CSV part; the part
-is then moved to ``data/<file_name>``. Reading a staged folder back takes each file whole (CSV in
-multi-line mode is not split), so a row's position in its file gives its line number.
+The latest delivery of each file name is kept. A staged file is a folder of CSV parts, so many tasks can write and read
+a large one. Its lines carry their line numbers, which gaps in a delivery therefore don't shift.
 """
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annuitas.schema import POLICY_COLUMNS
 from annuitas.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, restore_empty
-from annuitas.sources.paths import (list_dirs, list_files, make_dirs, path_exists, remove_own_folder,
-                                    replace_file)
+from annuitas.sources.paths import path_exists
 
 STAGED_FIELDS = POLICY_COLUMNS + ["extra_fields"]
+#: Lines of one file that are written together.
+PART_LINES = 200_000
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
@@ -29,44 +25,32 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return feed.join(last, ["file_name", "received_at"], "left_semi")
 
 
-def stage_files(spark: SparkSession, feed_path: str, target: str) -> list[str]:
+def stage_files(spark: SparkSession, feed_path: str, target: str, part_lines: int = PART_LINES) -> None:
     """Stage every delivered file under ``<target>/data/``; fails before writing if a location is missing.
 
-    Returns the staged file names. A staged file replaces an earlier staged copy of the same name.
+    A staged file replaces an earlier staged copy of the same name; other staged files stay.
     """
     if not path_exists(spark, feed_path):
         raise FileNotFoundError(f"feed not found: {feed_path}")
     if not path_exists(spark, target):
         raise FileNotFoundError(f"staging location not found: {target}")
-    feed = spark.read.parquet(feed_path)
-    lines = (latest_deliveries(feed)
-             .repartition("file_name")
-             .sortWithinPartitions("file_name", "line_number")
-             .select("file_name", *STAGED_FIELDS))
-    incoming = f"{target.rstrip('/')}/_incoming_{uuid.uuid4().hex}"
-    lines.write.mode("errorifexists").partitionBy("file_name").options(**WRITE_OPTIONS).csv(incoming)
-    data = f"{target.rstrip('/')}/data"
-    make_dirs(spark, data)
-    staged = []
-    for folder in list_dirs(spark, incoming):
-        name = unquote(folder.rstrip("/").rsplit("/", 1)[-1].split("=", 1)[1])
-        parts = list_files(spark, folder, ".csv")
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one CSV part for {name}, found {len(parts)}")
-        replace_file(spark, parts[0], f"{data}/{name}")
-        staged.append(name)
-    remove_own_folder(spark, incoming)
-    return staged
+    part = F.floor(F.col("line_number") / part_lines)
+    (latest_deliveries(spark.read.parquet(feed_path)).repartition("file_name", part)
+     .sortWithinPartitions("file_name", "line_number").select("file_name", "line_number", *STAGED_FIELDS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name")
+     .options(**WRITE_OPTIONS).csv(staged_data(target)))
+
+
+def staged_data(target: str) -> str:
+    """The folder of staged files in a staging location."""
+    return f"{target.rstrip('/')}/data"
 
 
 def _read_data_folder(spark: SparkSession, target: str) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in STAGED_FIELDS])
-    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(f"{target.rstrip('/')}/data")
-    tagged = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                        F.col("_metadata.file_modification_time").alias("received_at"),
-                        *restore_empty(STAGED_FIELDS), F.monotonically_increasing_id().alias("_seq"))
-    in_file = Window.partitionBy("file_name").orderBy("_seq")
-    return tagged.withColumn("line_number", (F.row_number().over(in_file) + 1).cast("long"))
+    columns = [("line_number", T.LongType()), *((c, T.StringType()) for c in (*STAGED_FIELDS, "file_name"))]
+    raw = spark.read.schema(T.StructType([T.StructField(*c) for c in columns])).options(**READ_OPTIONS).csv(staged_data(target))
+    return raw.select("file_name", "line_number", F.col("_metadata.file_modification_time").alias("received_at"),
+                      *restore_empty(STAGED_FIELDS))
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
