@@ -30,10 +30,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to show when there is no --output")
     run.add_argument("--param", action="append", default=[], help="parameter of the job, name=value")
-    load = sub.add_parser("load", help="replace a table with the valid lines of policy CSV files")
+    load = sub.add_parser("load", help="load the valid lines of policy CSV files into a table")
     load.add_argument("path", help="a CSV file with a header and 16 columns, or a folder of them")
     load.add_argument("--table", required=True, help="catalog table; failed fields go to <table>_rejects")
     load.add_argument("--location", required=True, help="folder that gets the tables' data")
+    load.add_argument("--mode", default="replace", choices=["replace", "append"])
     for command in (run, load):
         command.add_argument("--master", help="Spark master; spark-submit decides when omitted")
         command.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
@@ -47,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     conf = dict(item.split("=", 1) for item in args.conf)
     if args.command == "load":
-        print(load_csv_folder(build_session("annuitas-load", args.master, conf), args.path, args.table, args.location))
+        session = build_session("annuitas-load", args.master, conf)
+        print(load_csv_folder(session, args.path, args.table, args.location, args.mode))
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m annuitas list'")
