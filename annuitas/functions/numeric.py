@@ -22,11 +22,6 @@ def half_even_ratio(numerator: Column, denominator: Column, places: int = 2) ->
     return F.when(denominator > 0, (quotient + bump).cast("double") / F.lit(float(scale)))
 
 
-def round_half_away(c: Column, scale: int) -> Column:
-    """Round a decimal to ``scale`` places with halves away from zero (Spark's ``round``)."""
-    return F.round(c, scale)
-
-
 def mean(c: Column) -> Column:
     """Plain mean as a double: exact sum, then one division; null when there are no values."""
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))

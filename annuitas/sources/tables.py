@@ -62,13 +62,6 @@ def repoint_table(spark: SparkSession, name: str, schema: T.StructType, path: st
         spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> str:
-    """Write ``df`` to a new version folder, then re-point ``name`` at it. Returns the folder."""
-    path = write_version(df, location)
-    repoint_table(spark, name, df.schema, path)
-    return path
-
-
 def append_to_table(df: DataFrame, name: str) -> None:
     """Append rows to an existing catalog table; existing files are not touched."""
     df.write.insertInto(name, overwrite=False)
