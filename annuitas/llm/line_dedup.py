@@ -34,28 +34,27 @@ def _spaced(text: Column) -> Column:
     return F.when(text.rlike(OTHER_SPACE), F.regexp_replace(text, OTHER_SPACE, " ")).otherwise(text)
 
 
-def _lines(docs: DataFrame, id_column: str, text_column: str, only: str | None = None) -> DataFrame:
-    """Lines that aren't blank with the words' hashes: doc, line (from 0), words. White space separates words.
+def _lines(docs: DataFrame, only: str | None = None) -> DataFrame:
+    """Lines of (doc, text) that aren't blank with the words' hashes: doc, line (from 0), words. White space separates words.
 
     ``only`` names a column with the places of the lines to return; by default all are.
     """
     words = F.transform(F.split(F.lower("text"), " "), lambda w: F.xxhash64(w))
     asked = [F.col(only).alias("asked")] if only else []
-    lines = (docs.where(F.col(id_column).isNotNull())
-             .select(F.col(id_column).alias("doc"),
-                     F.posexplode(F.split(_spaced(F.col(text_column)), "\n")).alias("line", "text"), *asked))
+    lines = (docs.where("doc IS NOT NULL")
+             .select("doc", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line", "text"), *asked))
     if only:
         lines = lines.where(F.array_contains("asked", F.col("line")))
     return (lines.where(F.col("text").rlike("[^ ]"))
             .select("doc", "line", F.array_remove(words, F.xxhash64(F.lit(""))).alias("words")))
 
 
-def _rarity_ranks(docs: DataFrame, text_column: str) -> Column:
+def _rarity_ranks(docs: DataFrame) -> Column:
     """For each cell of words, its place when cells are ordered by how often their words stand in the corpus.
 
     Places are spaced so that a 32-bit hash can be added to each without reaching the next.
     """
-    text = F.replace(F.lower(_spaced(F.col(text_column))), F.lit("\n"), F.lit(" "))
+    text = F.replace(F.lower(_spaced(F.col("text"))), F.lit("\n"), F.lit(" "))
     words = docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
     counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count().collect()  # a row per cell
     order = {row["cell"]: rank for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["cell"])), 1)}
@@ -141,26 +140,25 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                         shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Places (doc, line) of all lines that repeat an earlier one; see ``remove_repeated_lines``."""
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, id_column, text_column)
+    docs = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     key = F.xxhash64("words").alias("key")
     rarest = F.transform(F.slice("codes", 1, _n_rarest(percent)), lambda c: (c.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
     # a column of its own lets Spark sort the codes in compiled code
-    codes = F.sort_array(_shingles(shingle_words, _rarity_ranks(docs, text_column))).alias("codes")
-    heads = (lines.select(key, F.struct("doc", "line").alias("place"), codes)
+    codes = F.sort_array(_shingles(shingle_words, _rarity_ranks(docs))).alias("codes")
+    heads = (_lines(docs).select(key, F.struct("doc", "line").alias("place"), codes)
              .select("key", "place", F.size("codes").alias("size"), rarest.alias("prefix")).checkpoint())
-    distinct = heads.groupBy("key").agg(F.min("place").alias("place"))
 
-    # only shingles that different lines share go on, so that most never travel with their lines' details
-    shared = (heads.select(F.explode("prefix").alias("shingle"), F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).alias("k"))
-              .groupBy("shingle").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low != high").select("shingle"))
-    postings = (heads.select("key", "size", F.posexplode("prefix").alias("at", "shingle")).join(shared, "shingle")
-                .distinct().join(distinct, "key").checkpoint())
+    # the lines' details follow only for shingles that different lines share, which are few
+    shared = counted_side(heads.select(F.explode("prefix").alias("shingle"), F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("k"))
+                          .groupBy("shingle").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low != high").select("shingle"))
+    postings = (heads.select("key", "place", "size", F.posexplode("prefix").alias("at", "shingle")).join(shared, "shingle")
+                .groupBy("shingle", "key").agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("at").alias("at"))
+                .checkpoint())
 
     def full_sets(places: DataFrame) -> DataFrame:
         """Full sets are made again for the lines to compare only, each at its first place."""
         asked = counted_side(places.groupBy("doc").agg(F.collect_set("line").alias("asked")))
-        holders = docs.join(asked, docs[id_column] == asked["doc"]).select(id_column, text_column, "asked")
-        return (_lines(holders, id_column, text_column, "asked")
+        return (_lines(docs.join(asked, "doc"), "asked")
                 .select(key, _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
 
     members = _unsettled(postings.withColumn("similar", F.lit(False)))
@@ -179,9 +177,10 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         similar = similar.union(found)
         members = _left_over(members, hubs, found, most)
         most *= GROUP
-    # stored, so that the next join reads two plain shuffles and Spark can split a line that stands very often
-    kept = distinct.withColumnRenamed("place", "first").join(similar, "key", "left").checkpoint()
-    return (heads.select("key", "place").join(kept, "key")
+    # lines that stand once and have no similar one take no part in the last join
+    copied = (heads.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+              .join(similar, "key", "left").where(F.col("similar") | (F.col("first") != F.col("last"))))
+    return (heads.select("key", "place").join(counted_side(copied), "key")
             .where(F.col("similar") | (F.col("place") != F.col("first"))).select("place.*"))
 
 

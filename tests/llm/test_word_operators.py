@@ -162,6 +162,36 @@ def test_lines_are_compared_with_all_that_share_a_rare_passage(make_docs, monkey
     assert {r["doc_id"] for r in out if r["n_removed_lines"]} == {5}
 
 
+def repeated_lines(docs):
+    """Places of the lines that equal an earlier one or share enough of its shingles, by comparing all pairs."""
+    seen, repeated = [], set()
+    for doc, text in sorted(docs):
+        for at, line in enumerate((text or "").split("\n")):
+            own = line.lower().split()
+            shingles = {tuple(own[k:k + 5]) for k in range(len(own) - 4)}
+            if any(own == other or (shingles and 100 * len(shingles & held) >= 80 * len(shingles | held)) for other, held in seen):
+                repeated.add((doc, at))
+            if own:
+                seen.append((own, shingles))
+    return repeated
+
+
+def test_repeated_lines_are_those_of_comparing_all_pairs(spark, make_docs):
+    chance = random.Random(11)
+    lines = [chance.choices(VOCABULARY, k=chance.randint(1, 60)) for _ in range(60)]
+    for _ in range(240):  # copies of copies, with a word or two changed
+        own = list(chance.choice(lines))
+        for _ in range(chance.randint(0, 2)):
+            own[chance.randrange(len(own))] = chance.choice(["new", "other", "Cat"])
+        lines.append(own)
+    chance.shuffle(lines)
+    rows = [(k, "\n".join(" ".join(x) for x in lines[3 * k:3 * k + 3])) for k in range(100)]
+    docs = make_docs(*rows).withColumnsRenamed({"id": "asked", "line": "doc"})
+    got = line_dedup.find_repeated_lines(docs).collect()
+    assert sorted(map(tuple, got)) == sorted(repeated_lines(rows))
+    assert line_dedup.remove_repeated_lines(docs).agg({"n_removed_lines": "sum"}).first()[0] == len(got)
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(make_docs):
     rows = [(1, "Contents\n\n漢字の行\na\tb\tc\td\te\tf"), (2, "contents \n\n漢字の行\na b\u3000c d e f\nContents page")]
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(make_docs(*rows)).collect()}
