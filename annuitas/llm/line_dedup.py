@@ -130,7 +130,7 @@ def _n_rarest(percent: int) -> Column:
 def _by_own_frequency(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of every set, ordered by how many of the sets hold them: key, size, at, shingle."""
     each = sets.select("key", F.explode("set").alias("shingle"))
-    codes = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("codes")
+    codes = F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("codes")  # a set, as a line may be given twice
     return (each.join(each.groupBy("shingle").count(), "shingle").groupBy("key").agg(codes)
             .select("key", F.size("codes").alias("size"), F.posexplode(F.slice("codes", 1, _n_rarest(percent))).alias("at", "code"))
             .select("key", "size", "at", "code.shingle"))
@@ -159,7 +159,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         """Full sets are made again for the lines to compare only, each at its first place."""
         asked = counted_side(places.groupBy("doc").agg(F.collect_set("line").alias("asked")))
         return (_lines(docs.join(asked, "doc"), "asked")
-                .select(key, _shingles(shingle_words).alias("set")).dropDuplicates(["key"]).checkpoint())
+                .select(key, _shingles(shingle_words).alias("set")).checkpoint())
 
     members = _unsettled(postings.withColumn("similar", F.lit(False)))
     hubs = _hubs(members, 1).checkpoint()

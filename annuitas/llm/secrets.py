@@ -9,6 +9,7 @@ runs on built-in functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,28 +42,66 @@ MARGIN = 0.5
 SAMPLE_DOCUMENTS = 20_000
 
 _MARK, _OTHER = "\ue000", "\ue001"
+_FAR = 2**31 - 1
+_BLOCK = 128
 _ASCII = 128
 _ALPHABET = 66
 
 
+def _running(values: Column, join: Callable[[Column, Column], Column], zero: Column) -> Column:
+    """For each value, all values up to it joined, such as running sums.
+
+    Arrays are copied when they grow, so they grow in blocks only; long ones then take no more time a value.
+    """
+    def within(value: Column, block: Column) -> Column:
+        places = F.sequence(block * _BLOCK, F.least(F.size(value), (block + 1) * _BLOCK) - 1)
+        return F.aggregate(places, F.expr("cast(array() as array<int>)"), lambda done, at: F.concat(
+            done, F.array(join(F.coalesce(F.get(done, F.size(done) - 1), zero), F.get(value, at)))))
+
+    def joined(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(zero).cast("array<int>"), lambda done, block: F.concat(
+            done, F.array(join(F.element_at(done, -1), F.element_at(block, -1)))))
+        return bind(before, lambda b: F.flatten(F.transform(blocks, lambda block, at: F.transform(
+            block, lambda value: join(F.get(b, at), value)))))
+
+    return bind(values, lambda v: F.when(F.size(v) > 0, bind(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(v) - 1) / _BLOCK).cast("int")), lambda block: within(v, block)), joined))
+        .otherwise(F.expr("cast(array() as array<int>)")))
+
+
 def matches(text: Column, regex: str) -> Column:
     """All leftmost matches that don't overlap: start, end (exclusive, in characters) and found."""
     def locate(parts: Column) -> Column:
-        nothing = F.expr("cast(array() as array<struct<start:int,end:int,found:string>>)")
-        walked = F.aggregate(
-            parts, F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), nothing.alias("spans")),
-            lambda done, part: F.struct(
-                (done["at"] + F.length(part)).alias("at"), (~done["inside"]).alias("inside"),
-                F.when(done["inside"], F.concat(done["spans"], F.array(F.struct(
-                    done["at"].alias("start"), (done["at"] + F.length(part)).alias("end"), part.alias("found")))))
-                .otherwise(done["spans"]).alias("spans")))
-        return walked["spans"]
+        ends = _running(F.transform(parts, F.length), lambda a, b: a + b, F.lit(0))
+        spans = bind(ends, lambda end: F.transform(parts, lambda part, at: F.struct(
+            (F.get(end, at) - F.length(part)).alias("start"), F.get(end, at).alias("end"), part.alias("found"))))
+        return F.filter(spans, lambda _, at: at % 2 == 1)  # every second part stands between two marks
 
     marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_OTHER)), f"(?:{regex})", f"{_MARK}$0{_MARK}")
     return F.when(text.rlike(regex), bind(F.split(marked, _MARK), locate)).otherwise(
         F.expr("cast(array() as array<struct<start:int,end:int,found:string>>)"))
 
 
+def _apart(tokens: Column, spans: Column) -> Column:
+    """The tokens that overlap none of the spans."""
+    def place(x: Column, token: bool) -> Column:
+        return F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(token).alias("token"), x["found"].alias("found"))
+
+    def sweep(both: Column) -> Column:
+        ends = F.transform(both, lambda x: F.when(x["token"], 0).otherwise(x["end"]))
+        starts = F.transform(F.reverse(both), lambda x: F.when(x["token"], _FAR).otherwise(x["start"]))
+        last_end = _running(ends, F.greatest, F.lit(0))
+        next_start = F.reverse(_running(starts, F.least, F.lit(_FAR)))
+        return bind(F.struct(last_end.alias("last_end"), next_start.alias("next_start")), lambda known: F.filter(
+            both, lambda x, at: x["token"] & (F.get(known["last_end"], at) <= x["start"])
+            & (F.get(known["next_start"], at) >= x["end"])))
+
+    both = F.sort_array(F.concat(F.transform(spans, lambda x: place(x, False)), F.transform(tokens, lambda x: place(x, True))))
+    free = F.transform(bind(both, sweep), lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), x["found"].alias("found")))
+    return F.when((F.size(spans) == 0) | (F.size(tokens) == 0), tokens).otherwise(free)
+
+
 def known_secrets(text: Column, pattern: Pattern) -> Column:
     """Matches of a credential pattern that are long enough."""
     return F.filter(matches(text, pattern.regex), lambda m: (
@@ -127,12 +166,10 @@ def find_secrets(docs: DataFrame, ratios: Column, id_column: str = "doc_id", tex
     def is_random(token: Column) -> Column:
         steps = _steps(token["found"])
         score = F.aggregate(steps, F.lit(0.0), lambda total, s: total + F.coalesce(F.get(ratios, s), F.lit(0.0)))
-        covered = F.lit(False)
-        for pattern in PATTERNS:
-            covered = covered | F.exists(pattern.kind, lambda m: (m["start"] < token["end"]) & (token["start"] < m["end"]))
-        return ~covered & (score > MARGIN * (F.length(token["found"]) - 1))
+        return score > MARGIN * (F.length(token["found"]) - 1)
 
-    return known.select(id_column, *(p.kind for p in PATTERNS), F.filter("tokens", is_random).alias(RANDOM))
+    free = _apart(F.col("tokens"), F.concat(*(p.kind for p in PATTERNS)))
+    return known.select(id_column, *(p.kind for p in PATTERNS), F.filter(free, is_random).alias(RANDOM))
 
 
 def span_list(*kinds: str) -> Column:
