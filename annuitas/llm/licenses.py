@@ -3,7 +3,8 @@
 Both sides are sets of words in one global order, rarest in the corpus first. A block can reach a
 template's containment threshold only if it holds one of the template's rarest words (prefix filter),
 enough template words at all (length filter), and enough of them still ahead at each step of the merge
-(positional filter). Blocks overlap, so every stretch as long as the longest template lies in one.
+(positional filter). Blocks are a little longer than their template and overlap, so every stretch as long as
+the template lies in one. Words that tell licenses apart must also stand together, such as version numbers.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from annuitas.llm.words import ALPHANUMERIC, Words, hash_words, scan, slices
 
 @dataclass(frozen=True)
 class Template:
-    """A license wording. With ``verbatim`` its words must also stand consecutively."""
+    """A license wording. With ``verbatim`` its words must also stand consecutively, else only each of ``together``."""
 
     label: str
     text: str
     containment: float = 0.8
     verbatim: bool = False
+    together: tuple[str, ...] = ()
 
 
 #: Short notices that name a license, and opening or defining passages of common public licenses.
@@ -35,8 +37,12 @@ TEMPLATES = (
     Template("mit", "under the mit license", 1.0, verbatim=True),
     Template("apache-2", "apache license version 2", 1.0, verbatim=True),
     Template("cc-by-nc", "cc by nc", 1.0, verbatim=True),
-    Template("gpl-3", "licensed under the gnu general public license version 3", 0.85),
-    Template("lgpl", "licensed under the gnu lesser general public license", 0.95),
+    Template("gpl-2", "licensed under the gnu general public license version 2", 0.85,
+             together=("gnu general public license", "version 2")),
+    Template("gpl-3", "licensed under the gnu general public license version 3", 0.85,
+             together=("gnu general public license", "version 3")),
+    Template("lgpl", "licensed under the gnu lesser general public license", 0.85,
+             together=("gnu lesser general public license",)),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
                     "and associated documentation files to deal in the software without restriction"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
@@ -45,7 +51,11 @@ TEMPLATES = (
                          "the license at http www apache org licenses license 2 0"),
     Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the "
-                    "gnu general public license as published by the free software foundation"),
+                    "gnu general public license as published by the free software foundation",
+             together=("gnu general public license",)),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the "
+                     "gnu lesser general public license as published by the free software foundation",
+             together=("gnu lesser general public license",)),
 )
 
 
@@ -58,6 +68,8 @@ class _Wanted:
     need: int             #: words that a block must share
     prefix: np.ndarray    #: one of these is in every block that shares enough
     phrase: np.ndarray    #: word hashes in text order
+    together: list[np.ndarray]  #: word hashes of the runs that must stand in the block
+    stride: int           #: words from the start of one block to the next
 
 
 class _Index:
@@ -74,8 +86,8 @@ class _Index:
         for template, phrase in zip(templates, hashes):
             ranks = np.unique(self.rank[np.searchsorted(vocabulary, phrase)])
             need = max(1, math.ceil(template.containment * len(ranks) - 1e-9))
-            self.wanted.append(_Wanted(template, ranks, need, ranks[:len(ranks) - need + 1], phrase))
-        self.stride = max(map(len, hashes))
+            self.wanted.append(_Wanted(template, ranks, need, ranks[:len(ranks) - need + 1], phrase,
+                                       [hash_words(t.split()) for t in template.together], -(-len(phrase) // 4)))
 
 
 def vocabulary_hits(found: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,24 +115,51 @@ def shared_words(block: np.ndarray, template: np.ndarray, need: int) -> int:
     return shared if shared >= need else 0
 
 
+def _places(found: Words, phrase: np.ndarray, first: int, end: int) -> np.ndarray:
+    """Words from ``first`` on where the phrase stands, before ``end``."""
+    stands = np.ones(max(0, end - first - len(phrase) + 1), dtype=bool)
+    for k, word in enumerate(phrase):
+        stands &= found.hash[first + k:first + k + len(stands)] == word
+    return first + np.flatnonzero(stands)
+
+
+def _blocks(found: Words, wanted: _Wanted, at: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Blocks with one of the template's rarest words and enough of its words: (text, first word, end word) each."""
+    own = at[np.isin(ranks, wanted.ranks)]
+    rare = at[np.isin(ranks, wanted.prefix)]
+    size = len(wanted.phrase) + wanted.stride
+    text = found.text[rare]
+    last = (rare - found.first[text]) // wanted.stride
+    block = np.maximum(last[:, None] - np.arange(-(-size // wanted.stride)), 0)
+    first = found.first[text][:, None] + block * wanted.stride
+    end = np.minimum(first + size, found.first[text + 1][:, None])
+    enough = np.searchsorted(own, end) - np.searchsorted(own, first) >= wanted.need
+    text = np.broadcast_to(text[:, None], first.shape)
+    return np.unique(np.stack([text[enough], first[enough], end[enough]], axis=1), axis=0)
+
+
 def _block_matches(found: Words, index: _Index) -> Iterator[tuple[int, _Wanted, float, int, int]]:
-    """Blocks that reach a template's threshold: (text, template, containment, first word, end word)."""
+    """Blocks that reach a template's threshold: (text, template, containment, first word, end word).
+
+    Of blocks that overlap only the first best one is given, but all of them for verbatim templates.
+    """
     at, place = vocabulary_hits(found, index.vocabulary)
-    ranks, text = index.rank[place], found.text[at]
+    ranks = index.rank[place]
     for wanted in index.wanted:
-        rare = at[np.isin(ranks, wanted.prefix)]
-        blocks = (rare - found.first[found.text[rare]]) // index.stride
-        pairs = np.unique(np.stack([np.repeat(found.text[rare], 2),
-                                    np.maximum(np.stack([blocks - 1, blocks], axis=1).ravel(), 0)]), axis=1)
-        for row, block in pairs.T.tolist():
-            first = int(found.first[row]) + block * index.stride
-            end = min(first + 2 * index.stride, int(found.first[row + 1]))
+        best = None
+        for row, first, end in _blocks(found, wanted, at, ranks).tolist():
             own = np.unique(ranks[np.searchsorted(at, first):np.searchsorted(at, end)])
-            if len(own) < wanted.need:
-                continue
             shared = shared_words(own.tolist(), wanted.ranks.tolist(), wanted.need)
-            if shared:
-                yield row, wanted, shared / len(wanted.ranks), first, end
+            if not shared or not all(len(_places(found, run, first, end)) for run in wanted.together):
+                continue
+            match = row, wanted, shared / len(wanted.ranks), first, end
+            if best and (wanted.template.verbatim or first >= best[4]):
+                yield best
+                best = None
+            if not best or match[2] > best[2]:
+                best = match
+        if best:
+            yield best
 
 
 def _scanner(index: _Index):
@@ -137,12 +176,8 @@ def _scanner(index: _Index):
                         blocks[row].append({"label": label, "first": first - start, "last": end - 1 - start,
                                             "containment": score})
                         continue
-                    size = len(wanted.phrase)
-                    stands = np.ones(max(0, end - first - size + 1), dtype=bool)
-                    for k, word in enumerate(wanted.phrase):
-                        stands &= found.hash[first + k:first + k + len(stands)] == word
-                    for k in np.flatnonzero(stands).tolist():
-                        notices[row][(first + k - int(found.first[row]), label)] = True
+                    for at in _places(found, wanted.phrase, first, end).tolist():
+                        notices[row][(at - int(found.first[row]), label)] = True
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id"), pa.array(found.counts),
                      pa.array([[{"label": label, "first": at} for at, label in sorted(x)] for x in notices],

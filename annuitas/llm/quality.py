@@ -15,13 +15,24 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 3
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages in Latin script: English, German, French, Spanish, Italian, Portuguese,
+#: Dutch, Swedish, Polish, Czech, Turkish and Indonesian.
 STOP_WORDS = (
     "the of and to in a is that for it as was with on are by this be at or from "
     "der die das und zu den von mit ist des im nicht ein eine auf für "
     "le la les de et un une en que qui est du dans pour au "
-    "el los las y del se por con una no su al es"
+    "el los las y del se por con una no su al es "
+    "il lo gli di che è per non sono della nel "
+    "o os as e do da em um uma não com para "
+    "het een van en dat niet op zijn met voor "
+    "och att det som på är av för inte med "
+    "w i z na się nie jest do że od "
+    "a v je že se na ve pro jsou "
+    "ve bir bu için ile da de çok "
+    "yang dan di dari untuk dengan ini itu"
 ).split()
+#: Words in Latin script take fewer bytes a character in UTF-8. No stop words are known for other scripts.
+LATIN_BYTES = 1.5
 
 
 class Rule(NamedTuple):
@@ -41,12 +52,13 @@ RULES = (
     Rule("dup_line_share", high=0.5),
 )
 
-#: Measures as functions of the counted columns; empty texts have no shares, which fail no rule.
+#: Measures as functions of the counted columns; empty texts and unknown scripts have no such shares, which fails no rule.
 MEASURES: dict[str, Callable[[], Column]] = {
     "n_words": lambda: F.col("n_words"),
     "mean_word_chars": lambda: F.try_divide("word_chars", "n_words"),
     "symbol_ratio": lambda: F.try_divide("n_symbols", "n_words"),
-    "stop_word_share": lambda: F.try_divide("n_stop_words", "n_words"),
+    "stop_word_share": lambda: F.when(F.col("word_bytes") <= LATIN_BYTES * F.col("word_chars"),
+                                      F.try_divide("n_stop_words", "n_words")),
     "dup_line_share": lambda: F.try_divide("n_dup_lines", "n_lines"),
     "repeat_word_share": lambda: F.try_divide("n_repeat_words", "n_words"),
 }
@@ -97,6 +109,7 @@ def word_counts(text: Column) -> Column:
     """What the rules count in the words of a text, as a struct."""
     return bind(F.array_remove(F.split(text, SPACES), ""), lambda words: F.struct(
         F.size(words).alias("n_words"), F.length(F.array_join(words, "")).alias("word_chars"),
+        F.octet_length(F.array_join(words, "")).alias("word_bytes"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
         repeated_words(words).alias("n_repeat_words")))
 
@@ -116,7 +129,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     an earlier one. A null or empty text has no words and fails for its length. Repeated rows are judged
     one by one; other columns are not read.
     """
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words", "word_bytes")
     text = F.coalesce(F.col(text_column), F.lit(""))
     n_symbols = F.size(F.split(text, r"[#*$%&|<>]")) - 1
     counted = (docs.select(F.col(id_column).alias("id"), word_counts(text).alias("of_words"),

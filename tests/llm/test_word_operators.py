@@ -77,6 +77,40 @@ def test_license_notices_and_wordings(make_docs):
     assert {b["label"] for b in found[7]["blocks"]} == {"gpl-3"}
 
 
+def test_licenses_that_differ_in_a_word_are_told_apart(make_docs):
+    gpl = "This file is licensed under the GNU General Public License, version {}. " + "More text follows here. " * 9
+    scattered = " and quite some other words come here ".join("licensed under the gnu general public license version 3".split())
+    notice = next(t.text for t in licenses.TEMPLATES if t.text.startswith("this library"))
+    rows = [(1, gpl.format(2)), (2, gpl.format(3)), (3, gpl.format(3).replace("General", "Lesser General")), (4, scattered),
+            (5, "so " * 500 + notice), (6, "Version 3 of the GNU General Public License; licensed under the same")]
+    found = {r["doc_id"]: [b["label"] for b in r["blocks"]] for r in licenses.scan_licenses(make_docs(*rows)).collect()}
+    assert found == {1: ["gpl-2"], 2: ["gpl-3"], 3: ["lgpl"], 4: [], 5: ["lgpl"], 6: ["gpl-3"]}
+
+
+def test_every_wording_is_found_wherever_a_stretch_of_its_length_holds_enough(make_docs):
+    chance = random.Random(12)
+    rows, want = [], {}
+    for template in licenses.TEMPLATES:
+        for at in range(0, 90, 7):
+            own = template.text.split()
+            spare = [w for w in dict.fromkeys(own) if not any(w in run.split() for run in template.together)]
+            allowed = len(set(own)) - -(-len(set(own)) * template.containment // 1)
+            gone = chance.sample(spare, int(allowed))
+            text = chance.choices(["sky", "blue", "rain"], k=at) + ["x" if w in gone else w for w in own] + ["end"] * (at % 50)
+            want[len(rows)] = template.label
+            rows.append((len(rows), " ".join(text)))
+    for r in licenses.scan_licenses(make_docs(*rows)).collect():
+        assert want[r["doc_id"]] in {x["label"] for x in (*r["blocks"], *r["notices"])}, rows[r["doc_id"]]
+
+
+def test_other_scripts_need_no_stop_words(make_docs):
+    letters = "абвгдежзиклмнопрст"
+    words = [f"{a}{b}{c}" for a in letters for b in letters[:4] for c in letters[4:7]]
+    latin = [f"{a}{b}zqx" for a in "bcdfghjklm" for b in "npqrstvwxz"]
+    got = {r["doc_id"]: r["kept"] for r in quality.judge_quality(make_docs((1, " ".join(words)), (2, " ".join(latin)))).collect()}
+    assert got == {1: True, 2: False}
+
+
 def test_quality_counts(make_docs):
     rows = texts(3, 40) + [(90, "a b c a b c a b # $|\nx y\n x y\nx y"), (91, "z " * 40)]
     for r in quality.judge_quality(make_docs(*rows)).collect():
