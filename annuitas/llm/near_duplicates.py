@@ -6,6 +6,7 @@ often as the sets overlap, so documents that agree on a whole band of registers
 Candidates are compared by the joint likelihood of their registers, and those that may reach the
 threshold are confirmed on their full shingle sets.
 
+Sets whose sizes alone rule out a link aren't compared.
 A band shared by many documents doesn't lead to all their pairs: in each round its members are compared
 with a few hubs, those that share bands with the most other documents. Hubs then leave the band, and
 members that are linked already aren't compared. Rounds take ever more hubs and end when no band has members
@@ -185,25 +186,29 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
 
 
 def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """Members of the bands that more than one node falls in, with the node's number of band mates."""
+    """Members of the bands that more than one node falls in, with the node's set size and number of band mates."""
     node_type = nodes.schema["node"].dataType.simpleString()
     members = nodes.mapInArrow(_band_keys, f"node {node_type}, band long")
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, "band").checkpoint()
-    return members.join(members.groupBy("node").agg(F.sum("size").alias("ties")), "node")
+    ties = members.groupBy("node").agg(F.sum("size").alias("ties"))
+    return members.join(ties.join(nodes.select("node", "n_shingles"), "node"), "node")
 
 
 def _hubs(members: DataFrame, most: int) -> DataFrame:
     """Per band up to ``most`` members with many band mates, and their components; all members of a band that has no more."""
     slot = F.when(F.col("size") <= most, F.xxhash64("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(most)))
-    best = F.min(F.struct(-F.col("ties"), "node", "component"))
+    best = F.min(F.struct(-F.col("ties"), "node", "component", "n_shingles"))
     return members.groupBy("band", slot.alias("slot")).agg(best.alias("best")).select(
-        "band", F.col("best.node").alias("hub"), F.col("best.component").alias("hub_component"))
+        "band", F.col("best.node").alias("hub"), F.col("best.component").alias("hub_component"),
+        F.col("best.n_shingles").alias("hub_shingles"))
 
 
-def _hub_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Every hub with the members of its band that aren't in its component yet."""
+def _hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Every hub with the members of its band that aren't in its component yet and whose sets are of a similar size."""
+    sizes = "n_shingles", "hub_shingles"
     return (members.join(hubs, "band").where("component != hub_component")
+            .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
@@ -240,7 +245,7 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     links, most = None, 1
     while links is None or not members.isEmpty():
         hubs = _hubs(members, most).checkpoint()
-        more = _confirmed(_hub_pairs(members, hubs), nodes, node_texts, shingle_words, percent).checkpoint()
+        more = _confirmed(_hub_pairs(members, hubs, percent), nodes, node_texts, shingle_words, percent).checkpoint()
         links = more if links is None else links.union(more)
         found = connected_components(links)
         members = _still_apart(members, hubs, found)
