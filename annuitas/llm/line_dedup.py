@@ -1,9 +1,11 @@
 """Removal of repeated lines as an exact set-similarity join, with built-in functions only.
 
-A line is the set of its word shingles, ordered by rarity: a shingle is as rare as its first word in the
-corpus. Two lines can reach the similarity threshold only if they share one of their rarest shingles
-(prefix filter), are of similar length (length filter), and have enough shingles left from the shared one
-on (positional filter). Lines that pass are compared on their full sets, and the later one is removed.
+A line is the set of its word shingles, ordered by the rarest pair of neighbouring words in each, by
+their first word. Two lines can
+reach the similarity threshold only if they share one of their rarest shingles (prefix filter), are of similar
+length (length filter), and have enough shingles left from the shared one on (positional filter). Shingles that
+overlap mostly have the same rarest pair, so a line is known by these pairs, which are far fewer. Lines that pass
+are compared on their full sets, and the later one is removed.
 
 Equal lines are one from the start. Where few lines share a rare shingle, all of them are compared. Where many
 do, each is first compared with the earliest. Those lines are then ordered anew, by how many of them share each
@@ -17,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annuitas.llm.joins import counted_side
-from annuitas.session import ensure_checkpoint_dir
+from annuitas.session import ensure_checkpoint_dir, new_work_dir
 
 #: Word frequencies are counted in this many cells, which bounds the table that orders the shingles.
-CELLS = 4096
+CELLS = 1 << 16
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: Up to so many lines that share a rare shingle are all compared at once; each round takes this many times more.
@@ -49,16 +51,20 @@ def _lines(docs: DataFrame, only: str | None = None) -> DataFrame:
             .select("doc", "line", F.array_remove(words, F.xxhash64(F.lit(""))).alias("words")))
 
 
-def _rarity_ranks(docs: DataFrame) -> Column:
-    """For each cell of words, its place when cells are ordered by how often their words stand in the corpus.
+def _words(docs: DataFrame) -> DataFrame:
+    """Hashes of all words of (doc, text), a row each."""
+    text = F.replace(F.lower(_spaced(F.col("text"))), F.lit("\n"), F.lit(" "))
+    return docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''").select(F.xxhash64("word").alias("word"))
+
+
+def _rarity_ranks(words: DataFrame) -> Column:
+    """For each cell of words, its place when cells are ordered by how often their words stand in the texts.
 
-    Places are spaced so that a 32-bit hash can be added to each without reaching the next.
+    64 neighbours share a place, which keeps the table short.
     """
-    text = F.replace(F.lower(_spaced(F.col("text"))), F.lit("\n"), F.lit(" "))
-    words = docs.select(F.explode(F.split(text, " ")).alias("word")).where("word != ''")
-    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count().collect()  # a row per cell
+    counts = words.groupBy(_cell(F.col("word")).alias("cell")).count().collect()  # a row per cell
     order = {row["cell"]: rank for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["cell"])), 1)}
-    ranks = ",".join(str((order.get(cell, 0) << 32) + (1 << 31)) for cell in range(CELLS))
+    ranks = ",".join(str(order.get(cell, 0) // 64) for cell in range(CELLS))
     return F.split(F.lit(ranks), ",").cast("array<bigint>")  # folded to a constant when the query is planned
 
 
@@ -66,18 +72,51 @@ def _cell(word: Column) -> Column:
     return word.bitwiseAND(F.lit(CELLS - 1)).cast("int")
 
 
-def _shingles(size: int, ranks: Column | None = None) -> Column:
-    """Hashes of the distinct shingles of a line's words: 64 bits, or with ranks 32 bits added to that of the first word.
+def _windows(items: str, size: int, joined) -> Column:
+    """``joined`` of every ``size`` neighbours in an array column; none if it has fewer."""
+    starts = F.slice(items, 1, F.greatest(F.size(items) - (size - 1), F.lit(0)))
+    return F.transform(starts, lambda first, at: joined(first, *(F.get(items, at + k) for k in range(1, size))))
+
+
+def _least(*values: Column) -> Column:
+    return F.least(*values) if len(values) > 1 else values[0]
+
+
+def _shingles(size: int) -> Column:
+    """Hashes of the distinct shingles of a line's words. A line with fewer words than a shingle has none."""
+    return F.array_distinct(_windows("words", size, F.xxhash64))
+
 
-    A line with fewer words than a shingle has none.
+def _prefixes(lines: DataFrame, ranks: Column, shingle_words: int, percent: int) -> DataFrame:
+    """Each line's key, place, size, repeats and the rarest pairs of words that stand for its rarest shingles.
+
+    The size counts a shingle at every place where it stands, and at most ``repeats`` of these places repeat one.
     """
-    def shingle(first: Column, at: Column) -> Column:
-        words = [first, *(F.get("words", at + k) for k in range(1, size))]
-        if ranks is None:
-            return F.xxhash64(*words)
-        return F.coalesce(F.get(ranks, _cell(first)), F.lit(0).cast("bigint")) + F.hash(*words)
+    pair = min(2, shingle_words)
+    # columns of their own, so that Spark makes each array once
+    pairs = lines.select(F.xxhash64("words").alias("key"), F.struct("doc", "line").alias("place"), _windows(
+        "words", pair, lambda *words: F.get(ranks, _cell(words[0])) * (1 << 32) + F.hash(*words)).alias("pairs"))
+    codes = pairs.select("key", "place", (F.size("pairs") - F.size(F.array_distinct("pairs"))).alias("repeats"),
+                         F.sort_array(_windows("pairs", shingle_words - pair + 1, _least)).alias("codes"))
+    rarest = codes.select("key", "place", F.size("codes").alias("size"), "repeats",
+                          F.slice("codes", 1, _n_rarest(percent, F.col("repeats"))).alias("rarest"))
+    return rarest.select("key", "place", "size", "repeats", F.transform(F.array_distinct("rarest"), lambda code: F.struct(
+        (F.array_position("rarest", code) - 1).cast("int").alias("at"), code.alias("shingle"))).alias("prefix"))
+
+
+def _postings(heads: DataFrame, shared: DataFrame | None = None) -> DataFrame:
+    """A row for each line and rare shingle, or each that is shared: shingle, key, place, size, repeats, at."""
+    each = heads.select("key", "place", "size", "repeats", F.inline("prefix"))
+    each = each if shared is None else each.join(shared, "shingle")
+    others = [F.first(c).alias(c) for c in ("size", "repeats", "at")]
+    return each.groupBy("shingle", "key").agg(F.min("place").alias("place"), *others)
+
 
-    return F.array_distinct(F.transform(F.slice("words", 1, F.greatest(F.size("words") - (size - 1), F.lit(0))), shingle))
+def _full_sets(lines: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingles of each line, and a quarter of them in short: key, set, quarter."""
+    sets = lines.select(F.xxhash64("words").alias("key"), _shingles(shingle_words).alias("set"))
+    quarter = F.transform(F.filter("set", lambda h: h.bitwiseAND(F.lit(3)) == 0), lambda h: F.shiftright(h, 32).cast("int"))
+    return sets.select("key", "set", F.array_distinct(quarter).alias("quarter")).checkpoint()
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -92,25 +131,37 @@ def _hubs(members: DataFrame, most: int) -> DataFrame:
     """Lines to compare the others of a shingle with: all if they are few, else the earliest of each of ``most`` parts."""
     part = F.when(F.col("n") <= GROUP * most, F.col("key")).otherwise(F.pmod("key", F.lit(most)))
     return (members.groupBy("shingle", part.alias("part"))
-            .agg(F.min(F.struct("place", "key", "size", "at", "similar")).alias("hub")).select("shingle", "hub"))
+            .agg(F.min(F.struct("place", "key", "size", "repeats", "at", "similar")).alias("hub")).select("shingle", "hub"))
 
 
 def _candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     """Pairs (later, earlier) of a member and a hub that can be similar, if none similar to the later is known."""
     left = F.least(F.col("size") - F.col("at"), F.col("hub.size") - F.col("hub.at"))
+    distinct, hub_distinct = F.col("size") - F.col("repeats"), F.col("hub.size") - F.col("hub.repeats")  # at least so many
     known = F.when(F.col("place") > F.col("hub.place"), F.col("similar")).otherwise(F.col("hub.similar"))
     ends = [F.struct("place", "key"), F.struct(F.col("hub.place").alias("place"), F.col("hub.key").alias("key"))]
     return (members.join(hubs, "shingle").where((F.col("key") != F.col("hub.key")) & ~known)
-            .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
-            .where((100 + percent) * left >= percent * (F.col("size") + F.col("hub.size")))
+            .where((100 * F.col("size") >= percent * hub_distinct) & (100 * F.col("hub.size") >= percent * distinct))
+            .where((100 + percent) * left >= percent * (distinct + hub_distinct))
             .select(F.greatest(*ends).alias("later"), F.least(*ends).alias("earlier")).distinct())
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keys of the later lines of those pairs whose full sets reach the threshold."""
+    """Keys of the later lines of those pairs whose full sets reach the threshold.
+
+    Similar sets differ in few shingles, so they differ in no more of a quarter of them. Full sets follow only for pairs
+    that pass this test.
+    """
+    quarters = sets.select("key", F.size("set").alias("n"), "quarter")
+    apart = F.size("quarter") + F.size("earlier_quarter") - 2 * F.size(F.array_intersect("quarter", "earlier_quarter"))
+    close = (pairs.select(F.col("later.key").alias("key"), F.col("earlier.key").alias("earlier"))
+             .join(quarters, "key").join(quarters.toDF("earlier", "earlier_n", "earlier_quarter"), "earlier")
+             .where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("earlier_n")))
+             .select("key", "earlier").checkpoint())
+    needed = counted_side(close.select("key").union(close.select("earlier")).distinct())
+    sets = sets.join(needed, "key", "left_semi").select("key", "set")
     both = F.size(F.array_intersect("set", "earlier_set"))
-    return (pairs.select(F.col("later.key").alias("key"), F.col("earlier.key").alias("earlier"))
-            .join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
+    return (close.join(sets, "key").join(sets.toDF("earlier", "earlier_set"), "earlier")
             .where(100 * both >= percent * (F.size("set") + F.size("earlier_set") - both))
             .select("key").distinct().withColumn("similar", F.lit(True)).checkpoint())
 
@@ -122,18 +173,9 @@ def _left_over(members: DataFrame, hubs: DataFrame, found: DataFrame, most: int)
     return _unsettled(rest.withColumn("similar", F.col("before") | F.col("similar").isNotNull()).drop("before"))
 
 
-def _n_rarest(percent: int) -> Column:
-    """How many of a line's rarest codes a similar line can't miss altogether."""
-    return F.size("codes") - F.ceil(F.size("codes") * percent / 100).cast("int") + 1
-
-
-def _by_own_frequency(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of every set, ordered by how many of the sets hold them: key, size, at, shingle."""
-    each = sets.select("key", F.explode("set").alias("shingle"))
-    codes = F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("codes")  # a set, as a line may be given twice
-    return (each.join(each.groupBy("shingle").count(), "shingle").groupBy("key").agg(codes)
-            .select("key", F.size("codes").alias("size"), F.posexplode(F.slice("codes", 1, _n_rarest(percent))).alias("at", "code"))
-            .select("key", "size", "at", "code.shingle"))
+def _n_rarest(percent: int, repeats: Column) -> Column:
+    """How many of a line's rarest codes a similar line can't miss altogether, if at most ``repeats`` repeat a shingle."""
+    return F.size("codes") - F.ceil((F.size("codes") - repeats) * percent / 100).cast("int") + 1
 
 
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -141,35 +183,33 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     """Places (doc, line) of all lines that repeat an earlier one; see ``remove_repeated_lines``."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    key = F.xxhash64("words").alias("key")
-    rarest = F.transform(F.slice("codes", 1, _n_rarest(percent)), lambda c: (c.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
-    # a column of its own lets Spark sort the codes in compiled code
-    codes = F.sort_array(_shingles(shingle_words, _rarity_ranks(docs))).alias("codes")
-    heads = (_lines(docs).select(key, F.struct("doc", "line").alias("place"), codes)
-             .select("key", "place", F.size("codes").alias("size"), rarest.alias("prefix")).checkpoint())
+    # a table takes less room than a checkpoint, and steps that need no prefixes don't read them
+    table = new_work_dir(docs.sparkSession, "line-prefixes")
+    _prefixes(_lines(docs), _rarity_ranks(_words(docs)), shingle_words, percent).write.parquet(table)
+    heads = docs.sparkSession.read.parquet(table)
 
     # the lines' details follow only for shingles that different lines share, which are few
-    shared = counted_side(heads.select(F.explode("prefix").alias("shingle"), F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("k"))
+    shared = counted_side(heads.select(F.explode("prefix.shingle").alias("shingle"), F.col("key").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("k"))
                           .groupBy("shingle").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low != high").select("shingle"))
-    postings = (heads.select("key", "place", "size", F.posexplode("prefix").alias("at", "shingle")).join(shared, "shingle")
-                .groupBy("shingle", "key").agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("at").alias("at"))
-                .checkpoint())
+    postings = _postings(heads, shared).checkpoint()
 
-    def full_sets(places: DataFrame) -> DataFrame:
-        """Full sets are made again for the lines to compare only, each at its first place."""
+    def asked_lines(places: DataFrame) -> DataFrame:
+        """Words are made again for the lines to compare only, each at its first place."""
         asked = counted_side(places.groupBy("doc").agg(F.collect_set("line").alias("asked")))
-        return (_lines(docs.join(asked, "doc"), "asked")
-                .select(key, _shingles(shingle_words).alias("set")).checkpoint())
+        return _lines(docs.join(asked, "doc"), "asked")
 
     members = _unsettled(postings.withColumn("similar", F.lit(False)))
     hubs = _hubs(members, 1).checkpoint()
     pairs = _candidates(members, hubs, percent).checkpoint()
-    similar = _similar(pairs, full_sets(pairs.select("later.place.*").union(pairs.select("earlier.place.*"))), percent)
+    compared = asked_lines(pairs.select("later.place.*").union(pairs.select("earlier.place.*")))
+    similar = _similar(pairs, _full_sets(compared, shingle_words), percent)
     members = _left_over(members, hubs, similar, 1)
     if not members.isEmpty():
         lines_left = members.select("key", "place", "similar").dropDuplicates(["key"]).checkpoint()
-        sets = full_sets(lines_left.select("place.*"))
-        members = _unsettled(_by_own_frequency(sets, percent).join(lines_left, "key"))
+        again = asked_lines(lines_left.select("place.*")).checkpoint()
+        sets, ranks = _full_sets(again, shingle_words), _rarity_ranks(again.select(F.explode("words").alias("word")))
+        heads_again = _prefixes(again, ranks, shingle_words, percent).checkpoint()
+        members = _unsettled(_postings(heads_again).join(lines_left.select("key", "similar"), "key"))
     most = 1
     while not members.isEmpty():
         hubs = _hubs(members, most).checkpoint()

@@ -226,6 +226,26 @@ def test_repeated_lines_are_those_of_comparing_all_pairs(spark, make_docs):
     assert line_dedup.remove_repeated_lines(docs).agg({"n_removed_lines": "sum"}).first()[0] == len(got)
 
 
+def test_lines_that_repeat_their_own_passages_are_compared_in_full(make_docs):
+    chance = random.Random(5)
+    rows = []
+    for k in range(40):  # made-up lines that say a passage several times, and near copies of them
+        passage = chance.choices(VOCABULARY, k=chance.randint(5, 12))
+        own = passage * chance.randint(2, 4) + chance.choices(VOCABULARY, k=chance.randint(0, 20))
+        near = own[:-1] + ["changed"] if k % 2 else own + passage
+        rows += [(2 * k, " ".join(own)), (2 * k + 1, " ".join(near))]
+    assert sorted(map(tuple, line_dedup.find_repeated_lines(make_docs(*rows)).collect())) == sorted(repeated_lines(rows))
+
+
+def test_few_word_pairs_stand_for_the_rarest_shingles(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"word{k}" for k in range(104)))], "doc bigint, text string")
+    ranks = line_dedup._rarity_ranks(line_dedup._words(docs))
+    line = line_dedup._prefixes(line_dedup._lines(docs), ranks, 5, 80).first()
+    assert line["size"] == 100 and line["repeats"] == 0
+    assert len(line["prefix"]) <= 12  # 21 shingles
+    assert line["prefix"][0]["at"] == 0
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(make_docs):
     rows = [(1, "Contents\n\n漢字の行\na\tb\tc\td\te\tf"), (2, "contents \n\n漢字の行\na b\u3000c d e f\nContents page")]
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(make_docs(*rows)).collect()}
