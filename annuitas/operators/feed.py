@@ -132,15 +132,18 @@ def file_redeliveries(feed: DataFrame) -> DataFrame:
     """Files delivered more than once, and whether every delivery holds the same multiset of lines.
 
     Exact: a file's deliveries agree when every distinct line content occurs in every delivery the
-    same number of times. Only files with two or more deliveries reach the content comparison.
+    same number of times. Only files with two or more deliveries reach the content comparison, and
+    only a SHA-256 digest of each line's fields is shuffled for it.
     """
     deliveries = feed.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("lines"))
     per_file = (deliveries.groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received_at"),
                      F.max("received_at").alias("last_received_at"), F.max("lines").alias("max_lines"))
                 .where(F.col("deliveries") >= 2))
-    content = ["line_number"] + RAW_FIELDS
-    repeated = feed.join(per_file.select("file_name"), "file_name", "left_semi")
+    content = ["line_number", "digest"]
+    fields = F.to_json(F.struct(*RAW_FIELDS), {"ignoreNullFields": "false"})  # tells absent fields from empty ones
+    repeated = (feed.join(per_file.select("file_name"), "file_name", "left_semi")
+                .select("file_name", "received_at", "line_number", F.unhex(F.sha2(fields, 256)).alias("digest")))
     per_delivery = repeated.groupBy("file_name", "received_at", *content).agg(F.count(F.lit(1)).alias("n"))
     per_content = per_delivery.groupBy("file_name", *content).agg(
         F.count(F.lit(1)).alias("in_deliveries"), F.min("n").alias("lo"), F.max("n").alias("hi"))

@@ -23,3 +23,10 @@ CASES = [
 def test_feed_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), sql, base, check_names=False)
+
+
+def test_redeliveries_shuffle_digests_instead_of_fields(spark, sf001):
+    plan = FD.feed_file_redeliveries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("digest" in line for line in shuffles)
+    assert not any("admin_fees" in line for line in shuffles)
