@@ -104,10 +104,9 @@ def _prefixes(lines: DataFrame, ranks: Column, shingle_words: int, percent: int)
         (F.array_position("rarest", code) - 1).cast("int").alias("at"), code.alias("shingle"))).alias("prefix"))
 
 
-def _postings(heads: DataFrame, shared: DataFrame | None = None) -> DataFrame:
-    """A row for each line and rare shingle, or each that is shared: shingle, key, place, size, repeats, at."""
-    each = heads.select("key", "place", "size", "repeats", F.inline("prefix"))
-    each = each if shared is None else each.join(shared, "shingle")
+def _postings(heads: DataFrame, shared: DataFrame) -> DataFrame:
+    """A row for each line and each of its rare shingles that is shared: shingle, key, place, size, repeats, at."""
+    each = heads.select("key", "place", "size", "repeats", F.inline("prefix")).join(shared, "shingle")
     others = [F.first(c).alias(c) for c in ("size", "repeats", "at")]
     return each.groupBy("shingle", "key").agg(F.min("place").alias("place"), *others)
 
@@ -178,6 +177,16 @@ def _n_rarest(percent: int, repeats: Column) -> Column:
     return F.size("codes") - F.ceil((F.size("codes") - repeats) * percent / 100).cast("int") + 1
 
 
+def _by_own_frequency(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every set, ordered by how many of the sets hold them: key, size, repeats, at, shingle."""
+    each = sets.select("key", F.explode("set").alias("shingle"))
+    codes = F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("codes")  # a set, as a line may be given twice
+    repeats = F.lit(0).alias("repeats")
+    return (each.join(each.groupBy("shingle").count(), "shingle").groupBy("key").agg(codes)
+            .select("key", F.size("codes").alias("size"), repeats, F.posexplode(F.slice("codes", 1, _n_rarest(percent, F.lit(0)))).alias("at", "code"))
+            .select("key", "size", "repeats", "at", "code.shingle"))
+
+
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Places (doc, line) of all lines that repeat an earlier one; see ``remove_repeated_lines``."""
@@ -206,10 +215,8 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     members = _left_over(members, hubs, similar, 1)
     if not members.isEmpty():
         lines_left = members.select("key", "place", "similar").dropDuplicates(["key"]).checkpoint()
-        again = asked_lines(lines_left.select("place.*")).checkpoint()
-        sets, ranks = _full_sets(again, shingle_words), _rarity_ranks(again.select(F.explode("words").alias("word")))
-        heads_again = _prefixes(again, ranks, shingle_words, percent).checkpoint()
-        members = _unsettled(_postings(heads_again).join(lines_left.select("key", "similar"), "key"))
+        sets = _full_sets(asked_lines(lines_left.select("place.*")), shingle_words)
+        members = _unsettled(_by_own_frequency(sets, percent).join(lines_left, "key"))
     most = 1
     while not members.isEmpty():
         hubs = _hubs(members, most).checkpoint()
