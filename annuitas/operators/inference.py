@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 #: From the narrowest type on; text fits always.
 TYPES = ("int", "bigint", "double", "boolean", "date")
 MISFIT_SHARE = 0.01
+_INTEGER = r"[!-~&&[^0-9+-]]|[0-9][+-]"
+#: What no text of a type holds. A cast that fails is slow, so these texts aren't cast.
+RULED_OUT = {"int": _INTEGER, "bigint": _INTEGER, "boolean": r"(?i)[!-~&&[^truefalsyno01]]",
+             "double": r"^(?i:[a-hj-mo-z]|n(?!an)|i(?!nf)|[0-9]+[-/:g-wyz])"}
 
 
 def without_header_lines(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -23,6 +27,12 @@ def without_header_lines(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.where(~(repeats & some))
 
 
+def _fits(column: str, kind: str) -> Column:
+    """Whether a text can be cast to the type."""
+    fits = F.col(column).try_cast(kind).isNotNull()
+    return F.when(F.col(column).rlike(RULED_OUT[kind]), False).otherwise(fits) if kind in RULED_OUT else fits
+
+
 def infer_types(rows: DataFrame, columns: list[str], misfit_share: float = MISFIT_SHARE) -> dict[str, str]:
     """For each text column the first type that fits all its values but ``misfit_share`` of them.
 
@@ -30,7 +40,7 @@ def infer_types(rows: DataFrame, columns: list[str], misfit_share: float = MISFI
     """
     filled = {c: F.coalesce(F.col(c) != "", F.lit(False)) for c in columns}
     counts = rows.agg(*(F.count_if(filled[c]).alias(f"{c} filled") for c in columns),
-                      *(F.count_if(filled[c] & F.col(c).try_cast(t).isNull()).alias(f"{c} {t}") for c in columns for t in TYPES)).first()
+                      *(F.count_if(filled[c] & ~_fits(c, t)).alias(f"{c} {t}") for c in columns for t in TYPES)).first()
     return {c: next((t for t in TYPES if counts[f"{c} {t}"] <= misfit_share * counts[f"{c} filled"]), "string")
             if counts[f"{c} filled"] else "string" for c in columns}
 

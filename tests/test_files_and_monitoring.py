@@ -115,3 +115,13 @@ def test_heavy_hitters_bounds(spark, request, which):
     for pid, est in got.items():
         assert true[pid] >= 0.005 and abs(est - true[pid]) <= 0.001
     assert got, "the house test contract is a heavy hitter"
+
+
+def test_only_texts_that_no_cast_takes_are_ruled_out(spark):
+    texts = ["1", "-15", "+2", " 7 ", "1.5", "+2e3", ".5", "1f", "2D", "NaN", "inf", "-Infinity", "0x1p3", "1e-5", "T", "yes", "No", "0",
+             "FALSE", "None", "income", "GMWB", "2020-01-31", "12:30", "P-17", "7up", "true", "99999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for kind, pattern in inference.RULED_OUT.items():
+        ruled_out = rows.where(rows["text"].rlike(pattern))
+        assert ruled_out.where(rows["text"].try_cast(kind).isNotNull()).count() == 0
+        assert {"GMWB", "2020-01-31", "P-17"} <= {r["text"] for r in ruled_out.collect()}
