@@ -129,10 +129,10 @@ def decode_ids(encoded: DataFrame, ranks: bytes, ids_column: str = "ids", as_col
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(shared.value)
         for batch in batches:
-            decoded = []
-            for ids in batch.column(ids_column):
-                decoded.append(bpe.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             names=[*batch.schema.names, as_column])
+            for rows in slices(batch, ids_column):
+                decoded = [bpe.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
+                           for ids in rows.column(ids_column)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(decoded, pa.binary())],
+                                                 names=[*rows.schema.names, as_column])
 
     return encoded.mapInArrow(decode, encoded.withColumn(as_column, F.lit(b"")).schema)

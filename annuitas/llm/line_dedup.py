@@ -1,10 +1,10 @@
 """Removal of repeated lines as an exact set-similarity join, with built-in functions only.
 
-A line is the set of its word shingles, ordered by the rarest pair of neighbouring words in each, by
+A line is the set of its word shingles, ordered by the rarest three neighbouring words in each, by
 their first word. Two lines can
 reach the similarity threshold only if they share one of their rarest shingles (prefix filter), are of similar
 length (length filter), and have enough shingles left from the shared one on (positional filter). Shingles that
-overlap mostly have the same rarest pair, so a line is known by these pairs, which are far fewer. Lines that pass
+overlap often have the same rarest three, so a line is known by these triples, which are fewer. Lines that pass
 are compared on their full sets, and the later one is removed.
 
 Equal lines are one from the start. Where few lines share a rare shingle, all of them are compared. Where many
@@ -88,18 +88,18 @@ def _shingles(size: int) -> Column:
 
 
 def _prefixes(lines: DataFrame, ranks: Column, shingle_words: int, percent: int) -> DataFrame:
-    """Each line's key, place, size, repeats and the rarest pairs of words that stand for its rarest shingles.
+    """Each line's key, place, size, repeats and the rarest triples of words that stand for its rarest shingles.
 
     The size counts a shingle at every place where it stands, and at most ``repeats`` of these places repeat one.
     """
-    pair = min(2, shingle_words)
+    few = min(3, shingle_words)
     # columns of their own, so that Spark makes each array once
-    pairs = lines.select(F.xxhash64("words").alias("key"), F.struct("doc", "line").alias("place"), _windows(
-        "words", pair, lambda *words: F.get(ranks, _cell(words[0])) * (1 << 32) + F.hash(*words)).alias("pairs"))
-    codes = pairs.select("key", "place", (F.size("pairs") - F.size(F.array_distinct("pairs"))).alias("repeats"),
-                         F.sort_array(_windows("pairs", shingle_words - pair + 1, _least)).alias("codes"))
+    triples = lines.select(F.xxhash64("words").alias("key"), F.struct("doc", "line").alias("place"), _windows(
+        "words", few, lambda *words: F.get(ranks, _cell(words[0])) * (1 << 32) + F.hash(*words)).alias("triples"))
+    codes = triples.select("key", "place", (F.size("triples") - F.size(F.array_distinct("triples"))).alias("repeats"),
+                         F.sort_array(_windows("triples", shingle_words - few + 1, _least)).alias("codes"))
     rarest = codes.select("key", "place", F.size("codes").alias("size"), "repeats",
-                          F.slice("codes", 1, _n_rarest(percent, F.col("repeats"))).alias("rarest"))
+                          F.slice("codes", 1, _n_rarest(F.size("codes"), percent, F.col("repeats"))).alias("rarest"))
     return rarest.select("key", "place", "size", "repeats", F.transform(F.array_distinct("rarest"), lambda code: F.struct(
         (F.array_position("rarest", code) - 1).cast("int").alias("at"), code.alias("shingle"))).alias("prefix"))
 
@@ -172,19 +172,24 @@ def _left_over(members: DataFrame, hubs: DataFrame, found: DataFrame, most: int)
     return _unsettled(rest.withColumn("similar", F.col("before") | F.col("similar").isNotNull()).drop("before"))
 
 
-def _n_rarest(percent: int, repeats: Column) -> Column:
+def _n_rarest(size: Column, percent: int, repeats: Column) -> Column:
     """How many of a line's rarest codes a similar line can't miss altogether, if at most ``repeats`` repeat a shingle."""
-    return F.size("codes") - F.ceil((F.size("codes") - repeats) * percent / 100).cast("int") + 1
+    return size - F.ceil((size - repeats) * percent / 100).cast("int") + 1
 
 
 def _by_own_frequency(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest shingles of every set, ordered by how many of the sets hold them: key, size, repeats, at, shingle."""
-    each = sets.select("key", F.explode("set").alias("shingle"))
+    """The rarest shingles of every set, ordered by how many of the sets hold them: key, size, repeats, at, shingle.
+
+    Shingles that stand in one set only come first in this order. They lead to no other line, so they are counted but left out.
+    """
+    each = sets.select("key", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    shared = counted_side(each.groupBy("shingle").count().where("count > 1"))
     codes = F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("codes")  # a set, as a line may be given twice
-    repeats = F.lit(0).alias("repeats")
-    return (each.join(each.groupBy("shingle").count(), "shingle").groupBy("key").agg(codes)
-            .select("key", F.size("codes").alias("size"), repeats, F.posexplode(F.slice("codes", 1, _n_rarest(percent, F.lit(0)))).alias("at", "code"))
-            .select("key", "size", "repeats", "at", "code.shingle"))
+    alone, repeats = F.col("size") - F.size("codes"), F.lit(0).alias("repeats")
+    n_shared = F.greatest(_n_rarest(F.col("size"), percent, F.lit(0)) - alone, F.lit(0))
+    return (each.join(shared, "shingle").groupBy("key").agg(F.first("size").alias("size"), codes)
+            .select("key", "size", repeats, alone.alias("alone"), F.posexplode(F.slice("codes", 1, n_shared)).alias("at", "code"))
+            .select("key", "size", "repeats", (F.col("alone") + F.col("at")).alias("at"), "code.shingle"))
 
 
 def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -106,10 +106,14 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts together hold about ``SLICE_BYTES``."""
+    """Cut a batch into runs of rows whose texts, or lists, together hold about ``SLICE_BYTES`` bytes, or values."""
     if not batch.num_rows:
         return
-    _, offsets = text_buffers(batch.column(column))
+    values = batch.column(column)
+    if pa.types.is_list(values.type):
+        offsets = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(values), 0).to_numpy(), dtype=np.int64)))
+    else:
+        _, offsets = text_buffers(values)
     row = 0
     while row < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1

@@ -40,9 +40,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    """Token ids of every document, and whether they decode to its text.
+
+    Encoding and decoding are passes of their own, so that a task never needs two Python workers at once.
+    """
+    ranks, folder = bpe.read_ranks(), new_work_dir(spark, "token_ids")
+    bpe.encode_texts(docs, ranks).write.parquet(folder)
+    decoded = bpe.decode_ids(spark.read.parquet(folder), ranks)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.crc32("decoded").alias("text_crc32"))
 
 

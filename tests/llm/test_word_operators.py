@@ -246,6 +246,12 @@ def test_few_word_pairs_stand_for_the_rarest_shingles(spark):
     assert line["prefix"][0]["at"] == 0
 
 
+def test_only_shingles_that_several_lines_share_are_kept_for_lines_left_over(spark):
+    sets = spark.createDataFrame([(1, [*range(10)]), (2, [8, 9, *range(20, 28)]), (3, [*range(7), 30, 31, 32])], "key bigint, set array<bigint>")
+    got = {(r["key"], r["at"], r["shingle"]) for r in line_dedup._by_own_frequency(sets, 80).collect()}
+    assert got == {(1, 1, 0), (1, 2, 1)}  # 7 is the first of the rarest three; the others' rarest stand in one line only
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(make_docs):
     rows = [(1, "Contents\n\n漢字の行\na\tb\tc\td\te\tf"), (2, "contents \n\n漢字の行\na b\u3000c d e f\nContents page")]
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(make_docs(*rows)).collect()}
