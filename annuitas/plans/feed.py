@@ -47,11 +47,8 @@ def merge_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restore_policy_table(spark: SparkSession, base_dir: str, version: int = -1) -> DataFrame:
     """Merge the feed month by month, then undo the latest load; ``version`` names another version to return to."""
-    book, feed = start_book(spark, base_dir, "restore"), _feed(spark, base_dir)
-    month = F.trunc(FD.file_business_date("file_name"), "month")
-    months = feed.select(month.alias("month")).distinct().where("month is not null").orderBy("month").collect()
-    for (start,) in months:  # a row per calendar month
-        book.merge(feed.where(month == start), f"{start:%Y-%m}")
+    book = start_book(spark, base_dir, "restore")
+    book.merge_each(_feed(spark, base_dir), F.date_format(FD.file_business_date("file_name"), "yyyy-MM"))
     book.restore(None if version < 0 else version)
     return book.rows()
 

@@ -16,14 +16,14 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from annuitas.functions.text import file_business_date
 from annuitas.operators import validation as V
 from annuitas.operators.feed import RECORD_ORDER, book_with_feed_key, upsert_batch
 from annuitas.schema import FEED_META_COLUMNS, POLICY_COLUMNS, POLICY_SCHEMA, REJECT_SCHEMA
-from annuitas.sources.paths import list_files, path_exists, read_text, write_new_text
+from annuitas.sources.paths import holds_files, list_files, path_exists, read_text, write_new_text
 
 
 @dataclass
@@ -82,12 +82,9 @@ class PolicyBook:
         """
         entry, in_use, versions = self._log()
         now = versions[in_use]
-        folder, seen, accepted = self._new_folder("batches"), Observation("lines"), V.is_accepted()
-        (V.check_lines(feed)
-         .observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(accepted).alias("accepted"))
-         .select(*FEED_META_COLUMNS, F.when(~accepted, F.col("policy_id")).alias("raw_policy_id"), V.FAILURES,
-                 file_business_date("file_name").alias("business_date"), *V.typed_fields(), accepted.alias("accepted"))
-         .write.partitionBy("accepted").parquet(folder))
+        folder, seen = self._new_folder("batches"), Observation("lines")
+        checked = V.check_lines(feed).observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(V.is_accepted()).alias("accepted"))
+        checked.select(*_stored_columns()).write.partitionBy("accepted").parquet(folder)
         read, good = seen.get["read"], seen.get["accepted"]
         others = [batch for batch in now.batches if batch.name != name]
         new = Version(max(versions) + 1, _now(), now.base, [*others, Batch(name, folder, read, good, read - good)])
@@ -96,6 +93,33 @@ class PolicyBook:
         self._commit(entry, new.number, versions | {new.number: new})
         return report
 
+    def merge_each(self, feed: DataFrame, name: Column) -> None:
+        """Merge raw feed lines as several batches, one after another in the order of their names, in one pass.
+
+        Every batch makes the version that merging it alone would make, with its time and row count. ``name`` gives a
+        line's batch; lines without one are left out. Names must be new to the book and fit for folder names.
+        """
+        entry, in_use, versions = self._log()
+        now, folder = versions[in_use], self._new_folder("batches")
+        (V.check_lines(feed.withColumn("batch", name).where("batch IS NOT NULL")).select("batch", *_stored_columns())
+         .write.partitionBy("batch", "accepted").parquet(folder))
+        if not holds_files(self.spark, folder):
+            return
+        lines = self.spark.read.schema("policy_id string, batch string, accepted boolean").parquet(folder)
+        counts = lines.groupBy("batch").agg(F.count("*").alias("read"), F.count_if("accepted").alias("good")).orderBy("batch").collect()
+        again = {batch.name for batch in now.batches} & {row["batch"] for row in counts}
+        if again:
+            raise ValueError(f"merged already: {sorted(again)}")
+        more = self._rows_added(now, lines.where("accepted").select("policy_id", "batch"))
+        rows = self.spark.read.parquet(now.base).count() + more.get("", 0)
+        for name, read, good in counts:  # a row per batch
+            rows += more.get(name, 0)
+            batch = Batch(name, f"{folder}/batch={name}", read, good, read - good)
+            now = Version(max(versions) + 1, _now(), now.base, [*now.batches, batch], rows)
+            versions[now.number] = now
+            self._commit(entry, now.number, versions)
+            entry += 1
+
     def fold(self) -> None:
         """Write the merged rows as a new base. The book, its version and its batches' rejects stay the same."""
         entry, in_use, versions = self._log()
@@ -166,6 +190,19 @@ class PolicyBook:
                                F.coalesce(F.sum(F.when(F.col("new") == 0, F.col("old"))), F.lit(0))).first()
         return MergeReport(*counts)
 
+    def _rows_added(self, before: Version, records: DataFrame) -> dict[str, int]:
+        """By how many rows each batch of (policy_id, batch) changes the book; "" stands for the batches before them.
+
+        A contract's rows in the base give way to one row with the first batch that holds it.
+        """
+        base, earlier = self.spark.read.parquet(before.base), self._records(before.batches)
+        rows = records.select("policy_id", "batch", F.lit(0).alias("old")).union(base.select("policy_id", F.lit(None), F.lit(1)))
+        if earlier is not None:
+            rows = rows.union(earlier.select("policy_id", F.lit(""), F.lit(0)))
+        contracts = rows.groupBy("policy_id").agg(F.min("batch").alias("first"), F.sum("old").alias("old"))
+        added = contracts.where("first IS NOT NULL").groupBy("first").agg(F.sum(1 - F.col("old")))
+        return dict(map(tuple, added.collect()))  # a row per batch
+
     def _new_folder(self, kind: str) -> str:
         return f"{self.location}/{kind}/{uuid.uuid4().hex}"
 
@@ -192,5 +229,12 @@ class PolicyBook:
         write_new_text(self.spark, f"{self.location}/log/{last_entry + 1:012d}.json", json.dumps(said))
 
 
+def _stored_columns() -> list[Column]:
+    """What a batch keeps of its checked lines."""
+    accepted = V.is_accepted()
+    return [*map(F.col, FEED_META_COLUMNS), F.when(~accepted, F.col("policy_id")).alias("raw_policy_id"), F.col(V.FAILURES),
+            file_business_date("file_name").alias("business_date"), *V.typed_fields(), accepted.alias("accepted")]
+
+
 def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")

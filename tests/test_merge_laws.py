@@ -99,3 +99,22 @@ def test_a_merge_that_stops_leaves_the_book_as_it_was(spark, odd, started, monke
 
 def test_monthly_loads_undone_by_one(spark, odd):
     assert_same_rows(feed_jobs.restore_policy_table(spark, odd), feed_jobs.RESTORE_POLICY_TABLE_SQL, odd)
+
+
+def test_batches_merged_in_one_pass_make_the_versions_of_single_merges(spark, odd, started, tmp_path):
+    feed = read_table(spark, odd, "policy_feed")
+    first, rest = feed.where("record_id % 4 = 0"), feed.where("record_id % 4 != 0")
+    together = PolicyBook(spark, str(tmp_path / "together"), keep=3)
+    together.create(read_table(spark, odd, "policies"))
+    for book in (started, together):
+        book.merge(first, "0")
+    for k in (1, 2, 3):
+        started.merge(rest.where(F.col("record_id") % 4 == k), str(k))
+    together.merge_each(rest, (F.col("record_id") % 4).cast("string"))
+    states = [[(v.number, v.rows, [(b.name, b.lines_read, b.lines_accepted, b.lines_rejected) for b in v.batches])
+               for v in book.versions()] for book in (started, together)]
+    assert states[0] == states[1] and len(states[0]) == 3
+    assert _rows(started.rows()) == _rows(together.rows()) and _rows(started.rejects()) == _rows(together.rejects())
+    assert together.restore() == 3 and _rows(started.rows(3)) == _rows(together.rows())
+    with pytest.raises(ValueError, match="merged already"):
+        together.merge_each(rest, F.lit("0"))
