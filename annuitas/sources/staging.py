@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from annuitas.llm.joins import counted_side
 from annuitas.schema import POLICY_COLUMNS
 from annuitas.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, restore_empty
 from annuitas.sources.paths import path_exists
@@ -20,9 +21,12 @@ PART_LINES = 200_000
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
-    """Lines of the latest delivery of each file name."""
+    """Lines of the latest delivery of each file name.
+
+    There are few files to many lines, so the lines stay where they are.
+    """
     last = feed.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    return feed.join(last, ["file_name", "received_at"], "left_semi")
+    return feed.join(counted_side(last), ["file_name", "received_at"], "left_semi")
 
 
 def stage_files(spark: SparkSession, feed_path: str, target: str, part_lines: int = PART_LINES) -> None:

@@ -51,6 +51,16 @@ def test_staged_parts_keep_gaps_in_line_numbers_and_replace_earlier_copies(spark
     assert dict(map(tuple, got.collect())) == {"a b=1.csv": list(range(2, 50, 3)), "other.csv": list(range(2, 121, 3))}
 
 
+def test_choosing_deliveries_does_not_move_the_lines(spark, sf001):
+    from annuitas.sources.staging import latest_deliveries
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the feed were large
+    try:
+        plan = latest_deliveries(spark.read.parquet(f"{sf001}/policy_feed.parquet"))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_inferred_types_of_staged_lines(spark, sf001):
     scanned = FL.csv_scan_inferred(spark, sf001)
     types = dict(scanned.dtypes)
