@@ -106,7 +106,10 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts, or lists, together hold about ``SLICE_BYTES`` bytes, or values."""
+    """Cut a batch into runs of rows whose texts, or lists, together hold about ``SLICE_BYTES`` bytes, or values.
+
+    After the last one, memory that Arrow keeps of earlier batches goes back to the system, as workers live on after a step.
+    """
     if not batch.num_rows:
         return
     values = batch.column(column)
@@ -120,6 +123,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         end = min(max(end, row + 1), batch.num_rows)
         yield batch.slice(row, end - row)
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def scan(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Words:

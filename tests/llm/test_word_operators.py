@@ -2,9 +2,12 @@
 
 import random
 import re
+import resource
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from annuitas.llm import decontamination, jobs, language, licenses, line_dedup, near_duplicates, quality, words
@@ -281,3 +284,17 @@ def test_languages_of_unseen_texts(spark, make_docs):
     licenses.scan_licenses, quality.judge_quality, near_duplicates.group_near_duplicates, line_dedup.remove_repeated_lines])
 def test_empty_tables_give_no_rows(make_docs, job):
     assert job(make_docs((1, "x")).limit(0)).count() == 0
+
+
+def test_workers_give_back_what_earlier_batches_took():
+    def resident_mb():
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * resource.getpagesize() / 1e6
+
+    parts = [pa.array(np.ones(125_000)) for _ in range(5)]
+    copies = [pc.add(part, 1.0) for part in parts for _ in range(40)]  # 200 MB of Arrow's own memory
+    full = resident_mb()
+    del copies
+    batch = pa.RecordBatch.from_pydict({"text": ["a b", None, "c"]})
+    assert sum(rows.num_rows for rows in words.slices(batch, "text")) == 3
+    assert resident_mb() < full - 150
