@@ -7,11 +7,10 @@ Candidates are compared by the joint likelihood of their registers, and those th
 threshold are confirmed on their full shingle sets.
 
 Sets whose sizes alone rule out a link aren't compared.
-A band shared by many documents doesn't lead to all their pairs: in each round its members are compared
-with a few hubs, those that share bands with the most other documents. Hubs then leave the band, and
-members that are linked already aren't compared. Rounds take ever more hubs and end when no band has members
-left in different groups, so every two documents that share a band are compared or linked through others.
-Identical sets are one node from the start.
+A band shared by many documents doesn't lead to all their pairs: its members are first compared with a hub, the one that
+shares bands with the most other documents. Of those that aren't linked by then, only pairs are compared that can be
+similar by how both differ from the hub. So every two documents that share a band are compared, linked through others,
+or known to be apart. Identical sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from annuitas.llm.components import connected_components
 from annuitas.llm.joins import counted_side
+from annuitas.llm.pivots import pairs_apart
 from annuitas.llm.words import NON_SPACE, mix, scan, slices
 from annuitas.session import ensure_checkpoint_dir
 
@@ -35,8 +35,6 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE = 1.001, 20.0
 #: A candidate is dropped unconfirmed if its estimate is this many standard errors below the threshold.
 SLACK = 4.5
-#: Every round compares the members of a band with this many times the hubs of the round before.
-MORE_HUBS = 16
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, size=REGISTERS, dtype=np.uint64) | np.uint64(1)
@@ -171,15 +169,20 @@ def _plausible(percent: int):
     return keep
 
 
+def _full_sets(texts: DataFrame, asked: DataFrame, size: int) -> DataFrame:
+    """The shingles of the nodes asked for: node, shingles. Wordless texts have no row."""
+    node_type = texts.schema["node"].dataType.simpleString()
+    return (texts.join(counted_side(asked), "node", "left_semi")
+            .mapInArrow(_shingler(size), f"node {node_type}, shingles array<long>").where(F.size("shingles") > 0))
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets reach the threshold."""
     node_type = nodes.schema["node"].dataType.simpleString()
     sketches = nodes.select("node", "sketch", "n_shingles")
     likely = (pairs.join(sketches.toDF("a", "sketch_a", "size_a"), "a").join(sketches.toDF("b", "sketch_b", "size_b"), "b")
               .mapInArrow(_plausible(percent), f"a {node_type}, b {node_type}").checkpoint())
-    asked = counted_side(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    sets = (texts.join(asked, "node", "left_semi")
-            .mapInArrow(_shingler(size), f"node {node_type}, shingles array<long>"))
+    sets = _full_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), size)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
@@ -195,30 +198,28 @@ def _shared_bands(nodes: DataFrame) -> DataFrame:
     return members.join(ties.join(nodes.select("node", "n_shingles"), "node"), "node")
 
 
-def _hubs(members: DataFrame, most: int) -> DataFrame:
-    """Per band up to ``most`` members with many band mates, and their components; all members of a band that has no more."""
-    slot = F.when(F.col("size") <= most, F.xxhash64("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(most)))
-    best = F.min(F.struct(-F.col("ties"), "node", "component", "n_shingles"))
-    return members.groupBy("band", slot.alias("slot")).agg(best.alias("best")).select(
-        "band", F.col("best.node").alias("hub"), F.col("best.component").alias("hub_component"),
-        F.col("best.n_shingles").alias("hub_shingles"))
+def _hubs(members: DataFrame) -> DataFrame:
+    """Per band the member with the most band mates, and its set size."""
+    return members.groupBy("band").agg(F.min(F.struct(-F.col("ties"), "node", "n_shingles")).alias("best")).select(
+        "band", F.col("best.node").alias("hub"), F.col("best.n_shingles").alias("hub_shingles"))
 
 
 def _hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Every hub with the members of its band that aren't in its component yet and whose sets are of a similar size."""
+    """Every hub with the members of its band whose sets are of a similar size."""
     sizes = "n_shingles", "hub_shingles"
-    return (members.join(hubs, "band").where("component != hub_component")
+    return (members.join(hubs, "band").where("node != hub")
             .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
 
 
 def _still_apart(members: DataFrame, hubs: DataFrame, found: DataFrame) -> DataFrame:
-    """Members other than the hubs, with their new components, of the bands where these still differ."""
-    rest = (members.drop("component", "size").join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
-            .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint())
-    apart = (rest.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("band", "size"))
-    return rest.join(apart, "band").checkpoint()
+    """Members (node, component, pivot) of the bands where components still differ; the pivot is the band's hub."""
+    members = (members.select("band", "node").join(found, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")).checkpoint())
+    apart = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band"))
+    return (members.join(apart, "band").join(hubs.select("band", F.col("hub").alias("pivot")), "band")
+            .select("node", "component", "pivot").distinct().checkpoint())
 
 
 def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -239,17 +240,15 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     same_set = ["n_shingles", "set_a", "set_b"]
     nodes = (sketches.where("n_shingles > 0").groupBy(*same_set)
              .agg(F.min("id").alias("node"), F.first("sketch").alias("sketch")).checkpoint())
-    members = _shared_bands(nodes).withColumn("component", F.col("node")).checkpoint()
+    members = _shared_bands(nodes).checkpoint()
     node_texts = texts.withColumnRenamed("id", "node")
 
-    links, most = None, 1
-    while links is None or not members.isEmpty():
-        hubs = _hubs(members, most).checkpoint()
-        more = _confirmed(_hub_pairs(members, hubs, percent), nodes, node_texts, shingle_words, percent).checkpoint()
-        links = more if links is None else links.union(more)
-        found = connected_components(links)
-        members = _still_apart(members, hubs, found)
-        most *= MORE_HUBS
+    hubs = _hubs(members).checkpoint()
+    links = _confirmed(_hub_pairs(members, hubs, percent), nodes, node_texts, shingle_words, percent).checkpoint()
+    apart = _still_apart(members, hubs, connected_components(links))
+    sets = _full_sets(node_texts, apart.select("node").distinct(), shingle_words).toDF("node", "elements").checkpoint()
+    others = pairs_apart(apart, sets, percent)
+    found = connected_components(links.union(_confirmed(others, nodes, node_texts, shingle_words, percent)))
 
     labelled = (sketches.join(nodes.select(*same_set, "node"), same_set, "left")
                 .join(found, "node", "left")
