@@ -1,17 +1,17 @@
-"""Jaccard join of documents on word shingles, as a grouped prefix join.
+"""Jaccard join of documents on word shingles, as a prefix join.
 
 Shingles have one global order, rare ones first. Sets that are similar enough must share a shingle among the first
-of each, their prefixes, must have similar sizes, and must have enough shingles left from the shared one on. Sets
-with the same prefix and size form a group, and groups are compared before their members are. Pairs that pass are
-verified on their full sets, so the links found are exactly those of comparing all pairs.
+of each, their prefixes, must have similar sizes, and must have enough shingles left from the shared one on. Pairs
+that pass are verified on their full sets, so the links found are exactly those of comparing all pairs.
 
 Only a third of all shingles, chosen by their hash, is ever counted. These come first in the order and usually
 fill the prefix. A set that has more of them to itself than a similar set may lack is similar to none and is done
 with after the count; in most corpora that is nearly every document.
 
 What is asked for is which documents are connected. So each shingle's sets are first compared with one of them, then with
-a few, and after that only sets that aren't connected yet are. A large group of near copies is thus joined by about one
-comparison for each copy. Copies with equal sets are one set from the start.
+a few, and after that only sets that aren't connected yet are, by how they differ from one that they share shingles
+with. A large group of near copies is thus joined by about one comparison for each copy. Copies with equal sets are one
+set from the start.
 """
 
 from __future__ import annotations
@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from annuitas.llm.components import connected_components
 from annuitas.llm.joins import counted_side
 from annuitas.llm.near_duplicates import shingle_sets
+from annuitas.llm.pivots import pairs_apart
 from annuitas.llm.words import mix, slices
 from annuitas.session import ensure_checkpoint_dir
 
 #: Shingles with hashes up to this, a third of all, are counted.
 COUNTED = 2**64 // 3
-#: Sets are compared with so many of each list in turn, before all that aren't connected by then are.
+#: Sets are compared with so many of each list in turn, before those that aren't connected by then are.
 HUBS = (1, 16)
 
 
@@ -122,55 +123,56 @@ def _can_be_similar(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * left >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def _sets_of(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFrame:
+    """The full sets (set, shingles) of the sets (id, set) asked for."""
+    asked = counted_side(asked)
+    return _full_sets(texts, asked, shingle_words).join(asked.select("set"), "set", "left_semi").checkpoint()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of the pairs of sets (a, b) whose full sets reach the threshold."""
     pairs = pairs.checkpoint()
-    asked = counted_side(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set"))
-    full = _full_sets(texts, asked, shingle_words).join(asked.select("set"), "set", "left_semi").checkpoint()
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set")
+    full = _sets_of(texts, asked, shingle_words)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
             .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").checkpoint())
 
 
-def _hub_pairs(sets: DataFrame, hubs: int, percent: int) -> DataFrame:
-    """Every set with up to ``hubs`` of each list it is in, if they aren't connected yet.
-
-    Hubs share lists with the most others, as a text amid its copies does.
-    """
+def _lists_apart(sets: DataFrame) -> DataFrame:
+    """Lists with sets that aren't all connected yet; ties tells, below zero, how many others a set shares lists with."""
     lists = _listed(sets)
     apart = (lists.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("shingle", "n"))
     lists = lists.join(apart, "shingle").checkpoint()
-    lists = lists.join(lists.groupBy("set").agg((-F.sum("n")).alias("ties")), "set").checkpoint()
-    chosen = (lists.groupBy("shingle", F.pmod("set", F.lit(hubs)))
-              .agg(F.min(F.struct("ties", "set", "component", "size", "left")).alias("hub")).select("shingle", "hub.*"))
-    return (lists.alias("x").join(chosen.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+    return lists.join(lists.groupBy("set").agg((-F.sum("n")).alias("ties")), "set").checkpoint()
+
+
+def _chosen(lists: DataFrame, hubs: int) -> DataFrame:
+    """Up to ``hubs`` sets of each list, those that share lists with the most others, as a text amid its copies does."""
+    return (lists.groupBy("shingle", F.pmod("set", F.lit(hubs)))
+            .agg(F.min(F.struct("ties", "set", "component", "size", "left")).alias("hub")).select("shingle", "hub.*"))
+
+
+def _hub_pairs(sets: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Every set with up to ``hubs`` of each list it is in, if they aren't connected yet."""
+    lists = _lists_apart(sets)
+    return (lists.alias("x").join(_chosen(lists, hubs).alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
                                   & (F.col("x.component") != F.col("y.component")) & _can_be_similar("x", "y", percent))
             .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
 
 
-def _other_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets in different components that the filters let through, found by pairs of groups."""
-    same = ["component", "group"]
-    sets = sets.withColumn("group", F.xxhash64("prefix", "size", "own", "hidden"))
-    lists = _listed(sets.select(*same, "prefix", "size", "own", "hidden").dropDuplicates(same))
-    apart = (lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("shingle"))
-    lists = lists.join(apart, "shingle").checkpoint()
-    # groups of a component with equal sizes and places are one here, so a list of very many copies stays short
-    place = ["shingle", "component", "size", "left"]
-    places = lists.select(*place).distinct().checkpoint()
-    met = (places.alias("x").join(places.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                  & (F.col("x.component") < F.col("y.component")) & _can_be_similar("x", "y", percent))
-           .select("x.shingle", *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in place[1:])))
-    for side in "xy":
-        met = met.join(lists.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in (*place[1:], "group"))),
-                       ["shingle", *(f"{side}_{c}" for c in place[1:])])
-    pairs = met.select(*(f"{side}_{c}" for side in "xy" for c in same)).distinct()
-    for side, name in (("x", "a"), ("y", "b")):
-        pairs = pairs.join(sets.select(*(F.col(c).alias(f"{side}_{c}") for c in same), F.col("set").alias(name)),
-                           [f"{side}_{c}" for c in same])
-    return pairs.select("a", "b").distinct()
+def _other_pairs(sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs of sets in different components, among them all that are similar.
+
+    A list's pivot is the set with the most shingles that others hold, which leaves the fewest outside it.
+    """
+    lists = _lists_apart(sets)
+    common = sets.select("set", (F.col("size") - F.col("own") - F.col("hidden")).alias("common"))
+    pivots = lists.join(common, "set").groupBy("shingle").agg(F.max(F.struct("common", "set"))["set"].alias("pivot"))
+    full = _sets_of(texts, lists.select("id", "set").distinct(), shingle_words)
+    members = lists.join(pivots, "shingle")
+    return pairs_apart(members.withColumnRenamed("set", "node"), full.toDF("node", "elements"), percent)
 
 
 def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -191,7 +193,7 @@ def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                              f"id {id_type}, set long, size long, shingles array<long>").checkpoint()
     sets = _prefixes(heads, texts, shingle_words, percent).checkpoint()
     links, apart = None, sets.withColumn("component", F.col("set"))
-    for pairs in (*(partial(_hub_pairs, hubs=n) for n in HUBS), _other_pairs):
+    for pairs in (*(partial(_hub_pairs, hubs=n) for n in HUBS), partial(_other_pairs, texts=texts, shingle_words=shingle_words)):
         more = _verified(pairs(apart, percent=percent), sets, texts, shingle_words, percent)
         links = more if links is None else links.union(more)
         found = connected_components(links).withColumnRenamed("node", "set")

@@ -6,9 +6,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from annuitas.llm import near_duplicates
+from annuitas.llm import near_duplicates, prefix_join
 from annuitas.llm.near_duplicates import group_near_duplicates
 from annuitas.llm.pivots import pairs_apart
+from annuitas.llm.prefix_join import join_similar
 
 N = 80
 
@@ -40,7 +41,8 @@ def _components(rows, size=5):
     return found
 
 
-@pytest.mark.parametrize("module, step, group", [(near_duplicates, "_confirmed", group_near_duplicates)])
+@pytest.mark.parametrize("module, step, group", [(near_duplicates, "_confirmed", group_near_duplicates),
+                                                 (prefix_join, "_verified", join_similar)])
 def test_few_pairs_are_left_to_compare_in_a_large_group(make_docs, monkeypatch, module, step, group):
     compared, original = [], getattr(module, step)
 
