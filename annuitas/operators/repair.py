clean_policy_book: repair rows once and shuffle only repeated ids

Symptom: Cleaning the policy book moved far more data between tasks than the book holds.
Evidence: For 704,901 policies (0.01 GB) it wrote 158 MB of shuffle in three exchanges of whole rows, two for the same comparison of contracts and one to find conflicting rows, and repaired every row four times.
Fix: Repaired rows are stored once. Only ids are counted across tasks, and only rows whose id occurs again are compared. The repeated ids are sent to every task up to one million of them; beyond that Spark shuffles the rows.
Effect: at 1 GB of input CPU 2081 -> 743 s, shuffle 1.58 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.60 GB, longest task 51 -> 46 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 11001 -> 2657 s, shuffle 9.50 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.59 GB, longest task 180 -> 111 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 2372 -> 685 s, shuffle 1.58 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.60 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annuitas.llm.joins import counted_side
 from annuitas.operators.quality import TOTAL_GAP_TOLERANCE, broken_domain_rules, status_as_of
 from annuitas.rules import CANONICAL_BENEFIT_TYPES, CANONICAL_GENDERS, CANONICAL_RIDERS
 from annuitas.schema import POLICY_COLUMNS
+from annuitas.session import new_work_dir
 
 #: White space of any script, no-break spaces included, at the ends of a value.
 OUTER_SPACE = r"(?U)^\s+|\s+$"
@@ -54,17 +56,32 @@ def repair_policies(policies: DataFrame, as_of: dt.date) -> DataFrame:
     return repaired.withColumn("reasons", F.array_compact(F.concat(broken_domain_rules(), F.array(too_large))))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared folder, so that later steps don't make them again."""
+    table = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 def clean_and_set_apart(repaired: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable policies, one row each, and the other rows as they were with their reasons.
 
     Equal rows count once. If a contract still has different rows, nothing tells which is right, so all of them are
-    set apart as ``conflicting_rows``.
+    set apart as ``conflicting_rows``. Only rows whose id occurs again are compared; the others stay where they are read.
     """
-    good = repaired.where(F.size("reasons") == 0)
+    rows = _stored(repaired, "repaired-policies")
+    is_good = F.size("reasons") == 0
+    counts = rows.where(is_good).groupBy(F.col("policy_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("n"))
+    repeated_ids = counted_side(counts.where("n > 1").select("repeated_id", F.lit(True).alias("repeated")))
+    marked = rows.join(repeated_ids, F.col("policy_id").eqNullSafe(F.col("repeated_id")), "left")
+    once = marked.where(is_good & F.col("repeated").isNull()).select(*POLICY_COLUMNS)
+    others = _stored(marked.where(~is_good | F.col("repeated")).select(rows.columns), "other-policies")
+
     values = F.struct(*POLICY_COLUMNS[1:])
-    contracts = good.groupBy("policy_id").agg(F.min(values).alias("low"), F.max(values).alias("high"))
+    repeated = others.where(is_good)
+    contracts = repeated.groupBy("policy_id").agg(F.min(values).alias("low"), F.max(values).alias("high"))
     same = F.col("low").eqNullSafe(F.col("high"))
-    conflicts = good.join(contracts.where(~same).select("policy_id"), "policy_id", "left_semi")
-    apart = (repaired.where(F.size("reasons") > 0).select("original.*", "reasons")
+    conflicts = repeated.join(contracts.where(~same).select("policy_id"), "policy_id", "left_semi")
+    apart = (others.where(~is_good).select("original.*", "reasons")
              .union(conflicts.select("original.*", F.array(F.lit("conflicting_rows")))))
-    return contracts.where(same).select("policy_id", "low.*"), apart
+    return once.union(contracts.where(same).select("policy_id", "low.*")), apart

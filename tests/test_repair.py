@@ -1,10 +1,12 @@
 """The repaired book on hand-made rows, and the accounting of all its rows; and clauses of loads and mappings."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
+from annuitas.llm import joins
 from annuitas.operators import legacy, portfolio, repair
 from annuitas.plans import feed as feed_jobs
 from annuitas.plans import loads
@@ -48,6 +50,40 @@ def test_contracts_with_different_rows_are_set_apart(spark):
         (60, "payout", "conflicting_rows"), (61, "deferred", "conflicting_rows")]
 
 
+def test_rows_without_an_id_are_one_contract(spark):
+    nameless = {"policy_id": None}
+    assert _clean(spark, nameless, nameless, {"age": 44}) == ([GOOD | nameless], [GOOD | {"age": 44, "reasons": ["age_range"]}])
+    assert _clean(spark, nameless, nameless | {"age": 61}, {}) == ([GOOD], [])
+    assert _clean(spark) == ([], [])
+
+
+def test_rows_are_the_same_when_too_many_ids_repeat_to_send_them_to_every_task(spark, monkeypatch):
+    changes = [{"policy_id": name, "age": 60 + n % 2 * (name == "P2")} for name in ("P1", "P2", None) for n in range(4)]
+    changes += [{}, {"policy_id": "P1", "gender": "U"}]
+    few = _clean(spark, *changes)
+    monkeypatch.setattr(joins, "SMALL_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = _clean(spark, *changes)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [sorted(map(str, rows)) for rows in many] == [sorted(map(str, rows)) for rows in few]
+    assert [len(rows) for rows in few] == [3, 5]
+
+
+def test_only_rows_of_repeated_ids_are_shuffled(spark):
+    rows = [tuple((GOOD | {"policy_id": name})[c] for c in POLICY_COLUMNS) for name in ("P1", "P1", "P2")]
+    repaired = repair.repair_policies(spark.createDataFrame(rows, POLICY_SCHEMA), AS_OF)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plans = [part._jdf.queryExecution().executedPlan().toString() for part in repair.clean_and_set_apart(repaired)]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for plan in plans:
+        below = re.findall(r"Exchange hashpartitioning.*?(ExistingRDD|LocalTableScan|FileScan.*?)\n", plan + "\n", re.DOTALL)
+        assert below and all("/other-policies/" in scan for scan in below)
+
+
 def test_every_row_is_kept_repeated_or_set_apart_and_cleaning_again_changes_nothing(spark, odd):
     repaired = repair.repair_policies(read_table(spark, odd, "policies"), AS_OF)
     clean, apart = repair.clean_and_set_apart(repaired)
