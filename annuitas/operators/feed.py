@@ -191,21 +191,25 @@ def _field_rejected(name: str):
 
 
 def field_profile(feed: DataFrame) -> DataFrame:
-    """Absent, empty, distinct and rejected values and the longest value of each raw field, in one scan."""
+    """Absent, empty, distinct and rejected values and the longest value of each raw field, in one scan.
+
+    A feed has millions of distinct values, and a task holds those that it meets. So each is kept with its field's place
+    and two counts only, and the other figures are made from the counted values.
+    """
     checked = V.check_lines(feed)
-    pairs = []
+    fields = []
     for name in RAW_FIELDS:
-        if name in POLICY_COLUMNS:
-            rejected = F.exists(V.FAILURES, _field_rejected(name))
-        else:
-            rejected = F.lit(False)
-        pairs.append(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"),
-                              rejected.alias("rejected")))
-    melted = checked.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    return (melted.groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
-                 F.count_if(F.col("value") == "").cast("long").alias("empty_count"),
-                 F.count_distinct("value").alias("distinct_values"),
-                 F.max(F.length("value")).alias("max_length"),
-                 F.count_if("rejected").cast("long").alias("rejected_count")))
+        rejected = F.exists(V.FAILURES, _field_rejected(name)) if name in POLICY_COLUMNS else F.lit(False)
+        fields.append(F.struct(F.col(name).alias("value"), rejected.alias("rejected")))
+    counted = (checked.select(F.posexplode(F.array(*fields)).alias("place", "field"))
+               .groupBy("place", F.col("field.value").alias("value"))
+               .agg(F.count(F.lit(1)).alias("lines"), F.count_if("field.rejected").alias("rejected")))
+    value, lines = F.col("value"), F.col("lines")
+    return (counted.groupBy("place")
+            .agg(F.sum(lines).alias("lines"),
+                 F.sum(F.when(value.isNull(), lines).otherwise(0)).alias("null_count"),
+                 F.sum(F.when(value == "", lines).otherwise(0)).alias("empty_count"),
+                 F.count(value).alias("distinct_values"),
+                 F.max(F.length(value)).alias("max_length"),
+                 F.sum("rejected").alias("rejected_count"))
+            .withColumn("place", F.get(F.array(*map(F.lit, RAW_FIELDS)), "place")).withColumnRenamed("place", "column_name"))

@@ -1,6 +1,10 @@
+import re
+
 import pytest
 
+from annuitas.operators.feed import field_profile
 from annuitas.plans import feed as FD
+from annuitas.schema import FEED_SCHEMA
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -30,3 +34,20 @@ def test_redeliveries_shuffle_digests_instead_of_fields(spark, sf001):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert any("digest" in line for line in shuffles)
     assert not any("admin_fees" in line for line in shuffles)
+
+
+def test_field_profile_holds_each_value_with_two_counts(spark, sf001):
+    plan = FD.feed_field_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    held = re.findall(r"HashAggregate\(keys=\[(?:\S+, \S+)\], functions=\[(.*?)\], output", plan)
+    assert [len(re.findall(r"\b(?:partial_)?(?:count|sum|min|max)\(", functions)) for functions in held] == [2, 2]
+
+
+def test_field_profile_of_odd_lines(spark):
+    """Made-up lines: equal ones, one that is too short, and one with an empty and an invalid field."""
+    line = {name: "x" for name in FEED_SCHEMA.fieldNames()[4:-1]} | {"age": "61", "status": "payout"}
+    lines = [line, line, line | {"age": None}, line | {"age": "", "status": "a status that is much too long"}, line | {"age": "old"}]
+    feed = spark.createDataFrame([(None, None, None, None, *x.values(), None) for x in lines], FEED_SCHEMA)
+    got = {row["column_name"]: tuple(row)[1:] for row in field_profile(feed).collect()}
+    assert len(got) == 17
+    assert (got["age"], got["status"], got["extra_fields"]) == ((5, 1, 1, 3, 3, 2), (5, 0, 0, 2, 30, 1), (5, 5, 0, 0, None, 0))
+    assert field_profile(feed.limit(0)).collect() == []
